@@ -43,6 +43,7 @@ from reelpulse.functions.core import (
     watch_units,
 )
 from reelpulse.functions.periods import in_dates, period_dates
+from reelpulse.operators.common import with_scalars
 
 # ---------------------------------------------------------------- shared inputs
 
@@ -181,7 +182,7 @@ def list_users_page(
     counts = metrics.agg(F.count(F.lit(1)).alias("total_count")).withColumn(
         "total_pages", F.ceil(F.col("total_count") / F.lit(limit)).cast("bigint")
     )
-    return page_df.crossJoin(counts).select(
+    return with_scalars(page_df, counts).select(
         F.col("position").cast("bigint"), "user_id", "email", "created_at", "total_watch_hours",
         "engagement_score", "segment", "total_count", "total_pages",
     )
@@ -409,10 +410,11 @@ def platform_engagement_score(
     )
     active = h.select("user_id").distinct()
     commenters_df = active.join(comments.select("user_id").distinct(), "user_id", "left_semi")
-    stats = (
-        comp.crossJoin(active.agg(F.count(F.lit(1)).alias("active_users")))
-        .crossJoin(commenters_df.agg(F.count(F.lit(1)).alias("commenters")))
-        .crossJoin(users.agg(F.count(F.lit(1)).alias("total_users")))
+    stats = with_scalars(
+        comp,
+        active.agg(F.count(F.lit(1)).alias("active_users")),
+        commenters_df.agg(F.count(F.lit(1)).alias("commenters")),
+        users.agg(F.count(F.lit(1)).alias("total_users")),
     )
     big = "decimal(38,0)"
     s100 = (F.coalesce(F.col("comp_sum"), F.lit(0)) * 100).cast(big)
@@ -466,7 +468,7 @@ def device_preferences(analytics: DataFrame, history: DataFrame, as_of: dt.datet
         .groupBy("device_type").agg(F.count(F.lit(1)).alias("user_count"))
     )
     total = per_device.agg(F.sum("user_count").alias("all_users"))
-    return per_device.crossJoin(total).select(
+    return with_scalars(per_device, total).select(
         "device_type", "user_count", round_ratio(F.lit(100) * F.col("user_count"), F.col("all_users"), 1).alias("percentage")
     )
 
@@ -536,7 +538,7 @@ def cumulative_user_growth(users: DataFrame, as_of: dt.datetime, period: str = "
     )
     daily = daily_signups(users, as_of, period)
     w = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return daily.crossJoin(before).select(
+    return with_scalars(daily, before).select(
         "date", "new_users", (F.col("base") + F.sum("new_users").over(w)).cast("bigint").alias("total_users")
     )
 
@@ -547,7 +549,7 @@ def profiles_per_user(users: DataFrame, profiles: DataFrame) -> DataFrame:
     p = profiles.agg(
         F.count(F.lit(1)).alias("total_profiles"), F.countDistinct("user_id").alias("users_with_profiles")
     )
-    return u.crossJoin(p).select(
+    return with_scalars(u, p).select(
         "total_users", "total_profiles", "users_with_profiles",
         F.coalesce(round_ratio("total_profiles", "total_users", 2), F.lit(0.0)).alias("avg_per_user"),
         F.coalesce(round_ratio("total_profiles", "users_with_profiles", 2), F.lit(0.0)).alias(
@@ -564,7 +566,7 @@ def user_counts(users: DataFrame, history: DataFrame, as_of: dt.datetime, period
         F.count_if(in_dates("created_at", start, end)).alias("new_users"),
     )
     a = history.filter(in_dates("last_watched", start, end)).agg(F.countDistinct("user_id").alias("active_users"))
-    return u.crossJoin(a)
+    return with_scalars(u, a)
 
 
 def registration_methods(users: DataFrame) -> DataFrame:
@@ -573,7 +575,7 @@ def registration_methods(users: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("users")
     )
     total = per.agg(F.sum("users").alias("all_users"))
-    return per.crossJoin(total).select(
+    return with_scalars(per, total).select(
         "method", "users",
         round_ratio(F.lit(100) * F.col("users"), F.col("all_users"), 1).alias("percentage"),
         round_ratio_long(F.lit(100) * F.col("users"), F.col("all_users")).alias("percentage_whole"),
