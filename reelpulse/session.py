@@ -32,10 +32,19 @@ def build_session(master: str | None = None, app_name: str = "reelpulse", conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+
+    Only a session with no such setting (a single-machine run) gets a fresh
+    folder of its own, which is then registered as its checkpoint folder.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        import tempfile
+
+        d = tempfile.mkdtemp(prefix="reelpulse-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(d)
     return d.rstrip("/")
 
 
