@@ -620,7 +620,7 @@ def visible_profiles(profiles: DataFrame) -> DataFrame:
     counts = profiles.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     return (
         profiles.join(counts, "user_id", "left")
-        .filter(~((F.col("n") > 5) & (F.col("profile_index") == 0)))
+        .filter(~F.coalesce((F.col("n") > 5) & (F.col("profile_index") == 0), F.lit(False)))
         .select(F.col("id").alias("profile_id"), "user_id", "profile_index", "name", "img", "is_profile")
     )
 
