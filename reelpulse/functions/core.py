@@ -171,9 +171,14 @@ def email_is_valid(column) -> Column:
     return F.coalesce(_c(column).rlike(EMAIL_PATTERN), F.lit(False))
 
 
+def trim_space(column) -> Column:
+    """``column`` without leading and trailing white space (Unicode included), not only spaces."""
+    return F.regexp_replace(_c(column), rf"\A[{_WS}]+|[{_WS}]+\z", "")
+
+
 def normalize_email(column) -> Column:
     """The stored form of an address: trimmed of white space and lower-cased."""
-    return F.lower(F.trim(_c(column)))
+    return F.lower(trim_space(column))
 
 
 def falsy_default(column, default) -> Column:

@@ -36,9 +36,16 @@ def _cat(name: str) -> Column:
     return F.coalesce(F.col("category") == name, F.lit(False))
 
 
-NEWEST = [F.col("created_at").desc_nulls_last()]
-MOST_VIEWED = [F.col("views").desc_nulls_last()]
-MOST_LIKED = [F.col("likes").desc_nulls_last()]
+def newest_first() -> list[Column]:
+    return [F.col("created_at").desc_nulls_last()]
+
+
+def most_viewed() -> list[Column]:
+    return [F.col("views").desc_nulls_last()]
+
+
+def most_liked() -> list[Column]:
+    return [F.col("likes").desc_nulls_last()]
 
 
 @dataclass(frozen=True)
@@ -58,14 +65,14 @@ def _seeded(seed: str) -> list[Column]:
 HOME_SHELVES: list[Shelf] = [
     Shelf("hero", 5, None, lambda seed: []),
     Shelf("you_may_like", 18, None, _seeded),
-    Shelf("keep_watching", 18, None, lambda seed: MOST_VIEWED),
-    Shelf("omg", 18, lambda: tags_contain("controversial", "viral", "omg"), lambda seed: MOST_VIEWED),
-    Shelf("world_watching", 18, lambda: _cat("world") | tags_contain("cambodia", "international"), lambda seed: NEWEST),
-    Shelf("best_hit", 10, None, lambda seed: MOST_LIKED + MOST_VIEWED, short_list=True),
-    Shelf("comedy", 18, lambda: _cat("comedy") | tags_contain("comedy", "funny"), lambda seed: NEWEST),
-    Shelf("originals", 18, lambda: F.coalesce(F.col("is_original"), F.lit(False)), lambda seed: NEWEST),
-    Shelf("events", 6, lambda: _cat("events") | tags_contain("event", "live"), lambda seed: NEWEST),
-    Shelf("community", 18, lambda: _cat("community") | tags_contain("community"), lambda seed: MOST_LIKED),
+    Shelf("keep_watching", 18, None, lambda seed: most_viewed()),
+    Shelf("omg", 18, lambda: tags_contain("controversial", "viral", "omg"), lambda seed: most_viewed()),
+    Shelf("world_watching", 18, lambda: _cat("world") | tags_contain("cambodia", "international"), lambda seed: newest_first()),
+    Shelf("best_hit", 10, None, lambda seed: most_liked() + most_viewed(), short_list=True),
+    Shelf("comedy", 18, lambda: _cat("comedy") | tags_contain("comedy", "funny"), lambda seed: newest_first()),
+    Shelf("originals", 18, lambda: F.coalesce(F.col("is_original"), F.lit(False)), lambda seed: newest_first()),
+    Shelf("events", 6, lambda: _cat("events") | tags_contain("event", "live"), lambda seed: newest_first()),
+    Shelf("community", 18, lambda: _cat("community") | tags_contain("community"), lambda seed: most_liked()),
 ]
 MY_LIST = "my_list"
 
@@ -197,7 +204,7 @@ def read_browse_snapshot(spark, path: str, as_of: dt.datetime | None = None) ->
 
 def shelf_latest(videos: DataFrame, n: int = 18) -> DataFrame:
     """The eighteen newest published videos; also the answer for an unknown shelf name."""
-    return top_k(published(videos).select("id", "title", "created_at"), NEWEST, n).select(
+    return top_k(published(videos).select("id", "title", "created_at"), newest_first(), n).select(
         "position", "id", "title", "created_at"
     )
 
@@ -214,13 +221,13 @@ def _paged(df: DataFrame, order: list[Column], page: int, limit: int, columns: l
 def list_published(videos: DataFrame, page: int = 1, limit: int = 20) -> DataFrame:
     """One page of the public listing, newest first, with total and page counts."""
     df = published(videos).select("id", "title", "category", "created_at")
-    return _paged(df, NEWEST, page, limit, ["id", "title", "category", "created_at"])
+    return _paged(df, newest_first(), page, limit, ["id", "title", "category", "created_at"])
 
 
 def list_by_category(videos: DataFrame, category: str, page: int = 1, limit: int = 20) -> DataFrame:
     """One page of the public listing for one exactly matched category."""
     df = published(videos).filter(F.col("category") == category).select("id", "title", "created_at")
-    return _paged(df, NEWEST, page, limit, ["id", "title", "created_at"])
+    return _paged(df, newest_first(), page, limit, ["id", "title", "created_at"])
 
 
 SEARCH_COLUMNS = ["title", "title_km", "description", "tags"]

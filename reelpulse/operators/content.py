@@ -216,10 +216,10 @@ def category_breakdown(videos: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- leaderboards
 
 TOP_METRICS = {
-    "views": F.col("views"),
-    "likes": F.col("likes"),
-    "shares": F.col("shares"),
-    "engagement": F.col("likes") + F.col("shares"),
+    "views": lambda: F.col("views"),
+    "likes": lambda: F.col("likes"),
+    "shares": lambda: F.col("shares"),
+    "engagement": lambda: F.col("likes") + F.col("shares"),
 }
 
 TOP_COLUMNS = [
@@ -247,7 +247,7 @@ def top_videos(videos: DataFrame, analytics: DataFrame, limit: int = 10) -> Data
     pub = _published(videos).select(*TOP_COLUMNS)
     parts = []
     for name, metric in TOP_METRICS.items():
-        top = pub.withColumn("_m", metric).orderBy(F.col("_m").desc_nulls_last(), F.col("id").asc()).limit(limit)
+        top = pub.withColumn("_m", metric()).orderBy(F.col("_m").desc_nulls_last(), F.col("id").asc()).limit(limit)
         parts.append(
             top.withColumn(
                 "position", F.row_number().over(Window.orderBy(F.col("_m").desc_nulls_last(), F.col("id").asc()))
