@@ -186,7 +186,7 @@ def write_browse_snapshot(snapshot: DataFrame, path: str) -> None:
         snapshot.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("region")
-        .json(path)
+        .parquet(path)
     )
 
 
@@ -196,7 +196,7 @@ def read_browse_snapshot(spark, path: str, as_of: dt.datetime | None = None) ->
         "generated_at timestamp_ntz, expires_at timestamp_ntz, "
         "shelves array<struct<section_key:string,short_list:boolean,video_ids:array<string>>>, region string"
     )
-    df = spark.read.schema(schema).json(path)
+    df = spark.read.schema(schema).parquet(path)
     if as_of is not None:
         df = df.filter(F.col("expires_at") > F.lit(as_of))
     return df.select("region", "generated_at", "expires_at", "shelves")

@@ -219,4 +219,16 @@ def request_kinds(spark: SparkSession, root: str) -> DataFrame:
     return request_log(Catalog(spark, root).change_requests).groupBy("kind").count()
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"dt", "F", "DataFrame", "SparkSession"}]
+
+
+def write_browse_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Precompute the home page for every region, store it (one folder per region) and read it back.
+
+    Rewrite it after publishing, deleting or featuring changes the catalog;
+    only the regions written are replaced.
+    """
+    from reelpulse.session import scratch_dir
+
+    path = scratch_dir(spark, "browse-snapshot")
+    CT.write_browse_snapshot(browse_snapshot(spark, root), path)
+    return CT.read_browse_snapshot(spark, path)
