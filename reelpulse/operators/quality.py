@@ -34,23 +34,26 @@ def _colliding(df: DataFrame, table: str, key: list[str], rule: str) -> DataFram
 
 
 def table_violations(name: str, df: DataFrame) -> DataFrame | None:
-    """Violations of one table's rules, or None if the table has no rules."""
+    """Violations of one table's rules, or None if the table has no rules.
+
+    Every NOT NULL and CHECK rule is evaluated in a single pass: each row
+    yields the array of rules it breaks, which is exploded (rows that break
+    nothing yield nothing). Key collisions need a grouping each.
+    """
+    row_rules = [(F.col(c).isNull(), "not_null", c) for c in NOT_NULL.get(name, [])]
+    row_rules += [
+        (F.col(c).isNotNull() & ~F.col(c).isin(allowed), "check", c) for t, c, allowed in CHECKS if t == name
+    ]
     parts = []
-    for col in NOT_NULL.get(name, []):
+    if row_rules:
+        broken = F.array_compact(
+            F.array(*[F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"))) for cond, rule, col in row_rules])
+        )
         parts.append(
-            df.filter(F.col(col).isNull()).select(
-                F.lit(name).alias("table_name"), F.col("id").alias("row_id"),
-                F.lit("not_null").alias("rule"), F.lit(col).alias("column_name"),
+            df.select(F.col("id").alias("row_id"), F.explode(broken).alias("v")).select(
+                F.lit(name).alias("table_name"), "row_id", "v.rule", "v.column_name"
             )
         )
-    for table, col, allowed in CHECKS:
-        if table == name:
-            parts.append(
-                df.filter(F.col(col).isNotNull() & ~F.col(col).isin(allowed)).select(
-                    F.lit(name).alias("table_name"), F.col("id").alias("row_id"),
-                    F.lit("check").alias("rule"), F.lit(col).alias("column_name"),
-                )
-            )
     parts.append(_colliding(df, name, ["id"], "primary_key").withColumn("column_name", F.lit("id")))
     for table, key in UNIQUE_KEYS:
         if table == name:
