@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelpulse.functions.casing import snake_case
@@ -24,6 +24,7 @@ from reelpulse.functions.core import (
 )
 from reelpulse.operators.quality import removal_report, validate_constraints
 from reelpulse.schemas import ADMIN_ROLES, CATEGORIES, SCHEMAS, VIDEO_STATUSES
+from reelpulse.session import checkpoint_root
 from reelpulse.sources.requests import body_is_object, field, has_field, request_log, with_fields
 
 AUDIT_COLUMNS = ["id", "admin_id", "action", "entity_type", "entity_id", "details", "ip_address", "created_at"]
@@ -172,6 +173,7 @@ def ingest_video_uploads(
         "rejects": _reject(r),
         "audit": audit,
         "publishes": accepted.filter(F.col("status") == "published").select("seq"),
+        "created": accepted.select("seq", "ts", video_id.alias("id"), "title", "category", "status"),
     }
 
 
@@ -223,7 +225,10 @@ def create_videos(videos: DataFrame, change_requests: DataFrame) -> dict[str, Da
     )
     new_rows = _conform(rows, "videos")
     audit = audit_rows(accepted, "create", "video", video_id, F.to_json(F.struct("title", "category")))
-    return {"outcome": outcome, "videos": videos.unionByName(new_rows), "rejects": _reject(r), "audit": audit}
+    return {
+        "outcome": outcome, "videos": videos.unionByName(new_rows), "rejects": _reject(r), "audit": audit,
+        "created": accepted.select("seq", "ts", video_id.alias("id"), "title", "category", F.lit("draft").alias("status")),
+    }
 
 
 # ---------------------------------------------------------------- patches
@@ -552,3 +557,180 @@ __all__ = [
     "patch_videos", "publish_videos", "read_upload_payloads", "record_admin_logins", "register_admins",
     "reload_catalog", "upsert_featured",
 ]
+
+
+# ---------------------------------------------------------------- one ordered pass over all staff requests
+
+STAFF_KINDS = ["upload", "create", "patch", "publish", "delete"]
+
+
+def _patch_requests(r: DataFrame) -> DataFrame:
+    cols = [F.col("seq"), F.col("ts"), F.col("kind"), F.col("target_id"), F.col("actor_id"), F.col("body")]
+    for f in PATCH_FIELDS:
+        cols += [has_field(f).alias(f"h_{f}"), _patch_value(f).alias(f"v_{f}")]
+    return r.select(*cols, F.col("fields").isNotNull().alias("_obj"))
+
+
+def apply_catalog_changes(
+    videos: DataFrame, admins: DataFrame, change_requests: DataFrame, base_url: str, rounds: int = len(_CHECKED) + 1
+) -> dict[str, DataFrame]:
+    """Apply uploads, creates, patches, publishes and deletes as one pass in ``seq`` order.
+
+    Requests never address a video created in the same feed, so each stored
+    video evolves on its own:
+
+    * it dies at its first delete by an ``admin`` or ``super_admin``; later
+      requests for it are refused as unknown;
+    * a patch is accepted while the video lives, under the rules of
+      :func:`patch_videos`, where an earlier accepted publish also counts as
+      setting a valid status;
+    * a publish is accepted while the video lives and has a non-empty
+      ``video_url`` or ``r2_key`` *as of its seq* (stored values replaced by
+      earlier accepted patches);
+    * the final row takes the last accepted value per field; ``status`` is
+      the last of patched statuses and publishes; ``published_at`` the last
+      accepted publish; ``updated_at`` the last accepted patch.
+
+    Whether a request is accepted depends on earlier acceptances only through
+    the first time each invalid stored field is set, so a fixed-point
+    iteration of at most one round per checked field reproduces the
+    one-at-a-time outcome exactly. New videos from uploads and creates are
+    appended with ``video_ref = 'seq:<n>'``.
+    """
+    reqs = request_log(change_requests, STAFF_KINDS)
+    ups = ingest_video_uploads(videos.limit(0), reqs, base_url)["created"]
+    crs = create_videos(videos.limit(0), reqs)["created"]
+    created = ups.unionByName(crs)
+
+    state = videos.select(
+        F.col("id").alias("target_id"), F.lit(True).alias("_known"),
+        *[(~_CHECKED[f](F.col(f))).alias(f"bad_{f}") for f in _CHECKED],
+        F.col("video_url").alias("s_video_url"), F.col("r2_key").alias("s_r2_key"),
+    )
+    allowed = admins.filter(F.col("role").isin("admin", "super_admin")).select(
+        F.col("id").alias("actor_id"), F.lit(True).alias("_allowed")
+    )
+    deletes = reqs.filter(F.col("kind") == "delete").select("seq", "target_id", "actor_id").join(
+        state.select("target_id"), "target_id", "left_semi"
+    ).join(allowed, "actor_id", "left_semi")
+    death = deletes.groupBy("target_id").agg(F.min("seq").alias("_death"))
+
+    def alive(df: DataFrame) -> DataFrame:
+        return df.join(state, "target_id", "left").join(death, "target_id", "left").withColumn(
+            "_alive", F.coalesce(F.col("_known"), F.lit(False)) & (F.col("_death").isNull() | (F.col("seq") < F.col("_death")))
+        )
+
+    patches = alive(_patch_requests(with_fields(reqs.filter(F.col("kind") == "patch"))))
+    any_key = reduce(lambda a, b: a | b, [F.col(f"h_{f}") for f in PATCH_FIELDS])
+    own_ok = reduce(lambda a, b: a & b, [(~F.col(f"h_{f}")) | _CHECKED[f](F.col(f"v_{f}")) for f in _CHECKED])
+    patches = patches.withColumn(
+        "_base_reason",
+        F.when(~F.col("_obj"), F.lit("malformed_body"))
+        .when(~any_key, F.lit("no_allowed_field"))
+        .when(~F.col("_alive"), F.lit("unknown_video"))
+        .when(~own_ok, F.lit("invalid_value")),
+    )
+    pubs = alive(reqs.filter(F.col("kind") == "publish").select("seq", "ts", "kind", "target_id", "actor_id"))
+
+    def blocked(fixed: DataFrame | None) -> F.Column:
+        return F.coalesce(
+            reduce(
+                lambda a, b: a | b,
+                [
+                    F.col(f"bad_{f}") & ~F.col(f"h_{f}")
+                    & (F.lit(True) if fixed is None else ~F.coalesce(F.col(f"t_{f}") < F.col("seq"), F.lit(False)))
+                    for f in _CHECKED
+                ],
+            ),
+            F.lit(False),
+        )
+
+    def decide(fixed: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        p = patches if fixed is None else patches.join(fixed, "target_id", "left")
+        p = p.withColumn("reason", F.coalesce(F.col("_base_reason"), F.when(blocked(fixed), F.lit("leaves_invalid_row"))))
+        ok = p.filter(F.col("reason").isNull())
+        # Playability of each publish as of its seq: the last accepted value of video_url and r2_key before it.
+        setters = ok.select(
+            "target_id", "seq", F.lit(False).alias("_pub"),
+            F.when(F.col("h_video_url"), F.struct(F.col("v_video_url").alias("v"))).alias("_url"),
+            F.when(F.col("h_r2_key"), F.struct(F.col("v_r2_key").alias("v"))).alias("_key"),
+        )
+        probes = pubs.filter(F.col("_alive")).select(
+            "target_id", "seq", F.lit(True).alias("_pub"),
+            F.lit(None).cast("struct<v:string>").alias("_url"), F.lit(None).cast("struct<v:string>").alias("_key"),
+        )
+        w = Window.partitionBy("target_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+        asof = setters.unionByName(probes).select(
+            "target_id", "seq", "_pub",
+            F.last("_url", ignorenulls=True).over(w).alias("_url_then"),
+            F.last("_key", ignorenulls=True).over(w).alias("_key_then"),
+        ).filter("_pub").drop("_pub")
+        pb = pubs.join(asof, ["target_id", "seq"], "left").withColumn(
+            "reason",
+            F.when(~F.col("_alive"), F.lit("unknown_video")).when(
+                ~(
+                    ~_blank(F.when(F.col("_url_then").isNotNull(), F.col("_url_then.v")).otherwise(F.col("s_video_url")))
+                    | ~_blank(F.when(F.col("_key_then").isNotNull(), F.col("_key_then.v")).otherwise(F.col("s_r2_key")))
+                ),
+                F.lit("no_playable_source"),
+            ),
+        )
+        return p, pb
+
+    fixed = None
+    for _ in range(rounds):
+        p, pb = decide(fixed)
+        ok_p = p.filter(F.col("reason").isNull())
+        ok_pub = pb.filter(F.col("reason").isNull())
+        status_setters = ok_p.filter(F.col("h_status")).select("target_id", "seq").unionByName(
+            ok_pub.select("target_id", "seq")
+        )
+        fixed = (
+            ok_p.groupBy("target_id")
+            .agg(*[F.min(F.when(F.col(f"h_{f}"), F.col("seq"))).alias(f"t_{f}") for f in _CHECKED if f != "status"])
+            .join(status_setters.groupBy("target_id").agg(F.min("seq").alias("t_status")), "target_id", "full_outer")
+        )
+        # One small row per video; materialized so each round's plan does not repeat the previous rounds.
+        checkpoint_root(fixed.sparkSession)
+        fixed = fixed.checkpoint(eager=True)
+    p, pb = decide(fixed)
+    ok_p = p.filter(F.col("reason").isNull())
+    ok_pub = pb.filter(F.col("reason").isNull())
+
+    last = ok_p.groupBy(F.col("target_id").alias("id")).agg(
+        F.max("ts").alias("_updated"),
+        *[F.max(F.col(f"h_{f}")).alias(f"_h_{f}") for f in PATCH_FIELDS],
+        *[F.max_by(F.col(f"v_{f}"), F.when(F.col(f"h_{f}"), F.col("seq"))).alias(f"_v_{f}") for f in PATCH_FIELDS],
+        F.max(F.when(F.col("h_status"), F.col("seq"))).alias("_status_seq"),
+    )
+    published = ok_pub.groupBy(F.col("target_id").alias("id")).agg(
+        F.max("seq").alias("_pub_seq"), F.max_by("ts", "seq").alias("_pub_ts")
+    )
+    gone = death.select(F.col("target_id").alias("id"))
+    j = videos.join(gone, "id", "left_anti").join(last, "id", "left").join(published, "id", "left")
+    sel = []
+    for fld in SCHEMAS["videos"].fields:
+        n = fld.name
+        if n == "status":
+            patched = F.when(F.coalesce(F.col("_h_status"), F.lit(False)), F.col("_v_status")).otherwise(F.col("status"))
+            pub_later = F.col("_pub_seq").isNotNull() & (F.col("_status_seq").isNull() | (F.col("_pub_seq") > F.col("_status_seq")))
+            sel.append(F.when(pub_later, F.lit("published")).otherwise(patched).alias(n))
+        elif n == "published_at":
+            sel.append(F.coalesce(F.col("_pub_ts"), F.col(n)).alias(n))
+        elif n in PATCH_FIELDS:
+            sel.append(F.when(F.coalesce(F.col(f"_h_{n}"), F.lit(False)), F.col(f"_v_{n}")).otherwise(F.col(n)).cast(fld.dataType).alias(n))
+        elif n == "updated_at":
+            sel.append(F.coalesce(F.col("_updated"), F.col(n)).alias(n))
+        else:
+            sel.append(F.col(n))
+    kept = j.select(*sel)
+    new_rows = created.select(
+        F.concat(F.lit("seq:"), F.col("seq").cast("string")).alias("video_ref"), "title", "category", "status",
+        F.lit(None).cast("timestamp_ntz").alias("published_at"), F.col("ts").alias("updated_at"),
+    )
+    catalog = kept.select(F.col("id").alias("video_ref"), "title", "category", "status", "published_at", "updated_at").unionByName(new_rows)
+    rejects = (
+        p.filter(F.col("reason").isNotNull()).select("seq", "kind", "target_id", "reason")
+        .unionByName(pb.filter(F.col("reason").isNotNull()).select("seq", "kind", "target_id", "reason"))
+    )
+    return {"catalog": catalog, "videos": kept, "created": created, "deleted": gone, "rejects": rejects}
