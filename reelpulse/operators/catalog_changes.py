@@ -312,6 +312,9 @@ def patch_videos(videos: DataFrame, change_requests: DataFrame, rounds: int = le
         "reason",
         F.coalesce(F.col("_base_reason"), F.when(F.coalesce(blocked, F.lit(False)), F.lit("leaves_invalid_row"))),
     )
+    # The decided requests feed the snapshot, the outcome, the rejects and the audit rows: materialize once.
+    checkpoint_root(r.sparkSession)
+    r = r.checkpoint(eager=False)
     ok = r.filter(F.col("reason").isNull())
     last = ok.groupBy(F.col("target_id").alias("id")).agg(
         F.max("ts").alias("_updated"),
@@ -645,7 +648,7 @@ def apply_catalog_changes(
             F.lit(False),
         )
 
-    def decide(fixed: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    def decide(patches: DataFrame, pubs: DataFrame, fixed: DataFrame | None) -> tuple[DataFrame, DataFrame]:
         p = patches if fixed is None else patches.join(fixed, "target_id", "left")
         p = p.withColumn("reason", F.coalesce(F.col("_base_reason"), F.when(blocked(fixed), F.lit("leaves_invalid_row"))))
         ok = p.filter(F.col("reason").isNull())
@@ -677,23 +680,35 @@ def apply_catalog_changes(
         )
         return p, pb
 
+    # Only videos with an invalid stored title, category or status need the iteration; for every other
+    # video no acceptance depends on when a field was first set.
+    any_bad = reduce(lambda a, b: a | b, [F.coalesce(F.col(f"bad_{f}"), F.lit(False)) for f in _CHECKED])
+    spark = videos.sparkSession
+    checkpoint_root(spark)
+    # Requests are parsed and matched to their video once; the rounds below reuse the result.
+    patches, pubs = patches.checkpoint(eager=True), pubs.checkpoint(eager=True)
+    bad_patches, bad_pubs = patches.filter(any_bad), pubs.filter(any_bad)
     fixed = None
     for _ in range(rounds):
-        p, pb = decide(fixed)
+        p, pb = decide(bad_patches, bad_pubs, fixed)
         ok_p = p.filter(F.col("reason").isNull())
         ok_pub = pb.filter(F.col("reason").isNull())
         status_setters = ok_p.filter(F.col("h_status")).select("target_id", "seq").unionByName(
             ok_pub.select("target_id", "seq")
         )
-        fixed = (
+        new_fixed = (
             ok_p.groupBy("target_id")
             .agg(*[F.min(F.when(F.col(f"h_{f}"), F.col("seq"))).alias(f"t_{f}") for f in _CHECKED if f != "status"])
             .join(status_setters.groupBy("target_id").agg(F.min("seq").alias("t_status")), "target_id", "full_outer")
+            .select("target_id", *[f"t_{f}" for f in _CHECKED])
         )
-        # One small row per video; materialized so each round's plan does not repeat the previous rounds.
-        checkpoint_root(fixed.sparkSession)
-        fixed = fixed.checkpoint(eager=True)
-    p, pb = decide(fixed)
+        # One small row per affected video; materialized so each round's plan does not repeat earlier rounds.
+        new_fixed = new_fixed.checkpoint(eager=True)
+        if fixed is not None and new_fixed.exceptAll(fixed).isEmpty() and fixed.exceptAll(new_fixed).isEmpty():
+            break
+        fixed = new_fixed
+    p, pb = decide(patches, pubs, fixed)
+    p, pb = p.checkpoint(eager=False), pb.checkpoint(eager=False)
     ok_p = p.filter(F.col("reason").isNull())
     ok_pub = pb.filter(F.col("reason").isNull())
 

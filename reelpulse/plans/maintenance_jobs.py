@@ -1,10 +1,12 @@
 """Table-maintenance jobs: apply the change-request log to a snapshot of the store.
 
-Each ``<name>(spark, root)`` returns the job's per-request outcome or report
-without writing anything; :func:`run_job` runs a job and writes every output
-(new snapshots, rejects, audit rows) to new folders under an output
-location, children before parents, so a reader never sees a child snapshot
-pointing at a parent row that is already gone.
+:func:`run_job` runs a job and writes every output (new snapshots, rejects,
+audit rows) to new folders under an output location, children before
+parents, so a reader never sees a child snapshot pointing at a parent row
+that is already gone. Each ``<name>(spark, root)`` runs its job into a fresh
+folder under the shared checkpoint location and returns the per-request
+outcome or report it wrote. :func:`job_outputs` gives the unwritten
+DataFrames.
 """
 
 from __future__ import annotations
@@ -73,8 +75,17 @@ def run_job(spark: SparkSession, root: str, name: str, out_dir: str) -> dict[str
 
 
 def _main_output(spark: SparkSession, root: str, name: str) -> DataFrame:
-    out = job_outputs(spark, root, name)
-    return out.get("outcome", out.get("report", out.get("records")))
+    """Run job ``name`` into a fresh folder under the shared checkpoint location and read back its outcome.
+
+    Every output (snapshots, rejects, audit rows) is written; the returned
+    outcome is read from what was written, so it is exactly what the job
+    stored and its lineage ends at the files.
+    """
+    from reelpulse.session import scratch_dir
+
+    written = run_job(spark, root, name, scratch_dir(spark, name))
+    main = next(k for k in ("outcome", "report", "records") if k in written)
+    return spark.read.parquet(written[main])
 
 
 def register_users(spark: SparkSession, root: str) -> DataFrame:
