@@ -749,3 +749,26 @@ def apply_catalog_changes(
         .unionByName(pb.filter(F.col("reason").isNotNull()).select("seq", "kind", "target_id", "reason"))
     )
     return {"catalog": catalog, "videos": kept, "created": created, "deleted": gone, "rejects": rejects}
+
+
+# ---------------------------------------------------------------- seeding and the audit log
+
+
+def seed_rows(table: DataFrame, rows: DataFrame, unique_keys: list[list[str]]) -> DataFrame:
+    """``table`` plus those ``rows`` that collide with no existing row on any unique key.
+
+    A table without a natural key (empty ``unique_keys``) simply gets every
+    row again, so seeding it twice duplicates its rows.
+    """
+    new = rows
+    for key in unique_keys:
+        new = new.join(table.select(*key).filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])).distinct(), key, "left_anti")
+    return table.unionByName(new.select(*table.columns))
+
+
+def append_audit(audit: DataFrame, log_path: str) -> None:
+    """Append audit rows to the shared audit log (Parquet, partitioned by the day of the action)."""
+    (
+        audit.select(*AUDIT_COLUMNS).withColumn("day", F.to_date("created_at"))
+        .write.mode("append").partitionBy("day").parquet(log_path)
+    )

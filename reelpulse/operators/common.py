@@ -47,3 +47,12 @@ def number_within_groups(
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
         .drop("_part", "_local", "_offset")
     )
+
+
+def page_counts(df: DataFrame, limit: int) -> DataFrame:
+    """One row: the number of rows of ``df`` (``total_count``) and ``ceil(total / limit)`` (``total_pages``)."""
+    from pyspark.sql import functions as F
+
+    return df.agg(F.count(F.lit(1)).alias("total_count")).withColumn(
+        "total_pages", F.ceil(F.col("total_count") / F.lit(limit)).cast("bigint")
+    )

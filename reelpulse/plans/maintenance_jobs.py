@@ -58,19 +58,24 @@ def job_outputs(spark: SparkSession, root: str, name: str) -> dict[str, DataFram
     return jobs[name]()
 
 
-def run_job(spark: SparkSession, root: str, name: str, out_dir: str) -> dict[str, str]:
+def run_job(spark: SparkSession, root: str, name: str, out_dir: str, audit_log: str | None = None) -> dict[str, str]:
     """Run job ``name`` and write each output to ``<out_dir>/<output>``; returns the written locations.
 
     ``out_dir`` must be a new folder: snapshots are never written over their
-    inputs.
+    inputs. With ``audit_log``, the job's audit rows are also appended to that
+    shared log once the snapshots are written.
     """
     outputs = job_outputs(spark, root, name)
     written = {}
+
     for key in WRITE_ORDER + sorted(set(outputs) - set(WRITE_ORDER)):
         if key in outputs:
             path = f"{out_dir.rstrip('/')}/{key}"
             outputs[key].write.mode("errorifexists").parquet(path)
             written[key] = path
+    if audit_log and "audit" in written:
+        CC.append_audit(spark.read.parquet(written["audit"]), audit_log)
+        written["audit_log"] = audit_log
     return written
 
 
