@@ -135,14 +135,19 @@ def account_fold():
     def fold_account(rows):
         """Apply one account's profile and saved-title requests in seq order."""
         user = rows["user_ref"].iloc[0]
-        prof = rows[rows["rtype"] == "profile"]
-        profiles = {int(i): k for k, i in zip(prof["pkey"], prof["pindex"])}        # index -> profile key
-        counts = {k: int(n) for k, n in zip(prof["pkey"], prof["n"].fillna(0))}     # profile key -> saved titles
-        saved = rows[rows["rtype"] == "saved"]
-        have = {(k, int(m)) for k, m in zip(saved["pkey"], saved["movie_id"])}
+        profiles, counts, have, reqs = {}, {}, set(), []
+        for r in rows.itertuples(index=False):
+            if r.rtype == "profile":
+                profiles[int(r.pindex)] = r.pkey          # index -> profile key
+                counts[r.pkey] = 0 if pd.isna(r.n) else int(r.n)
+            elif r.rtype == "saved":
+                have.add((r.pkey, int(r.movie_id)))
+            else:
+                reqs.append(r)
+        reqs.sort(key=lambda r: r.seq)
         alive = True
         out = []
-        for r in rows[rows["rtype"] == "req"].sort_values("seq").itertuples(index=False):
+        for r in reqs:
             if r.kind == "delete_user":
                 alive = False
                 continue
@@ -206,7 +211,9 @@ def apply_account_changes(
         .otherwise(F.lit(True)).alias("ok"),
     ).join(known, "user_ref", "left_semi")
     per_profile = watchlist.groupBy("profile_id").agg(F.count(F.lit(1)).alias("n"))
-    prof_rows = profiles.join(known.withColumnRenamed("user_ref", "user_id"), "user_id", "left_semi").join(
+    # Only accounts with requests are folded; every other account keeps its stored profiles.
+    active = req_rows.select(F.col("user_ref").alias("user_id")).distinct()
+    prof_rows = profiles.join(active, "user_id", "left_semi").join(
         per_profile.withColumnRenamed("profile_id", "id"), "id", "left"
     ).select(
         F.col("user_id").alias("user_ref"), F.lit("profile").alias("rtype"), F.lit(None).cast("bigint").alias("seq"),
@@ -226,8 +233,12 @@ def apply_account_changes(
             F.lit(True).alias("ok"),
         )
     )
+    # Hash-partition by account explicitly so the Python fold is spread over all tasks (a count-based
+    # repartition is never coalesced into a single partition by adaptive execution).
+    parts = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     folded = (
         req_rows.unionByName(prof_rows).unionByName(saved_rows)
+        .repartition(parts, "user_ref")
         .groupBy("user_ref").applyInPandas(account_fold(), FOLD_OUTPUT)
     )
     folded = folded.checkpoint(eager=True)
