@@ -45,13 +45,13 @@ def body_of(raw):
     return b if isinstance(b, dict) else None
 
 
-def replay(root):
+def replay(root, kinds=("upload", "create", "patch", "publish", "delete"), full=False):
     con = duckdb.connect()
     vids = con.execute(f"SELECT * FROM read_parquet('{root}/videos.parquet')").fetchdf().to_dict("records")
     admins = con.execute(f"SELECT id, role FROM read_parquet('{root}/admins.parquet')").fetchall()
     reqs = con.execute(
         f"SELECT DISTINCT ON (seq) seq, ts, actor_id, kind, target_id, body FROM read_parquet('{root}/change_requests.parquet') "
-        "WHERE kind IN ('upload','create','patch','publish','delete') ORDER BY seq"
+        f"WHERE kind IN ({', '.join(repr(k) for k in kinds)}) ORDER BY seq"
     ).fetchall()
     can_delete = {i for i, r in admins if r in ("admin", "super_admin")}
 
@@ -102,6 +102,8 @@ def replay(root):
         elif kind == "delete":
             if actor in can_delete and target in state:
                 del state[target]
+    if full:
+        return state
     out = [(i, v["title"], v["category"], v["status"], v["published_at"], v["updated_at"]) for i, v in state.items()]
     return out + created
 
@@ -138,3 +140,26 @@ def test_catalog_change_stream_survives_restart_with_new_files(spark, data_dir,
     run()
     got = CH.read_catalog(spark, snaps)
     assert diff([tuple(r) for r in got.collect()], replay(root), got.columns) == []
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_patch_videos_equals_ordered_replay(spark, data_dir, scale):
+    from reelpulse.operators.catalog_changes import PATCH_FIELDS, patch_videos
+
+    root = f"{data_dir}/{scale}"
+    c = Catalog(spark, root)
+    got = patch_videos(c.videos, c.change_requests)["outcome"]
+    state = replay(root, kinds=("patch",), full=True)
+    types = {f.name: f.dataType.simpleString() for f in got.schema.fields}
+
+    def typed(name, v):
+        if v is None:
+            return None
+        if types[name] == "bigint":
+            return int(v)
+        if types[name] == "boolean":
+            return v if isinstance(v, bool) else v == "true"
+        return v
+
+    want = [tuple([i] + [typed(f, row.get(f)) for f in PATCH_FIELDS] + [row["updated_at"]]) for i, row in state.items()]
+    assert diff([tuple(r) for r in got.collect()], want, got.columns) == []
