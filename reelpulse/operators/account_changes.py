@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from reelpulse.functions.core import email_is_valid, empty_to_null, falsy_default, new_id, normalize_email
 from reelpulse.operators.common import number_within_groups
 from reelpulse.operators.quality import removal_report
+from reelpulse.session import checkpoint_root
 from reelpulse.sources.requests import field, has_field, request_log, with_fields
 
 
@@ -248,8 +249,12 @@ def delete_and_reindex_profiles(
     renum = renum.join(clash.withColumn("_clash", F.lit(True)), "user_id", "left").withColumn(
         "profile_index",
         F.when(F.col("_clash").isNull(), F.col("_new")).otherwise(F.col("profile_index")).cast("bigint"),
-    ).select(*profiles.columns)
-    new_profiles = survivors.join(affected, "user_id", "left_anti").unionByName(renum)
+    ).select(*profiles.columns, F.coalesce("_clash", F.lit(False)).alias("_clash"))
+    # Only the affected accounts' profiles; materialized once for the snapshot, the outcome and the rejects.
+    checkpoint_root(profiles.sparkSession)
+    renum = renum.checkpoint(eager=False)
+    clash = renum.filter("_clash").select("user_id").distinct()
+    new_profiles = survivors.join(affected, "user_id", "left_anti").unionByName(renum.drop("_clash"))
     gp = doomed.select(F.col("id").alias("profile_id"))
     return {
         "outcome": new_profiles.select("id", "user_id", "profile_index"),
