@@ -96,6 +96,7 @@ def _history_per_user(history: DataFrame, videos: DataFrame) -> DataFrame:
         F.countDistinct("video_id").alias("videos_watched"),
         F.sum("units").alias("units"),
         F.count("units").alias("units_rows"),
+        F.count(F.lit(1)).alias("history_rows"),
         F.max("last_watched").alias("last_active"),
     )
 
@@ -250,13 +251,21 @@ def user_detail_stats(
     ``engagement_score`` is half up of ``min(100, 3·hours + 0.5·videos +
     2·comments + 3·profiles + 0.5·saved titles)`` with unrounded hours.
     """
-    hist = _history_per_user(history, videos)
+    return _detail_from_parts(
+        users, _profile_counts(profiles), _watchlist_counts(profiles, watchlist), _history_per_user(history, videos),
+        _comment_counts(comments),
+    ).drop("comment_likes")
+
+
+def _detail_from_parts(
+    users: DataFrame, prof: DataFrame, wl: DataFrame, hist: DataFrame, comm: DataFrame
+) -> DataFrame:
     j = (
         users.select(F.col("id").alias("user_id"))
-        .join(_profile_counts(profiles), "user_id", "left")
-        .join(_watchlist_counts(profiles, watchlist), "user_id", "left")
+        .join(prof, "user_id", "left")
+        .join(wl, "user_id", "left")
         .join(hist, "user_id", "left")
-        .join(_comment_counts(comments), "user_id", "left")
+        .join(comm, "user_id", "left")
     )
     units = F.coalesce(F.col("units"), F.lit(0).cast("decimal(38,0)"))
     p, v, w, c = _zero("profiles_count"), _zero("videos_watched"), _zero("watchlist_count"), _zero("comments_count")
@@ -283,6 +292,7 @@ def user_detail_stats(
         F.least(F.lit(100).cast("bigint"), round_ratio_long(numerator, F.lit(UNITS_PER_HOUR))).alias(
             "engagement_score"
         ),
+        _zero("comment_likes").alias("comment_likes"),
     )
 
 
@@ -320,9 +330,14 @@ def recent_watch_history(history: DataFrame, videos: DataFrame, n: int = 20) ->
     )
 
 
-def favorite_categories(history: DataFrame, videos: DataFrame, n: int = 5) -> DataFrame:
-    """Each account's ``n`` most watched categories with their share of all its history rows."""
-    totals = history.groupBy("user_id").agg(F.count(F.lit(1)).alias("all_rows"))
+def favorite_categories(history: DataFrame, videos: DataFrame, n: int = 5, totals: DataFrame | None = None) -> DataFrame:
+    """Each account's ``n`` most watched categories with their share of all its history rows.
+
+    ``totals`` (``user_id, all_rows``) may be passed in when the caller has
+    already counted each account's history rows.
+    """
+    if totals is None:
+        totals = history.groupBy("user_id").agg(F.count(F.lit(1)).alias("all_rows"))
     v = videos.select(F.col("id").alias("video_id"), "category")
     per_cat = (
         history.select("user_id", "video_id").join(v, "video_id")
@@ -675,11 +690,15 @@ def user_report(
         ["position", "video_id", "title", "thumbnail_url", "watch_position", "completion_percentage", "last_watched"],
         "recent",
     )
+    hist = _history_per_user(history, videos)
+    totals = hist.select("user_id", F.col("history_rows").alias("all_rows"))
     cats = _ordered_list(
-        favorite_categories(history, videos, n_categories), "user_id", "position",
+        favorite_categories(history, videos, n_categories, totals), "user_id", "position",
         ["position", "category", "rows", "percentage"], "categories",
     )
-    detail = user_detail_stats(users, profiles, watchlist, history, videos, comments)
+    detail = _detail_from_parts(
+        users, _profile_counts(profiles), _watchlist_counts(profiles, watchlist), hist, _comment_counts(comments)
+    )
     detail = detail.select(
         "user_id",
         F.struct(
@@ -687,14 +706,13 @@ def user_report(
             "profiles_count", "watchlist_count", "engagement_score",
         ).alias("detail"),
         F.col("comments_count").alias("_cc"),
+        "comment_likes",
     )
-    likes = _comment_counts(comments).select("user_id", "comment_likes")
     u = users.select(
         F.col("id").alias("user_id"), "email", "display_name", "phone_number", "oauth_provider", "avatar_url", "created_at"
     )
-    j = (
-        u.join(prof, "user_id", "left").join(recent, "user_id", "left").join(cats, "user_id", "left")
-        .join(detail, "user_id", "left").join(likes, "user_id", "left")
+    j = u.join(prof, "user_id", "left").join(recent, "user_id", "left").join(cats, "user_id", "left").join(
+        detail, "user_id", "left"
     )
 
     def empty(c: str) -> F.Column:
