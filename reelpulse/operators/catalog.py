@@ -190,16 +190,40 @@ def write_browse_snapshot(snapshot: DataFrame, path: str) -> None:
     )
 
 
+def mark_browse_stale(spark, path: str, at: dt.datetime, regions: list[str] | None = None) -> None:
+    """Record that stored pages (all regions, or ``regions``) are stale from ``at`` on.
+
+    Markers are appended under ``<path>/_stale``; the stored pages are not
+    rewritten, and writing a page again (a later ``generated_at``) makes it
+    valid again.
+    """
+    rows = [(r, at) for r in regions] if regions else [("*", at)]
+    marks = spark.createDataFrame(rows, "region string, stale_at timestamp_ntz")
+    marks.write.mode("append").parquet(f"{path.rstrip('/')}/_stale")
+
+
 def read_browse_snapshot(spark, path: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Stored pages; with ``as_of``, only those not yet expired."""
+    """Stored pages; with ``as_of``, only those neither expired nor marked stale after they were generated."""
     schema = (
         "generated_at timestamp_ntz, expires_at timestamp_ntz, "
         "shelves array<struct<section_key:string,short_list:boolean,video_ids:array<string>>>, region string"
     )
-    df = spark.read.schema(schema).parquet(path)
-    if as_of is not None:
-        df = df.filter(F.col("expires_at") > F.lit(as_of))
-    return df.select("region", "generated_at", "expires_at", "shelves")
+    df = spark.read.schema(schema).parquet(path).select("region", "generated_at", "expires_at", "shelves")
+    if as_of is None:
+        return df
+    df = df.filter(F.col("expires_at") > F.lit(as_of))
+    try:
+        marks = spark.read.schema("region string, stale_at timestamp_ntz").parquet(f"{path.rstrip('/')}/_stale")
+    except Exception:
+        return df
+    marks = marks.filter(F.col("stale_at") <= F.lit(as_of))
+    everywhere = marks.filter(F.col("region") == "*").agg(F.max("stale_at").alias("_all"))
+    per_region = marks.filter(F.col("region") != "*").groupBy("region").agg(F.max("stale_at").alias("_one"))
+    j = with_scalars(df.join(per_region, "region", "left"), everywhere)
+    stale_at = F.greatest(F.col("_one"), F.col("_all"))
+    return j.filter(stale_at.isNull() | (stale_at < F.col("generated_at"))).select(
+        "region", "generated_at", "expires_at", "shelves"
+    )
 
 
 def shelf_latest(videos: DataFrame, n: int = 18) -> DataFrame:

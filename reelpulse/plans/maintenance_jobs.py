@@ -58,12 +58,26 @@ def job_outputs(spark: SparkSession, root: str, name: str) -> dict[str, DataFram
     return jobs[name]()
 
 
-def run_job(spark: SparkSession, root: str, name: str, out_dir: str, audit_log: str | None = None) -> dict[str, str]:
+# Jobs whose accepted requests change what the public home page shows, and the output that says so.
+PAGE_CHANGES = {
+    "ingest_video_uploads": "publishes",
+    "publish_videos": "audit",
+    "delete_videos": "audit",
+    "upsert_featured": "featured_content",
+}
+
+
+def run_job(
+    spark: SparkSession, root: str, name: str, out_dir: str, audit_log: str | None = None,
+    browse_snapshot: str | None = None,
+) -> dict[str, str]:
     """Run job ``name`` and write each output to ``<out_dir>/<output>``; returns the written locations.
 
     ``out_dir`` must be a new folder: snapshots are never written over their
     inputs. With ``audit_log``, the job's audit rows are also appended to that
-    shared log once the snapshots are written.
+    shared log once the snapshots are written. With ``browse_snapshot``, the
+    stored home pages are marked stale when the job published, deleted,
+    featured or uploaded-as-published anything.
     """
     outputs = job_outputs(spark, root, name)
     written = {}
@@ -76,6 +90,13 @@ def run_job(spark: SparkSession, root: str, name: str, out_dir: str, audit_log:
     if audit_log and "audit" in written:
         CC.append_audit(spark.read.parquet(written["audit"]), audit_log)
         written["audit_log"] = audit_log
+    signal = PAGE_CHANGES.get(name)
+    if browse_snapshot and signal in written and not spark.read.parquet(written[signal]).isEmpty():
+        from reelpulse.functions.periods import resolve_as_of
+        from reelpulse.operators.catalog import mark_browse_stale
+
+        mark_browse_stale(spark, browse_snapshot, resolve_as_of(spark))
+        written["browse_stale"] = browse_snapshot
     return written
 
 

@@ -89,3 +89,34 @@ def test_seed_rows_skip_existing_keys_and_audit_appends(spark, tmp_out):
     append_audit(spark.createDataFrame(row, schema), log)
     append_audit(spark.createDataFrame(row, schema), log)
     assert spark.read.parquet(log).count() == 2
+
+
+def test_marking_pages_stale_hides_them_until_rewritten(spark, data_dir, tmp_out):
+    import datetime as dt
+
+    videos = Catalog(spark, f"{data_dir}/sf0.001").videos
+    path = os.path.join(tmp_out, "pages")
+    t1 = dt.datetime(2025, 12, 31, 10, 0, 0)
+    CT.write_browse_snapshot(CT.browse_snapshot(videos, ["KH", "TH"], t1), path)
+    CT.mark_browse_stale(spark, path, t1 + dt.timedelta(minutes=5), ["KH"])
+    now = t1 + dt.timedelta(minutes=10)
+    assert [r.region for r in CT.read_browse_snapshot(spark, path, now).collect()] == ["TH"]
+    CT.mark_browse_stale(spark, path, t1 + dt.timedelta(minutes=6))
+    assert CT.read_browse_snapshot(spark, path, now).count() == 0
+    t2 = t1 + dt.timedelta(minutes=8)
+    CT.write_browse_snapshot(CT.browse_snapshot(videos, ["KH"], t2), path)
+    assert [r.region for r in CT.read_browse_snapshot(spark, path, now).collect()] == ["KH"]
+
+
+def test_delete_job_marks_pages_stale(spark, data_dir, tmp_out):
+    import datetime as dt
+
+    from reelpulse.plans.maintenance_jobs import run_job
+
+    root = f"{data_dir}/sf0.01"
+    path = os.path.join(tmp_out, "pages")
+    CT.write_browse_snapshot(CT.browse_snapshot(Catalog(spark, root).videos, ["KH"], dt.datetime(2025, 12, 1)), path)
+    written = run_job(spark, root, "delete_videos", os.path.join(tmp_out, "job"), browse_snapshot=path)
+    assert spark.read.parquet(written["audit"]).count() > 0
+    assert written["browse_stale"] == path
+    assert CT.read_browse_snapshot(spark, path, dt.datetime(2026, 1, 1)).count() == 0
