@@ -115,8 +115,12 @@ def test_delete_job_marks_pages_stale(spark, data_dir, tmp_out):
 
     root = f"{data_dir}/sf0.01"
     path = os.path.join(tmp_out, "pages")
-    CT.write_browse_snapshot(CT.browse_snapshot(Catalog(spark, root).videos, ["KH"], dt.datetime(2025, 12, 1)), path)
+    # Generated just before the report clock (when the job marks pages stale) and not yet expired at the read.
+    generated = dt.datetime(2025, 12, 31, 23, 30, 0)
+    read_at = dt.datetime(2026, 1, 1, 0, 0, 0)
+    CT.write_browse_snapshot(CT.browse_snapshot(Catalog(spark, root).videos, ["KH"], generated), path)
+    assert CT.read_browse_snapshot(spark, path, read_at).count() == 1
     written = run_job(spark, root, "delete_videos", os.path.join(tmp_out, "job"), browse_snapshot=path)
     assert spark.read.parquet(written["audit"]).count() > 0
     assert written["browse_stale"] == path
-    assert CT.read_browse_snapshot(spark, path, dt.datetime(2026, 1, 1)).count() == 0
+    assert CT.read_browse_snapshot(spark, path, read_at).count() == 0
