@@ -116,7 +116,7 @@ def test_catalog_change_stream_equals_ordered_replay(spark, data_dir, tmp_out, s
     CH.run_catalog_change_stream(
         spark, table_path(root, "change_requests"), c.videos, c.admins, snaps, ckpt, "https://media.example.net"
     ).awaitTermination()
-    got = CH.read_catalog(spark, snaps)
+    got = CH.read_catalog(spark, snaps, c.videos)
     assert diff([tuple(r) for r in got.collect()], replay(root), got.columns) == []
 
 
@@ -138,7 +138,7 @@ def test_catalog_change_stream_survives_restart_with_new_files(spark, data_dir,
     # The second file repeats the last request of the first (a retried delivery) and carries the rest.
     reqs.filter(f"seq >= {cut}").coalesce(1).write.parquet(f"{src}/part1")
     run()
-    got = CH.read_catalog(spark, snaps)
+    got = CH.read_catalog(spark, snaps, c.videos)
     assert diff([tuple(r) for r in got.collect()], replay(root), got.columns) == []
 
 
