@@ -172,8 +172,9 @@ def account_fold():
                     if (key, int(r.movie_id)) not in have:
                         have.add((key, int(r.movie_id)))
                         counts[key] = counts.get(key, 0) + 1
-        for idx, key in profiles.items():
-            out.append((user, "profile", None, key, idx, None, counts.get(key, 0), None))
+        if alive:
+            for idx, key in profiles.items():
+                out.append((user, "profile", None, key, idx, None, counts.get(key, 0), None))
         out.append((user, "user", None, None, None, None, None, alive))
         return pd.DataFrame(out, columns=columns)
 
@@ -268,7 +269,10 @@ def apply_account_changes(
         profiles.select("id", "user_id").join(folded_users, "user_id", "left_semi").select("id")
         .join(prof_out.select("id"), "id", "left_anti")
     )
-    saves = folded.filter(F.col("otype") == "save").select(new_profile_id("pkey").alias("profile_id"), "movie_id")
+    # Saves into profiles that a later request deleted (with their account or alone) do not survive.
+    saves = folded.filter(F.col("otype") == "save").select(new_profile_id("pkey").alias("profile_id"), "movie_id").join(
+        prof_out.select(F.col("id").alias("profile_id")), "profile_id", "left_semi"
+    )
     watchlist_new = (
         watchlist.select("profile_id", "movie_id")
         .join(removed.withColumnRenamed("id", "profile_id"), "profile_id", "left_anti")

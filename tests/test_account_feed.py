@@ -135,5 +135,24 @@ def test_account_change_stream_survives_restart(spark, data_dir, tmp_out):
     # The second file repeats the last request of the first (a retried delivery) and carries the rest.
     reqs.filter(f"seq >= {cut}").coalesce(1).write.parquet(f"{src}/part1")
     run()
-    got = CH.read_accounts(spark, snaps)
+    got = CH.read_accounts(spark, snaps, stored)
     assert diff([tuple(r) for r in got.collect()], replay(root), got.columns) == []
+
+
+def test_deleting_an_account_removes_its_profiles_and_saved_titles(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    c = Catalog(spark, root)
+    out = apply_account_changes(c.users, c.profiles, c.watchlist, c.change_requests)
+    from pyspark.sql import functions as F
+
+    deleted = (
+        c.change_requests.filter(F.col("kind") == "delete_user").select(F.col("target_id").alias("id"))
+        .join(c.users.select("id"), "id", "left_semi").distinct()
+    )
+    assert deleted.count() > 0
+    assert out["users"].join(deleted, "id", "left_semi").count() == 0
+    assert out["profiles"].join(deleted.withColumnRenamed("id", "user_id"), "user_id", "left_semi").count() == 0
+    gone_profiles = c.profiles.join(deleted.withColumnRenamed("id", "user_id"), "user_id", "left_semi").select(
+        F.col("id").alias("profile_id")
+    )
+    assert out["watchlist"].join(gone_profiles, "profile_id", "left_semi").count() == 0
