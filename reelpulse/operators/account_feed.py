@@ -103,17 +103,6 @@ def resolve_email_claims(users: DataFrame, reqs: DataFrame, deaths: DataFrame) -
 
 # ---------------------------------------------------------------- per-account profile fold
 
-FOLD_INPUT = T.StructType([
-    T.StructField("user_ref", T.StringType()),
-    T.StructField("rtype", T.StringType()),       # profile | saved | req
-    T.StructField("seq", T.LongType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("pkey", T.StringType()),
-    T.StructField("pindex", T.LongType()),
-    T.StructField("movie_id", T.LongType()),
-    T.StructField("n", T.LongType()),
-    T.StructField("ok", T.BooleanType()),
-])
 FOLD_OUTPUT = T.StructType([
     T.StructField("user_ref", T.StringType()),
     T.StructField("otype", T.StringType()),       # profile | save | user

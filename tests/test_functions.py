@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from reelpulse.functions import casing
 from reelpulse.functions.core import (
     churn_risk,
