@@ -116,6 +116,14 @@ def shelf(videos: DataFrame, spec: Shelf, seed: str = "home") -> DataFrame:
     return top_k(pub, spec.order(seed), spec.size).select("position", "id")
 
 
+def section_shelf(videos: DataFrame, section_key: str, seed: str = "home") -> DataFrame:
+    """One home-page shelf by its section key (``position, id``); an unknown key gets the latest shelf."""
+    specs = {s.key: s for s in HOME_SHELVES}
+    if section_key not in specs:
+        return shelf_latest(videos).select("position", "id")
+    return shelf(videos, specs[section_key], seed)
+
+
 def browse_home(videos: DataFrame, seed: str = "home") -> DataFrame:
     """The home page: ten ordered shelves, one row per (shelf, position); ``my_list`` (shelf 11) has no rows."""
     parts = []

@@ -187,3 +187,18 @@ def test_append_profiles_takes_next_index_after_highest(spark):
     out = AC.append_profiles(users, profiles, reqs)
     assert sorted((r.seq, r.profile_index) for r in out["outcome"].collect()) == [(1, 4), (2, 5)]
     assert sorted(r.seq for r in out["rejects"].collect()) == [3, 4]
+
+
+def test_section_shelf_answers_unknown_keys_with_latest(spark):
+    rows = [
+        {"id": f"v{i}", "title": "t", "category": "comedy" if i % 2 else "music", "status": "published",
+         "created_at": T0 - dt.timedelta(days=i), "likes": i, "views": 100 - i, "tags": '["Funny"]' if i == 4 else None}
+        for i in range(25)
+    ]
+    videos = table(spark, "videos", rows)
+    latest = [r.id for r in CT.section_shelf(videos, "no_such_shelf").orderBy("position").collect()]
+    assert latest == [f"v{i}" for i in range(18)]
+    comedy = [r.id for r in CT.section_shelf(videos, "comedy").orderBy("position").collect()]
+    assert comedy == [f"v{i}" for i in range(25) if i % 2 or i == 4][:18]
+    best = [r.id for r in CT.section_shelf(videos, "best_hit").orderBy("position").collect()]
+    assert best == [f"v{i}" for i in range(24, 14, -1)]
