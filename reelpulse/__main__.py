@@ -39,6 +39,7 @@ def _reports() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run one report or job."""
     ap = argparse.ArgumentParser(prog="reelpulse", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     ap.add_argument("name", nargs="?")
     ap.add_argument("--input", help="folder holding one Parquet table per name")

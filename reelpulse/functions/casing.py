@@ -24,10 +24,12 @@ _SNAKE = re.compile(r"([a-z])([A-Z])")
 
 
 def to_camel(name: str) -> str:
+    """``title_km`` → ``titleKm``: drop each ``_`` before a lower-case letter and raise the letter."""
     return _CAMEL.sub(lambda m: m.group(1).upper(), name)
 
 
 def to_snake(name: str) -> str:
+    """``titleKm`` → ``title_km``: insert ``_`` between a lower- and an upper-case letter, then lower-case."""
     return _SNAKE.sub(r"\1_\2", name).lower()
 
 

@@ -60,5 +60,6 @@ def in_date_range(column: str | Column, start: dt.date, end: dt.date) -> Column:
 
 
 def in_period(column: str | Column, period: str, as_of: dt.datetime, *, is_date: bool = False) -> Column:
+    """Rows whose date lies in the named period ending on ``as_of``'s date."""
     start, end = period_dates(period, as_of)
     return in_date_range(column, start, end) if is_date else in_dates(column, start, end)

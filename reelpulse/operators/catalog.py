@@ -24,6 +24,7 @@ PUBLISHED = "published"
 
 
 def published(videos: DataFrame) -> DataFrame:
+    """Videos with status exactly ``published``."""
     return videos.filter(F.col("status") == PUBLISHED)
 
 
@@ -37,14 +38,17 @@ def _cat(name: str) -> Column:
 
 
 def newest_first() -> list[Column]:
+    """Order: newest ``created_at`` first."""
     return [F.col("created_at").desc_nulls_last()]
 
 
 def most_viewed() -> list[Column]:
+    """Order: most views first."""
     return [F.col("views").desc_nulls_last()]
 
 
 def most_liked() -> list[Column]:
+    """Order: most likes first."""
     return [F.col("likes").desc_nulls_last()]
 
 

@@ -23,78 +23,94 @@ from reelpulse.sources.tables import Catalog
 
 
 def dashboard_stats(spark: SparkSession, root: str) -> DataFrame:
+    """The staff dashboard headline row."""
     c = Catalog(spark, root)
     return C.dashboard_stats(c.videos, c.users, c.live_events, c.video_analytics, resolve_as_of(spark))
 
 
 def catalog_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog-wide lifetime totals, account count and overall engagement rate."""
     c = Catalog(spark, root)
     return C.catalog_overview(c.videos, c.users)
 
 
 def legacy_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy headline counts with views counted once per video."""
     c = Catalog(spark, root)
     return C.legacy_overview(c.videos, c.users)
 
 
 def period_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Views, unique viewers, watch time and mean completion over the last week."""
     c = Catalog(spark, root)
     return C.period_metrics(c.video_analytics, resolve_as_of(spark), "7d")
 
 
 def views_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Daily views and unique viewers over the last week."""
     c = Catalog(spark, root)
     return C.views_trend(c.video_analytics, resolve_as_of(spark), "7d")
 
 
 def engagement_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Daily likes, shares, views and engagement rate over the last thirty days."""
     c = Catalog(spark, root)
     return C.engagement_trend(c.video_analytics, resolve_as_of(spark), "30d")
 
 
 def video_daily_series(spark: SparkSession, root: str) -> DataFrame:
+    """Per video and day over the last thirty days: views, viewers, watch time, completion."""
     c = Catalog(spark, root)
     return C.video_daily_series(c.video_analytics, resolve_as_of(spark), "30d")
 
 
 def video_geo_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Per video and region over the last thirty days: views and viewers."""
     c = Catalog(spark, root)
     return C.video_geo_distribution(c.video_analytics, resolve_as_of(spark), "30d")
 
 
 def video_device_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Per video and device type over the last thirty days: views and viewers."""
     c = Catalog(spark, root)
     return C.video_device_breakdown(c.video_analytics, resolve_as_of(spark), "30d")
 
 
 def completion_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per video, all-time history rows per completion band."""
     c = Catalog(spark, root)
     return C.completion_funnel(c.watch_history)
 
 
 def category_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Per category of published videos: views, likes, shares and engagement rate."""
     return C.category_engagement(Catalog(spark, root).videos)
 
 
 def category_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per category of published videos: count, total and mean views, likes, shares, rate."""
     return C.category_performance(Catalog(spark, root).videos)
 
 
 def category_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy per-category count and total views of published videos."""
     return C.category_breakdown(Catalog(spark, root).videos)
 
 
 def top_videos(spark: SparkSession, root: str) -> DataFrame:
+    """Top ten published videos by views, likes, shares and likes plus shares."""
     c = Catalog(spark, root)
     return C.top_videos(c.videos, c.video_analytics, 10)
 
 
 def recent_top_videos(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most viewed videos published in the last seven days."""
     c = Catalog(spark, root)
     return C.recent_top_videos(c.videos, c.video_analytics, resolve_as_of(spark), 7, 10)
 
 
 def video_report(spark: SparkSession, root: str) -> DataFrame:
+    """One nested analytics record per catalog video."""
     c = Catalog(spark, root)
     return C.video_report(c.videos, c.video_analytics, c.watch_history, resolve_as_of(spark), "30d")
 
@@ -112,6 +128,7 @@ def lookup_admins(spark: SparkSession, root: str) -> DataFrame:
 
 
 def admin_video_list(spark: SparkSession, root: str) -> DataFrame:
+    """The staff catalog list filtered to the music category, page 1."""
     c = Catalog(spark, root)
     return C.admin_video_list(c.videos, c.admins, category="music", page=1, limit=20)
 
@@ -120,10 +137,12 @@ def admin_video_list(spark: SparkSession, root: str) -> DataFrame:
 
 
 def video_api_view(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog in its public API shape."""
     return SH.video_api_view(Catalog(spark, root).videos)
 
 
 def video_storage_view(spark: SparkSession, root: str) -> DataFrame:
+    """The API-shaped catalog converted back to its stored form."""
     return SH.video_storage_view(video_api_view(spark, root))
 
 
@@ -141,30 +160,37 @@ def snakeify_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def featured_videos(spark: SparkSession, root: str) -> DataFrame:
+    """The five hero videos of the home page."""
     return CT.featured_videos(Catalog(spark, root).videos, 5)
 
 
 def browse_home(spark: SparkSession, root: str) -> DataFrame:
+    """The public home page: ten shelves in order, one row per (shelf, position)."""
     return CT.browse_home(Catalog(spark, root).videos, "home")
 
 
 def shelf_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The eighteen newest published videos."""
     return CT.shelf_latest(Catalog(spark, root).videos, 18)
 
 
 def list_published(spark: SparkSession, root: str) -> DataFrame:
+    """Page 2 of the public listing with total and page counts."""
     return CT.list_published(Catalog(spark, root).videos, page=2, limit=20)
 
 
 def list_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Page 1 of the public listing for the comedy category."""
     return CT.list_by_category(Catalog(spark, root).videos, "comedy", page=1, limit=20)
 
 
 def search_videos(spark: SparkSession, root: str) -> DataFrame:
+    """Public search for 'river', page 1."""
     return CT.search_videos(Catalog(spark, root).videos, "river", page=1, limit=20)
 
 
 def browse_category(spark: SparkSession, root: str) -> DataFrame:
+    """The ten category browse pages, three shelves each."""
     return CT.browse_category(Catalog(spark, root).videos)
 
 
@@ -180,15 +206,18 @@ def browse_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
+    """The first hundred thumbnails in the media bucket and whether more remain."""
     return ST.list_objects(Catalog(spark, root).asset_objects, "thumbnails/", 100)
 
 
 def check_objects(spark: SparkSession, root: str) -> DataFrame:
+    """For every media key the catalog uses, whether it exists in the bucket."""
     c = Catalog(spark, root)
     return ST.check_objects(c.videos, c.asset_objects)
 
 
 def storage_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Objects and bytes under videos/, thumbnails/ and in total."""
     return ST.storage_stats(Catalog(spark, root).asset_objects)
 
 
@@ -196,6 +225,7 @@ def storage_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each account with its ordered profiles in the legacy document shape."""
     c = Catalog(spark, root)
     return AC.user_documents(c.users, c.profiles)
 
@@ -208,6 +238,7 @@ def flatten_user_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_watchlist(spark: SparkSession, root: str) -> DataFrame:
+    """Each profile's saved titles, newest first."""
     c = Catalog(spark, root)
     return AC.profile_watchlist(c.profiles, c.watchlist)
 

@@ -115,82 +115,102 @@ def _main_output(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def register_users(spark: SparkSession, root: str) -> DataFrame:
+    """Run the signup job; returns one outcome row per signup request."""
     return _main_output(spark, root, "register_users")
 
 
 def update_user_emails(spark: SparkSession, root: str) -> DataFrame:
+    """Run the email-change job; returns every account's final email."""
     return _main_output(spark, root, "update_user_emails")
 
 
 def delete_users(spark: SparkSession, root: str) -> DataFrame:
+    """Run the account-deletion job; returns rows removed per table."""
     return _main_output(spark, root, "delete_users")
 
 
 def append_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Run the add-profile job; returns the profiles created."""
     return _main_output(spark, root, "append_profiles")
 
 
 def patch_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Run the profile-edit job; returns every profile's final name and image."""
     return _main_output(spark, root, "patch_profiles")
 
 
 def delete_and_reindex_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Run the profile-deletion job; returns every surviving profile's index."""
     return _main_output(spark, root, "delete_and_reindex_profiles")
 
 
 def upsert_watchlist(spark: SparkSession, root: str) -> DataFrame:
+    """Run the save-title job; returns the resulting saved titles."""
     return _main_output(spark, root, "upsert_watchlist")
 
 
 def ingest_video_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Run the upload job; returns one outcome row per upload request."""
     return _main_output(spark, root, "ingest_video_uploads")
 
 
 def read_upload_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Run the upload-parsing job; returns the typed payload of every upload request."""
     return _main_output(spark, root, "read_upload_payloads")
 
 
 def create_videos(spark: SparkSession, root: str) -> DataFrame:
+    """Run the create-video job; returns one outcome row per create request."""
     return _main_output(spark, root, "create_videos")
 
 
 def patch_videos(spark: SparkSession, root: str) -> DataFrame:
+    """Run the video-patch job; returns every video's final patchable fields."""
     return _main_output(spark, root, "patch_videos")
 
 
 def publish_videos(spark: SparkSession, root: str) -> DataFrame:
+    """Run the publish job; returns every video's status and publish time."""
     return _main_output(spark, root, "publish_videos")
 
 
 def delete_videos(spark: SparkSession, root: str) -> DataFrame:
+    """Run the video-deletion job; returns rows removed per table."""
     return _main_output(spark, root, "delete_videos")
 
 
 def upsert_featured(spark: SparkSession, root: str) -> DataFrame:
+    """Run the featuring job; returns the placement table."""
     return _main_output(spark, root, "upsert_featured")
 
 
 def record_admin_logins(spark: SparkSession, root: str) -> DataFrame:
+    """Run the login job; returns every staff member's last login."""
     return _main_output(spark, root, "record_admin_logins")
 
 
 def register_admins(spark: SparkSession, root: str) -> DataFrame:
+    """Run the staff-registration job; returns one outcome row per request."""
     return _main_output(spark, root, "register_admins")
 
 
 def backfill_orientation(spark: SparkSession, root: str) -> DataFrame:
+    """Run the orientation migration; returns each video's new values."""
     return _main_output(spark, root, "backfill_orientation")
 
 
 def reload_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Run the catalog reload for the 'test' marker; returns rows removed per table."""
     return _main_output(spark, root, "reload_catalog")
 
 
 def validate_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Every violation of the store's declared rules across its tables."""
     c = Catalog(spark, root)
     return Q.validate_constraints({t: c.table(t) for t in KEYED_TABLES})
 
 
 def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every child row whose foreign key matches no parent."""
     c = Catalog(spark, root)
     return Q.orphan_rows({t: c.table(t) for t in KEYED_TABLES})
