@@ -34,12 +34,16 @@ def build_session(master: str | None = None, app_name: str = "reelpulse", conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only a session with no such setting (a single-machine run) gets a fresh
-    folder of its own, which is then registered as its checkpoint folder.
+    A single-machine session (``local`` master) with no such setting gets a
+    fresh folder of its own, registered as its checkpoint folder; any other
+    session without it is refused, since a machine-local folder is not
+    visible to executors on other machines.
     """
     sc = spark.sparkContext
     d = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not d:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         import tempfile
 
         d = tempfile.mkdtemp(prefix="reelpulse-")
