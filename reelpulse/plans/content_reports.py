@@ -230,11 +230,24 @@ def user_documents(spark: SparkSession, root: str) -> DataFrame:
     return AC.user_documents(c.users, c.profiles)
 
 
+def run_flatten_user_documents(spark: SparkSession, docs: DataFrame, out_dir: str) -> dict[str, str]:
+    """Split account documents into ``users``, ``profiles`` and ``watchlist`` tables written under ``out_dir``."""
+    written = {}
+    for name, df in AC.flatten_user_documents(docs).items():
+        path = f"{out_dir.rstrip('/')}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        written[name] = path
+    return written
+
+
 def flatten_user_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Documents built from the stored tables (watch lists included), flattened back into rows."""
+    """Documents built from the stored tables (watch lists included), split back into tables and read back as rows."""
+    from reelpulse.session import scratch_dir
+
     c = Catalog(spark, root)
     docs = AC.user_documents(c.users, c.profiles, c.watchlist)
-    return AC.flattened_rows(AC.flatten_user_documents(docs))
+    written = run_flatten_user_documents(spark, docs, scratch_dir(spark, "flattened"))
+    return AC.flattened_rows({name: spark.read.parquet(path) for name, path in written.items()})
 
 
 def profile_watchlist(spark: SparkSession, root: str) -> DataFrame:

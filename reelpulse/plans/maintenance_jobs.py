@@ -205,9 +205,13 @@ def reload_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_constraints(spark: SparkSession, root: str) -> DataFrame:
-    """Every violation of the store's declared rules across its tables."""
+    """Every violation of the store's declared rules across its tables, written as a report and read back."""
+    from reelpulse.session import scratch_dir
+
     c = Catalog(spark, root)
-    return Q.validate_constraints({t: c.table(t) for t in KEYED_TABLES})
+    path = scratch_dir(spark, "violations")
+    Q.validate_constraints({t: c.table(t) for t in KEYED_TABLES}).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
