@@ -156,3 +156,26 @@ def test_deleting_an_account_removes_its_profiles_and_saved_titles(spark, data_d
         F.col("id").alias("profile_id")
     )
     assert out["watchlist"].join(gone_profiles, "profile_id", "left_semi").count() == 0
+
+
+def test_account_stream_continues_after_compaction(spark, data_dir, tmp_out):
+    import os
+
+    from reelpulse.streaming import changes as CH
+
+    root = f"{data_dir}/sf0.01"
+    c = Catalog(spark, root)
+    reqs = c.change_requests
+    cut = reqs.selectExpr("percentile_disc(0.5) WITHIN GROUP (ORDER BY seq) AS m").collect()[0]["m"]
+    first, full = os.path.join(tmp_out, "first"), os.path.join(tmp_out, "full")
+    reqs.filter(f"seq <= {cut}").coalesce(1).write.parquet(first)
+    reqs.coalesce(1).write.parquet(full)
+    stored = {"users": c.users, "profiles": c.profiles, "watchlist": c.watchlist}
+    snaps = os.path.join(tmp_out, "snaps")
+    CH.run_account_change_stream(spark, first, stored, snaps, os.path.join(tmp_out, "ckpt")).awaitTermination()
+    base, snaps2 = os.path.join(tmp_out, "base"), os.path.join(tmp_out, "snaps2")
+    written = CH.compact_account_changes(spark, stored, snaps, base, snaps2)
+    compacted = {name: spark.read.parquet(path) for name, path in written.items()}
+    CH.run_account_change_stream(spark, full, compacted, snaps2, os.path.join(tmp_out, "ckpt2")).awaitTermination()
+    got = CH.read_accounts(spark, snaps2, compacted)
+    assert diff([tuple(r) for r in got.collect()], replay(root), got.columns) == []

@@ -163,3 +163,26 @@ def test_patch_videos_equals_ordered_replay(spark, data_dir, scale):
 
     want = [tuple([i] + [typed(f, row.get(f)) for f in PATCH_FIELDS] + [row["updated_at"]]) for i, row in state.items()]
     assert diff([tuple(r) for r in got.collect()], want, got.columns) == []
+
+
+def test_catalog_stream_continues_after_compaction(spark, data_dir, tmp_out):
+    root = f"{data_dir}/sf0.01"
+    c = Catalog(spark, root)
+    reqs = c.change_requests
+    cut = reqs.selectExpr("percentile_disc(0.5) WITHIN GROUP (ORDER BY seq) AS m").collect()[0]["m"]
+    first, full = os.path.join(tmp_out, "first"), os.path.join(tmp_out, "full")
+    reqs.filter(f"seq <= {cut}").coalesce(1).write.parquet(first)
+    reqs.coalesce(1).write.parquet(full)
+    snaps = os.path.join(tmp_out, "snaps")
+    CH.run_catalog_change_stream(
+        spark, first, c.videos, c.admins, snaps, os.path.join(tmp_out, "ckpt"), "https://media.example.net"
+    ).awaitTermination()
+    base, snaps2 = os.path.join(tmp_out, "base"), os.path.join(tmp_out, "snaps2")
+    CH.compact_catalog_changes(spark, c.videos, snaps, base, snaps2)
+    compacted = spark.read.parquet(base)
+    # A new stream over the whole feed, on the compacted base, applies only what the first run had not.
+    CH.run_catalog_change_stream(
+        spark, full, compacted, c.admins, snaps2, os.path.join(tmp_out, "ckpt2"), "https://media.example.net"
+    ).awaitTermination()
+    got = CH.read_catalog(spark, snaps2, compacted)
+    assert diff([tuple(r) for r in got.collect()], replay(root), got.columns) == []
