@@ -202,3 +202,28 @@ def test_section_shelf_answers_unknown_keys_with_latest(spark):
     assert comedy == [f"v{i}" for i in range(25) if i % 2 or i == 4][:18]
     best = [r.id for r in CT.section_shelf(videos, "best_hit").orderBy("position").collect()]
     assert best == [f"v{i}" for i in range(24, 14, -1)]
+
+
+def test_browse_category_pages_follow_their_rules(spark, data_dir):
+    from reelpulse.sources.tables import Catalog
+
+    videos = Catalog(spark, f"{data_dir}/sf0.01").videos
+    got = CT.browse_category(videos)
+    rows = got.join(videos.select(F.col("id").alias("video_id"), "category", "subcategory", "status", "age_rating", "created_at")
+                    .withColumnRenamed("subcategory", "video_sub"), "video_id").collect()
+    assert rows, "the pages should not be empty on this catalog"
+    pages = {slug: (cat, sizes) for slug, cat, sizes in CT.CATEGORY_PAGES}
+    by_shelf = {}
+    for r in rows:
+        cat, sizes = pages[r.page]
+        assert r.status == "published" and r.category == cat and r.video_sub == r.subcategory
+        if r.page == "kids":
+            assert r.age_rating == "all"
+        assert 1 <= r.shelf <= 3
+        by_shelf.setdefault((r.page, r.shelf), []).append(r)
+    for (page, shelf), items in by_shelf.items():
+        items.sort(key=lambda r: r.position)
+        assert [r.position for r in items] == list(range(1, len(items) + 1))
+        assert len(items) <= pages[page][1][shelf - 1]
+        stamps = [r.created_at for r in items]
+        assert stamps == sorted(stamps, reverse=True)
