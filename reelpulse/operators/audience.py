@@ -541,17 +541,24 @@ def daily_signups(users: DataFrame, as_of: dt.datetime, period: str = "30d") ->
     )
 
 
-def cumulative_user_growth(users: DataFrame, as_of: dt.datetime, period: str = "30d") -> DataFrame:
+def cumulative_user_growth(
+    users: DataFrame, as_of: dt.datetime, period: str = "30d", open_ended: bool = False
+) -> DataFrame:
     """Daily signups in the period with a running total starting from all earlier signups.
 
-    The running sum is a window over the daily counts, whose size is bounded
-    by the number of days in the period, never over user rows.
+    With ``open_ended`` the days after the period's last date are kept too
+    (the users overview's form, which has no upper bound). The running sum is
+    a window over the daily counts, whose size is bounded by the number of
+    signup days, never over user rows.
     """
-    start, _ = period_dates(period, as_of)
-    before = users.filter(F.col("created_at") < F.lit(dt.datetime.combine(start, dt.time()))).agg(
-        F.count(F.lit(1)).alias("base")
-    )
-    daily = daily_signups(users, as_of, period)
+    start, end = period_dates(period, as_of)
+    lo = dt.datetime.combine(start, dt.time())
+    before = users.filter(F.col("created_at") < F.lit(lo)).agg(F.count(F.lit(1)).alias("base"))
+    if open_ended:
+        recent = users.filter(F.col("created_at") >= F.lit(lo))
+    else:
+        recent = users.filter(in_dates("created_at", start, end))
+    daily = recent.groupBy(F.to_date("created_at").alias("date")).agg(F.count(F.lit(1)).alias("new_users"))
     w = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return with_scalars(daily, before).select(
         "date", "new_users", (F.col("base") + F.sum("new_users").over(w)).cast("bigint").alias("total_users")

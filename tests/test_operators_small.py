@@ -227,3 +227,17 @@ def test_browse_category_pages_follow_their_rules(spark, data_dir):
         assert len(items) <= pages[page][1][shelf - 1]
         stamps = [r.created_at for r in items]
         assert stamps == sorted(stamps, reverse=True)
+
+
+def test_cumulative_growth_closed_and_open_ended(spark):
+    base = dt.datetime(2025, 11, 1)
+    rows = [{"id": f"e{i}", "password_hash": "h", "created_at": base} for i in range(5)]
+    rows += [{"id": "a", "password_hash": "h", "created_at": dt.datetime(2025, 12, 5, 1)},
+             {"id": "b", "password_hash": "h", "created_at": dt.datetime(2025, 12, 5, 2)},
+             {"id": "c", "password_hash": "h", "created_at": dt.datetime(2025, 12, 9)},
+             {"id": "late", "password_hash": "h", "created_at": dt.datetime(2026, 1, 2)}]
+    users = table(spark, "users", rows)
+    closed = [(r.date.day, r.new_users, r.total_users) for r in A.cumulative_user_growth(users, AS_OF).orderBy("date").collect()]
+    assert closed == [(5, 2, 7), (9, 1, 8)]
+    opened = A.cumulative_user_growth(users, AS_OF, open_ended=True).orderBy("date").collect()
+    assert [(r.new_users, r.total_users) for r in opened] == [(2, 7), (1, 8), (1, 9)]
