@@ -2,12 +2,13 @@
 
 A corpus folder holds, for each part ``NNNNN``:
 
-* ``NNNNN.tokens`` - token ids of its documents, unsigned 32-bit little-endian, end to end;
+* ``NNNNN.tokens`` - token ids of its documents, end to end, as little-endian unsigned integers of 16 bits if the
+  vocabulary fits them, else 32;
 * ``NNNNN.offsets`` - where each document starts in that file, 64-bit little-endian counts of ids, plus the end;
 * ``NNNNN.ids`` - the documents' ids as an Arrow file.
 
-``index`` (Parquet) lists the parts with the number of the first id of each
-(the sum over all earlier parts), so any document is found without reading
+``index`` (Parquet) lists the parts with the bytes of an id (``width``) and the
+number of the first id of each (the sum over all earlier parts), so any document is found without reading
 the token files. Documents stand in ascending id order over all parts.
 """
 
@@ -96,18 +97,19 @@ def write_token_files(
         .sortWithinPartitions(*order)
         .select("id", "text")
     )
-    schema = StructType([StructField(n, LongType()) for n in ("part", "documents", "tokens")])
+    schema = StructType([StructField(n, LongType()) for n in ("part", "documents", "tokens", "width")])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _store(folder)
         store.create_dir(root, recursive=True)
         part, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
         codes, writer, documents, tokens = WordCodes(tokenizer_file), None, 0, 0
+        width = 2 if max(end_id, len(codes.ends) - 1) < 1 << 16 else 4
         names = {kind: (f"{root}/.{attempt}.{kind}", f"{root}/{part:05d}.{kind}") for kind in ("tokens", "offsets", "ids")}
         with store.open_output_stream(names["tokens"][0]) as out, store.open_output_stream(names["offsets"][0]) as places:
             for batch in slices(batches):
                 ids, at = codes.ids(*flat_text(batch.column(1)))
-                out.write(np.insert(ids, at[1:], end_id).astype("<u4").tobytes())
+                out.write(np.insert(ids, at[1:], end_id).astype(f"<u{width}").tobytes())
                 places.write((at[:-1] + np.arange(len(at) - 1) + tokens).astype("<i8").tobytes())
                 documents, tokens = documents + len(at) - 1, tokens + len(ids) + len(at) - 1
                 if writer is None:
@@ -123,18 +125,18 @@ def write_token_files(
         else:
             store.delete_file(names["tokens"][0])
             store.delete_file(names["offsets"][0])
-        yield pa.RecordBatch.from_arrays([pa.array([x], pa.int64()) for x in (part, documents, tokens)], schema.names)
+        yield pa.RecordBatch.from_arrays([pa.array([x], pa.int64()) for x in (part, documents, tokens, width)], schema.names)
 
     written = sorted(r for r in ordered.mapInArrow(write, schema).collect() if r.documents)
     bases = accumulate((r.tokens for r in written), initial=0)
-    rows = [(r.part, r.documents, r.tokens, base) for r, base in zip(written, bases)]
-    index = spark.createDataFrame(rows, "part long, documents long, tokens long, first_token long")
+    rows = [(r.part, r.documents, r.tokens, r.width, base) for r, base in zip(written, bases)]
+    index = spark.createDataFrame(rows, "part long, documents long, tokens long, width long, first_token long")
     index.coalesce(1).write.parquet(f"{folder}/index")
     return folder
 
 
 def read_token_files(spark: SparkSession, folder: str, id_col: str = "doc_id") -> DataFrame:
-    """Every document of a corpus folder: its id, ``start`` (ids before it), ``n_tokens`` and ``ids_crc32`` of its ids."""
+    """Every document of a corpus folder: its id, ``start`` (ids before it), ``n_tokens`` and ``ids_crc32`` (CRC-32 of its ids as 32-bit integers)."""
     index = spark.read.parquet(f"{folder}/index")
     first = index.select("part").first()
     if first is None:
@@ -152,7 +154,7 @@ def read_token_files(spark: SparkSession, folder: str, id_col: str = "doc_id") -
         local = isinstance(store, pafs.LocalFileSystem)
         opened = pa.memory_map if local else store.open_input_file
         for batch in batches:
-            for part, base in zip(batch["part"].to_pylist(), batch["first_token"].to_pylist(), strict=True):
+            for part, width, base in zip(*(batch[c].to_pylist() for c in ("part", "width", "first_token")), strict=True):
                 with opened(f"{root}/{part:05d}.tokens") as tokens, opened(f"{root}/{part:05d}.offsets") as places:
                     at = np.frombuffer(places.read(), "<i8")
                     done = 0
@@ -164,12 +166,13 @@ def read_token_files(spark: SparkSession, folder: str, id_col: str = "doc_id") -
                             done += len(ids)
                             sums = []
                             for a, b in zip(here[:-1].tolist(), here[1:].tolist(), strict=True):
-                                tokens.seek(4 * a)
-                                sums.append(zlib.crc32(tokens.read_buffer(4 * (b - a))))
+                                tokens.seek(width * a)
+                                ids_here = np.frombuffer(tokens.read_buffer(width * (b - a)), f"<u{width}")
+                                sums.append(zlib.crc32(ids_here.astype("<u4")))
                             yield pa.RecordBatch.from_arrays(
                                 [ids, pa.array(here[:-1] + base), pa.array(np.diff(here)), pa.array(sums, pa.int64())],
                                 schema.names,
                             )
 
     tasks = max(1, index.count())
-    return index.select("part", "first_token").repartition(tasks).mapInArrow(read, schema)
+    return index.select("part", "width", "first_token").repartition(tasks).mapInArrow(read, schema)
