@@ -98,7 +98,7 @@ def train_quality(
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(weights[used])], ["bucket", "weight"])
 
     counted = sample.mapInArrow(count, "id long, buckets array<int>, counts array<int>, label double")
-    learned = counted.coalesce(1).mapInArrow(fit, "bucket long, weight double").toPandas()
+    learned = counted.repartition(1).mapInArrow(fit, "bucket long, weight double").toPandas()
     weights = np.zeros((1 << BITS) + 1)
     weights[learned["bucket"].to_numpy(np.int64)] = learned["weight"].to_numpy()
     return weights

@@ -133,7 +133,7 @@ def train_toxicity(
         yield pa.RecordBatch.from_arrays(last, ["bucket", "weight", "vector"])
 
     counted = sample.mapInArrow(terms, "id long, buckets array<int>, label double")
-    learned = counted.coalesce(1).mapInArrow(fit, "bucket long, weight double, vector array<double>").collect()
+    learned = counted.repartition(1).mapInArrow(fit, "bucket long, weight double, vector array<double>").collect()
     known = sorted((r.bucket, r.weight, r.vector) for r in learned if r.bucket >= 0)
     place = np.full(1 << BITS, -1, np.int64)
     place[[b for b, *_ in known]] = np.arange(len(known))
