@@ -62,17 +62,16 @@ def find_blocks(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
     return hashes[anchor], span_hashes(sums, start, stop), text, start - offsets[text], stop - offsets[text]
 
 
-def suffix_order(data: np.ndarray, length: int) -> np.ndarray:
-    """All positions of ``data`` in the order of the ``length`` bytes (rounded up to even) that follow them, as a ring.
+def suffix_order(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """``starts`` in the order of the ``length`` bytes (rounded up to even) that follow each in ``data``.
 
     In each round every position moves two bytes back, and a stable sort by
     these two bytes refines the order that the rounds before have found.
     """
-    pair = data.astype(np.uint16) << 8 | np.roll(data, -1)
-    order = np.arange(len(data), dtype=np.int32)
+    pair = data[:-1].astype(np.uint16) << 8 | data[1:]
+    order = starts.astype(np.int32) + 2 * -(-length // 2)
     for _ in range(-(-length // 2)):
         order -= 2
-        order[order < 0] += len(data)
         order = order[np.argsort(pair[order], kind="stable")]
     return order
 
@@ -81,14 +80,12 @@ def repeated_spans(
     blocks: list[bytes], docs: np.ndarray, starts: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(block, start, stop) of the parts of blocks whose strings stand at an earlier (document, start) in another block."""
-    data = np.frombuffer(b"".join(blocks) + bytes(length), np.uint8)
+    data = np.frombuffer(b"".join(blocks) + bytes(length + 2), np.uint8)
     sizes = np.fromiter(map(len, blocks), np.int64, len(blocks))
     begin = np.cumsum(sizes) - sizes
     block = np.repeat(np.arange(len(blocks)), sizes)
     whole = np.arange(len(block)) - begin[block] <= sizes[block] - length
-    order = suffix_order(data, length)
-    order = order[order < len(block)]
-    order = order[whole[order]]
+    order = suffix_order(data, np.flatnonzero(whole), length)
     strings = np.lib.stride_tricks.sliding_window_view(data, length)
     new = np.ones(len(order), bool)
     for a in range(1, len(order), 1 << 16):
@@ -107,7 +104,10 @@ def repeated_spans(
 
 
 def earlier_spans(docs: DataFrame, length: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc``, ``start``, ``stop`` of the byte ranges made of ``length``-byte strings that start earlier in the corpus."""
+    """``doc`` and its ``spans``: byte ranges made of ``length``-byte strings that start earlier in the corpus.
+
+    A range is one number, its start times 2^32 plus its stop; ranges may overlap.
+    """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where("doc IS NOT NULL AND octet_length(text) >= %d" % length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,9 +122,6 @@ def earlier_spans(docs: DataFrame, length: int, id_col: str = "doc_id", text_col
 
     classes = met.groupBy("anchor", "block").agg(F.min(F.struct("doc", "range")).alias("first"))
     classes = written(classes, "classes")
-    copies = met.join(classes, ["anchor", "block"]).where("struct(doc, range) <> first").select("doc", "range")
-    copies = copies.selectExpr("doc", "shiftright(range, 32) AS start", "range & 4294967295L AS stop")
-
     several = classes.groupBy("anchor").count().where("count > 1").select("anchor")
     wanted = (
         classes.join(several, "anchor")
@@ -145,7 +142,7 @@ def earlier_spans(docs: DataFrame, length: int, id_col: str = "doc_id", text_col
         for table in _whole_groups(batches):
             doc, start = table["doc"].to_numpy(), table["start"].to_numpy()
             block, begin, end = repeated_spans(table["bytes"].to_pylist(), doc, start, length)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (doc[block], begin, end)], ["doc", "start", "stop"])
+            yield pa.RecordBatch.from_arrays([pa.array(doc[block]), pa.array(begin << 32 | end)], ["doc", "range"])
 
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     merged = (
@@ -154,9 +151,14 @@ def earlier_spans(docs: DataFrame, length: int, id_col: str = "doc_id", text_col
         .mapInArrow(read, "anchor long, doc long, start long, bytes binary")
         .repartition(parts, "anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(merge, "doc long, start long, stop long")
+        .mapInArrow(merge, "doc long, range long")
     )
-    return copies.unionByName(merged)
+    # Every block goes but the first of its class, of which only the merged parts go.
+    places = met.selectExpr("doc", "range AS block", "NULL AS first", "NULL AS part")
+    places = places.union(classes.selectExpr("first.doc", "NULL", "first.range", "NULL"))
+    places = places.union(merged.selectExpr("doc", "NULL", "NULL", "range"))
+    lists = places.groupBy("doc").agg(*(F.collect_list(c).alias(c) for c in ("block", "first", "part")))
+    return lists.select("doc", F.concat(F.array_except("block", "first"), "part").alias("spans"))
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -190,7 +192,6 @@ def remove_repeats(
     ``carry_col`` names a column to return instead of the id.
     """
     spans = earlier_spans(docs, length, id_col, text_col)
-    spans = spans.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
     carried = carry_col or id_col
     rows = docs.select(F.col(carried).alias("id"), F.col(id_col).cast("long").alias("key"), F.col(text_col).alias("text"))
     joined = rows.join(spans, F.col("key") == F.col("doc"), "left").select("id", "text", "spans")
@@ -204,13 +205,14 @@ def remove_repeats(
             out = []
             for i, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
                 text, ranges = data[a:b], batch.column(2)[i].values
-                if ranges is None:
+                if not ranges:
                     out.append((text.tobytes(), b - a, 0, 0))
                     continue
                 # How many ranges are open at each byte: those with one or more go.
                 change = np.zeros(b - a + 1, np.int64)
-                np.add.at(change, ranges.field("start").to_numpy().clip(max=b - a), 1)
-                np.add.at(change, ranges.field("stop").to_numpy().clip(max=b - a), -1)
+                ranges = ranges.to_numpy()
+                np.add.at(change, (ranges >> 32).clip(max=b - a), 1)
+                np.add.at(change, (ranges & 0xFFFFFFFF).clip(max=b - a), -1)
                 gone = np.cumsum(change[:-1]) > 0
                 runs = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[:1].sum())
                 out.append((text[~gone].tobytes(), b - a, int(gone.sum()), runs))
