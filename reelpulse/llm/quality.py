@@ -7,6 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
 from reelpulse.llm.hashed_words import BASE, KIND, mix, prefix_sums, span_hashes, word_spans
@@ -75,7 +76,7 @@ def train_quality(
 
     Without any labelled text all weights are zero, which scores every text 0.5.
     """
-    sample = labelled_sample(docs, labels, label_col, rows, id_col, text_col).select("id", "text", "label")
+    sample = labelled_sample(docs, labels, label_col, rows, id_col, text_col).select(F.xxhash64("id").alias("id"), "text", "label")
 
     def count(batches):
         for batch in batches:
@@ -91,7 +92,7 @@ def train_quality(
 
     def fit(batches):
         examples = [row for b in batches for row in zip(*(b.column(i).to_pylist() for i in range(4)), strict=True)]
-        examples.sort(key=lambda row: (mix(np.array([row[0] or 0], np.int64).view(np.uint64))[0], row[3], row[1]))
+        examples.sort(key=lambda row: (row[0], row[3], row[1]))
         vectors = [(np.array(b, np.int64), SCALE * np.array(c) / max(1, sum(c)), label) for _, b, c, label in examples]
         weights = Ftrl().fit(vectors, passes, 1 << BITS) if vectors else np.zeros((1 << BITS) + 1)
         used = np.flatnonzero(weights)

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
 from reelpulse.llm.hashed_words import KIND, LETTER, mix, prefix_sums, span_hashes, word_spans
@@ -111,7 +112,7 @@ def train_toxicity(
     id_col: str = "doc_id", text_col: str = "text",
 ) -> Machine:
     """A machine learned from at most ``rows`` labelled documents (whole texts); without any, all texts score 0.5."""
-    sample = labelled_sample(docs, labels, label_col, rows, id_col, text_col).select("id", "text", "label")
+    sample = labelled_sample(docs, labels, label_col, rows, id_col, text_col).select(F.xxhash64("id").alias("id"), "text", "label")
 
     def terms(batches):
         for batch in batches:
@@ -124,7 +125,7 @@ def train_toxicity(
 
     def fit(batches):
         examples = [row for b in batches for row in zip(*(b.column(i).to_pylist() for i in range(3)), strict=True)]
-        examples.sort(key=lambda row: (row[0] or 0, row[2], row[1]))
+        examples.sort(key=lambda row: (row[0], row[2], row[1]))
         found = fit_machine([np.array(b, np.int64) for _, b, _ in examples], np.array([label for *_, label in examples]))
         vectors = pa.array(found.vectors.tolist(), pa.list_(pa.float64()))
         buckets = np.flatnonzero(found.place >= 0)
