@@ -182,9 +182,11 @@ def normalize_email(column) -> Column:
 
 
 def falsy_default(column, default) -> Column:
-    """JavaScript's ``a || b``: null, empty string, 0 and false take ``default``."""
+    """``column``, or ``default`` where it is null, an empty text, zero or the boolean false (the text ``false`` is a value)."""
     c = _c(column)
-    return F.when(c.isNull() | (c.cast("string").isin("", "0", "false")), _c(default)).otherwise(c)
+    text = c.cast("string")
+    falsy = text.isin("", "0") | ((F.typeof(c) == "boolean") & (text == "false"))
+    return F.when(c.isNull() | falsy, _c(default)).otherwise(c)
 
 
 def empty_to_null(column) -> Column:
@@ -195,16 +197,21 @@ def empty_to_null(column) -> Column:
 # ---------------------------------------------------------------- JSON lists
 
 
+def json_value(column, opening: str, kind: str) -> Column:
+    """The value of type ``kind`` that the whole text is, by the rules of JSON; null if it isn't one.
+
+    ``opening`` is the bracket it must start with. The text is parsed as the only
+    element of a list, so anything before or after the value makes it invalid.
+    """
+    c = _c(column)
+    alone = F.from_json(F.concat(F.lit("["), c, F.lit("]")), f"array<{kind}>", {"allowSingleQuotes": "false"})
+    return F.when(c.rlike(rf"^\s*\{opening}") & (F.size(alone) == 1), F.element_at(alone, 1))
+
+
 def json_list(column) -> Column:
     """JSON array text to ``array<string>``; other text gives ``[]``; null stays null."""
     c = _c(column)
-    parsed = F.from_json(c, "array<string>")
-    valid = F.ltrim(c).startswith("[")
-    return F.when(c.isNull(), F.lit(None).cast("array<string>")).otherwise(
-        F.when(valid, F.coalesce(parsed, F.array().cast("array<string>"))).otherwise(
-            F.array().cast("array<string>")
-        )
-    )
+    return F.when(c.isNotNull(), F.coalesce(json_value(c, "[", "array<string>"), F.array().cast("array<string>")))
 
 
 def json_text(column) -> Column:

@@ -311,7 +311,8 @@ def browse_category(videos: DataFrame) -> DataFrame:
 
     A page shows its category's three largest subcategories (most published
     videos, ties by name); each shelf lists that subcategory's newest
-    published videos up to the shelf size. The kids page is the education
+    published videos up to the shelf size. Videos without a subcategory stand
+    on no shelf. The kids page is the education
     category restricted to age rating ``all``. One row per
     (page, shelf, position).
     """
@@ -321,13 +322,13 @@ def browse_category(videos: DataFrame) -> DataFrame:
         "page_position long, page string, category string, sizes array<long>",
     )
     pub = published(videos).filter(
-        (F.col("category") != "education") | (F.col("age_rating") == "all")
+        ((F.col("category") != "education") | (F.col("age_rating") == "all")) & F.col("subcategory").isNotNull()
     ).select("id", "category", "subcategory", "created_at")
     cand = pub.join(F.broadcast(pages), "category")
     sub_counts = cand.groupBy("page_position", "subcategory").agg(F.count(F.lit(1)).alias("n"))
     w_sub = Window.partitionBy("page_position").orderBy(F.col("n").desc(), F.col("subcategory").asc_nulls_last())
     top_subs = sub_counts.withColumn("shelf", F.row_number().over(w_sub)).filter(F.col("shelf") <= 3)
-    shelves = cand.join(top_subs.select("page_position", "subcategory", "shelf"), ["page_position", "subcategory"])
+    shelves = cand.join(F.broadcast(top_subs.select("page_position", "subcategory", "shelf")), ["page_position", "subcategory"])
     shelves = shelves.withColumn("size", F.element_at("sizes", F.col("shelf").cast("int")))
     w = Window.partitionBy("page_position", "shelf").orderBy(F.col("created_at").desc_nulls_last(), F.col("id").asc())
     return (

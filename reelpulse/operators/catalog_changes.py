@@ -108,10 +108,10 @@ def ingest_video_uploads(
     has = {}
     val = {}
     for k in ["title", "category", "status", "language", "age_rating", "orientation", "aspect_ratio", "tags",
-              "video_r2key", "thumbnail_r2key", "thumbnail_r2_key", "title_km", "description", "description_km",
+              "video_r2key", "r2_key", "thumbnail_r2key", "thumbnail_r2_key", "title_km", "description", "description_km",
               "subcategory", "section", "badge", "scheduled_at"]:
         has[k], val[k] = _entry(k)
-    r2_key = empty_to_null(val["video_r2key"])
+    r2_key = F.coalesce(empty_to_null(val["video_r2key"]), empty_to_null(val["r2_key"]))
     thumb = F.coalesce(empty_to_null(val["thumbnail_r2key"]), empty_to_null(val["thumbnail_r2_key"]))
     r = r.select(
         "seq", "ts", "kind", "target_id", "actor_id", "fields",
@@ -126,6 +126,7 @@ def ingest_video_uploads(
         val["title_km"].alias("title_km"), val["description"].alias("description"),
         val["description_km"].alias("description_km"), val["subcategory"].alias("subcategory"),
         val["section"].alias("section"), val["badge"].alias("badge"),
+        val["scheduled_at"].try_cast("timestamp_ntz").alias("scheduled_at"),
     )
     reason = (
         F.when(F.col("fields").isNull(), F.lit("malformed_body"))
@@ -160,7 +161,7 @@ def ingest_video_uploads(
         F.col("actor_id").alias("uploaded_by"), F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"),
         F.lit(0).cast("bigint").alias("views"), F.lit(0).cast("bigint").alias("likes"),
         F.lit(0).cast("bigint").alias("shares"), F.lit(0).cast("bigint").alias("comments_count"),
-        F.lit(False).alias("featured"), "r2_thumbnail_key",
+        F.lit(False).alias("featured"), "r2_thumbnail_key", "scheduled_at",
     )
     new_rows = _conform(rows, "videos")
     audit = audit_rows(
@@ -317,7 +318,7 @@ def patch_videos(videos: DataFrame, change_requests: DataFrame, rounds: int = le
     r = r.checkpoint(eager=False)
     ok = r.filter(F.col("reason").isNull())
     last = ok.groupBy(F.col("target_id").alias("id")).agg(
-        F.max("ts").alias("_updated"),
+        F.max_by("ts", "seq").alias("_updated"),
         *[F.max(F.col(f"h_{f}")).alias(f"_h_{f}") for f in PATCH_FIELDS],
         *[F.max_by(F.col(f"v_{f}"), F.when(F.col(f"h_{f}"), F.col("seq"))).alias(f"_v_{f}") for f in PATCH_FIELDS],
     )
@@ -707,7 +708,7 @@ def apply_catalog_changes(
     ok_pub = pb.filter(F.col("reason").isNull())
 
     last = ok_p.groupBy(F.col("target_id").alias("id")).agg(
-        F.max("ts").alias("_updated"),
+        F.max_by("ts", "seq").alias("_updated"),
         *[F.max(F.col(f"h_{f}")).alias(f"_h_{f}") for f in PATCH_FIELDS],
         *[F.max_by(F.col(f"v_{f}"), F.when(F.col(f"h_{f}"), F.col("seq"))).alias(f"_v_{f}") for f in PATCH_FIELDS],
         F.max(F.when(F.col("h_status"), F.col("seq"))).alias("_status_seq"),
@@ -749,13 +750,15 @@ def apply_catalog_changes(
 
 
 def seed_rows(table: DataFrame, rows: DataFrame, unique_keys: list[list[str]]) -> DataFrame:
-    """``table`` plus those ``rows`` that collide with no existing row on any unique key.
+    """``table`` plus those ``rows`` that collide with no existing row, nor with each other, on any unique key.
 
     A table without a natural key (empty ``unique_keys``) simply gets every
     row again, so seeding it twice duplicates its rows.
     """
     new = rows
     for key in unique_keys:
+        whole = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
+        new = new.filter(whole).dropDuplicates(key).unionByName(new.filter(~whole))
         new = new.join(table.select(*key).filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])).distinct(), key, "left_anti")
     return table.unionByName(new.select(*table.columns))
 

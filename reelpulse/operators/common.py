@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from reelpulse.session import checkpoint_root
+
 
 def with_scalars(df: DataFrame, *singles: DataFrame) -> DataFrame:
     """Attach every column of each one-row aggregate in ``singles`` to ``df`` as a scalar subquery.
@@ -29,14 +31,17 @@ def number_within_groups(
     order_cols``, so a large group spans many partitions; each partition
     numbers its slice locally, and each slice is shifted by the row count of
     the same group in earlier partitions. Those per-(partition, group) counts
-    are tiny, so only they are ranked by a group window.
+    are tiny, so only they are ranked by a group window. The partitioned rows are
+    checkpointed: range boundaries are sampled anew whenever they are computed,
+    so both uses must read one result.
     """
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
     keys = [F.col(c) for c in group_cols]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *keys, *order_cols).withColumn("_part", F.spark_partition_id())
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(n, *keys, *order_cols).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     local_w = Window.partitionBy("_part", *group_cols).orderBy(*order_cols)
     local = ranged.withColumn("_local", F.row_number().over(local_w))
     sizes = local.groupBy("_part", *group_cols).agg(F.count(F.lit(1)).alias("_n"))

@@ -16,8 +16,9 @@ from reelpulse.operators import catalog as CT
 from reelpulse.operators import content as C
 from reelpulse.operators import shaping as SH
 from reelpulse.operators import storage as ST
+from reelpulse.sources.countries import COUNTRY_SCHEMA
 from reelpulse.sources.requests import request_log
-from reelpulse.sources.tables import Catalog
+from reelpulse.sources.tables import Catalog, table_path
 
 # ---------------------------------------------------------------- content
 
@@ -205,6 +206,11 @@ def browse_snapshot(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- storage
 
 
+def read_countries(spark: SparkSession, root: str) -> DataFrame:
+    """The service's country list: code, English name, native name; rows without a code are left out."""
+    return spark.read.schema(COUNTRY_SCHEMA).parquet(table_path(root, "countries")).where("iso_3166_1 IS NOT NULL")
+
+
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
     """The first hundred thumbnails in the media bucket and whether more remain."""
     return ST.list_objects(Catalog(spark, root).asset_objects, "thumbnails/", 100)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelpulse.functions.core import json_value
+
 
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType | str) -> dict[str, DataFrame]:
     """``{"records": parsed rows, "rejects": (raw) lines that did not parse}``.
@@ -24,7 +26,7 @@ def read_json_records(spark: SparkSession, path: str, schema: T.StructType | str
     parsed = lines.withColumn(
         "_rec",
         F.when(
-            F.ltrim("raw").startswith("{"),
+            json_value("raw", "{", "map<string,string>").isNotNull(),
             F.from_json("raw", with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}),
         ),
     )

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelpulse.functions.core import json_value
+
 BODY_MAP = "map<string,string>"
 
 
@@ -28,16 +30,13 @@ def request_log(change_requests: DataFrame, kinds: str | list[str] | None = None
 
 
 def body_is_object(body: str | Column = "body") -> Column:
-    """True when the body text is a JSON object."""
-    b = F.col(body) if isinstance(body, str) else body
-    return F.ltrim(b).startswith("{") & F.from_json(b, BODY_MAP).isNotNull()
+    """True when the body text is one JSON object and nothing else."""
+    return json_value(body, "{", BODY_MAP).isNotNull()
 
 
 def with_fields(df: DataFrame, body: str = "body") -> DataFrame:
     """Adds ``fields``: the body as a string map, null when the body is not a JSON object."""
-    return df.withColumn(
-        "fields", F.when(body_is_object(body), F.from_json(F.col(body), BODY_MAP))
-    )
+    return df.withColumn("fields", json_value(body, "{", BODY_MAP))
 
 
 def field(name: str, fields: str = "fields") -> Column:
