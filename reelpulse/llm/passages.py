@@ -117,7 +117,8 @@ def earlier_spans(docs: DataFrame, length: int, id_col: str = "doc_id", text_col
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "block", "doc", "range"])
 
     blocks = texts.mapInArrow(cut, "anchor long, block long, doc long, range long")
-    common = blocks.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Written by itself, so that the join below deals out both of its sides and can split a frequent anchor.
+    common = written(blocks.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors")
     met = written(blocks.join(common, "anchor"), "blocks")
 
     classes = met.groupBy("anchor", "block").agg(F.min(F.struct("doc", "range")).alias("first"))
