@@ -227,7 +227,8 @@ def create_videos(videos: DataFrame, change_requests: DataFrame) -> dict[str, Da
     new_rows = _conform(rows, "videos")
     audit = audit_rows(accepted, "create", "video", video_id, F.to_json(F.struct("title", "category")))
     return {
-        "outcome": outcome, "videos": videos.unionByName(new_rows), "rejects": _reject(r), "audit": audit,
+        "outcome": outcome, "videos": videos.unionByName(new_rows), "new_videos": new_rows,
+        "rejects": _reject(r), "audit": audit,
         "created": accepted.select("seq", "ts", video_id.alias("id"), "title", "category", F.lit("draft").alias("status")),
     }
 
@@ -570,13 +571,15 @@ def _patch_requests(r: DataFrame) -> DataFrame:
 
 
 def apply_catalog_changes(
-    videos: DataFrame, admins: DataFrame, change_requests: DataFrame, base_url: str, rounds: int = len(_CHECKED) + 1
+    videos: DataFrame, admins: DataFrame, change_requests: DataFrame, base_url: str
 ) -> dict[str, DataFrame]:
     """Apply uploads, creates, patches, publishes and deletes as one pass in ``seq`` order.
 
-    Requests never address a video created in the same feed, so each stored
-    video evolves on its own:
+    Each video, stored or created by an upload or create request, evolves on
+    its own:
 
+    * a created video exists from its creating request on, under the id that
+      request gives it; earlier requests for it are refused as unknown;
     * it dies at its first delete by an ``admin`` or ``super_admin``; later
       requests for it are refused as unknown;
     * a patch is accepted while the video lives, under the rules of
@@ -590,32 +593,44 @@ def apply_catalog_changes(
       accepted publish; ``updated_at`` the last accepted patch.
 
     Whether a request is accepted depends on earlier acceptances only through
-    the first time each invalid stored field is set, so a fixed-point
-    iteration of at most one round per checked field reproduces the
-    one-at-a-time outcome exactly. New videos from uploads and creates are
-    appended with ``video_ref = 'seq:<n>'``.
+    the first time each invalid stored field is set, so iterating until
+    nothing changes reproduces the one-at-a-time outcome exactly.
+
+    Returns ``videos`` (the surviving rows, created ones included),
+    ``created`` (``id`` and creating ``seq`` of each accepted new video),
+    ``deleted`` (ids) and ``outcomes`` (one row per request: ``seq`` and the
+    ``reason`` it was refused, null when accepted).
     """
     reqs = request_log(change_requests, STAFF_KINDS)
-    ups = ingest_video_uploads(videos.limit(0), reqs, base_url)["created"]
-    crs = create_videos(videos.limit(0), reqs)["created"]
-    created = ups.unionByName(crs)
+    checkpoint_root(videos.sparkSession)
+    ups, crs = ingest_video_uploads(videos.limit(0), reqs, base_url), create_videos(videos.limit(0), reqs)
+    created = ups["created"].unionByName(crs["created"]).select("id", "seq").checkpoint(eager=True)
+    fresh = ups["new_videos"].unionByName(crs["new_videos"]).checkpoint(eager=True)
+    videos = videos.unionByName(fresh)
+    birth = created.select(F.col("id").alias("target_id"), F.col("seq").alias("_birth"))
 
     state = videos.select(
         F.col("id").alias("target_id"), F.lit(True).alias("_known"),
         *[(~_CHECKED[f](F.col(f))).alias(f"bad_{f}") for f in _CHECKED],
         F.col("video_url").alias("s_video_url"), F.col("r2_key").alias("s_r2_key"),
-    )
+    ).join(birth, "target_id", "left")
     allowed = admins.filter(F.col("role").isin("admin", "super_admin")).select(
         F.col("id").alias("actor_id"), F.lit(True).alias("_allowed")
     )
+    born = F.col("_birth").isNull() | (F.col("seq") > F.col("_birth"))
     deletes = reqs.filter(F.col("kind") == "delete").select("seq", "target_id", "actor_id").join(
-        state.select("target_id"), "target_id", "left_semi"
-    ).join(allowed, "actor_id", "left_semi")
-    death = deletes.groupBy("target_id").agg(F.min("seq").alias("_death"))
+        state.select("target_id", "_known", "_birth"), "target_id", "left"
+    ).join(allowed, "actor_id", "left")
+    death = deletes.filter(F.col("_known") & F.col("_allowed") & born).groupBy("target_id").agg(F.min("seq").alias("_death"))
+    deletes = deletes.join(death, "target_id", "left").withColumn(
+        "reason",
+        F.when(F.col("_allowed").isNull(), F.lit("not_authorized"))
+        .when(F.col("_death").isNull() | (F.col("seq") != F.col("_death")), F.lit("unknown_video")),
+    )
 
     def alive(df: DataFrame) -> DataFrame:
         return df.join(state, "target_id", "left").join(death, "target_id", "left").withColumn(
-            "_alive", F.coalesce(F.col("_known"), F.lit(False)) & (F.col("_death").isNull() | (F.col("seq") < F.col("_death")))
+            "_alive", F.coalesce(F.col("_known"), F.lit(False)) & born & (F.col("_death").isNull() | (F.col("seq") < F.col("_death")))
         )
 
     patches = alive(_patch_requests(with_fields(reqs.filter(F.col("kind") == "patch"))))
@@ -678,13 +693,11 @@ def apply_catalog_changes(
     # Only videos with an invalid stored title, category or status need the iteration; for every other
     # video no acceptance depends on when a field was first set.
     any_bad = reduce(lambda a, b: a | b, [F.coalesce(F.col(f"bad_{f}"), F.lit(False)) for f in _CHECKED])
-    spark = videos.sparkSession
-    checkpoint_root(spark)
     # Requests are parsed and matched to their video once; the rounds below reuse the result.
     patches, pubs = patches.checkpoint(eager=True), pubs.checkpoint(eager=True)
     bad_patches, bad_pubs = patches.filter(any_bad), pubs.filter(any_bad)
     fixed = None
-    for _ in range(rounds):
+    while not bad_patches.isEmpty():
         p, pb = decide(bad_patches, bad_pubs, fixed)
         ok_p = p.filter(F.col("reason").isNull())
         ok_pub = pb.filter(F.col("reason").isNull())
@@ -734,16 +747,11 @@ def apply_catalog_changes(
         else:
             sel.append(F.col(n))
     kept = j.select(*sel)
-    new_rows = created.select(
-        F.concat(F.lit("seq:"), F.col("seq").cast("string")).alias("video_ref"), "title", "category", "status",
-        F.lit(None).cast("timestamp_ntz").alias("published_at"), F.col("ts").alias("updated_at"),
-    )
-    catalog = kept.select(F.col("id").alias("video_ref"), "title", "category", "status", "published_at", "updated_at").unionByName(new_rows)
-    rejects = (
-        p.filter(F.col("reason").isNotNull()).select("seq", "kind", "target_id", "reason")
-        .unionByName(pb.filter(F.col("reason").isNotNull()).select("seq", "kind", "target_id", "reason"))
+    outcomes = reduce(
+        DataFrame.unionByName,
+        [df.select("seq", "reason") for df in (ups["outcome"], crs["outcome"], p, pb, deletes)],
     )
-    return {"catalog": catalog, "videos": kept, "created": created, "deleted": gone, "rejects": rejects}
+    return {"videos": kept, "created": created, "deleted": gone, "outcomes": outcomes}
 
 
 # ---------------------------------------------------------------- seeding and the audit log

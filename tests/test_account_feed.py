@@ -179,3 +179,15 @@ def test_account_stream_continues_after_compaction(spark, data_dir, tmp_out):
     CH.run_account_change_stream(spark, full, compacted, snaps2, os.path.join(tmp_out, "ckpt2")).awaitTermination()
     got = CH.read_accounts(spark, snaps2, compacted)
     assert diff([tuple(r) for r in got.collect()], replay(root), got.columns) == []
+
+
+def test_late_account_requests_end_in_the_ordered_state(spark, data_dir, tmp_out):
+    from reelpulse.streaming import changes as CH
+
+    root = f"{data_dir}/sf0.01"
+    c = Catalog(spark, root)
+    stored = {"users": c.users, "profiles": c.profiles, "watchlist": c.watchlist}
+    for n, part in enumerate(["seq % 3 = 1", "seq % 3 <> 1"]):
+        CH.account_batch(spark, c.change_requests.filter(part), n, stored, tmp_out)
+    got = CH.read_accounts(spark, tmp_out, stored)
+    assert diff([tuple(r) for r in got.collect()], replay(root), got.columns) == []

@@ -186,3 +186,52 @@ def test_catalog_stream_continues_after_compaction(spark, data_dir, tmp_out):
     ).awaitTermination()
     got = CH.read_catalog(spark, snaps2, compacted)
     assert diff([tuple(r) for r in got.collect()], replay(root), got.columns) == []
+
+
+def staff_feed(spark):
+    """Made-up staff requests: two videos are created, changed and one deleted; a stored one is changed too."""
+    import datetime as dt
+
+    from tests.test_operators_small import requests, table
+
+    t0 = dt.datetime(2025, 1, 1)
+    made = {n: spark.sql(f"SELECT md5(concat_ws('\\u0001', 'video', '{n}')) AS id").first().id for n in (1, 2)}
+    rows = [
+        ("create", None, {"title": "first", "category": "music", "video_url": "u"}),
+        ("upload", None, {"title": "second", "category": "music", "video_r2key": "k"}),
+        ("patch", made[1], {"title": "first, again"}),
+        ("publish", made[1], {}),
+        ("patch", "s", {"title": "early"}),
+        ("patch", "s", {"title": "late"}),
+        ("delete", made[2], {}),
+        ("patch", made[2], {"title": "too late"}),
+        ("delete", "s", {}),
+    ]
+    feed = [
+        {"seq": n, "ts": t0 + dt.timedelta(minutes=n), "actor_id": "guest" if n == 9 else "boss", "kind": k, "target_id": t,
+         "body": json.dumps(b)}
+        for n, (k, t, b) in enumerate(rows, 1)
+    ]
+    videos = table(spark, "videos", [{"id": "s", "title": "old", "category": "music", "status": "draft", "video_url": "u"}])
+    admins = table(spark, "admins", [{"id": "boss", "role": "admin"}, {"id": "guest", "role": "editor"}])
+    return videos, admins, lambda seqs: requests(spark, [r for r in feed if r["seq"] in seqs]), made
+
+
+@pytest.mark.parametrize("batches", [
+    [range(1, 10)],
+    [[1, 2], [3, 4, 5, 6], [7, 8, 9]],
+    [[3, 6, 8], [1, 4, 5, 9, 3], [7, 2]],
+])
+def test_staff_requests_give_one_result_in_any_arrival_order(spark, tmp_out, batches):
+    videos, admins, feed, made = staff_feed(spark)
+    for n, seqs in enumerate(batches):
+        for _ in range(2 if n == 1 else 1):  # the second batch is replayed
+            CH.catalog_batch(spark, feed(seqs), n, videos, admins, tmp_out, "https://media.example.net")
+    got = {r.video_ref: (r.title, r.status) for r in CH.read_catalog(spark, tmp_out, videos).collect()}
+    assert got == {"seq:1": ("first, again", "published"), "s": ("late", "draft")}
+    refused = {r.seq: r.reason for r in CH.read_outcomes(spark, tmp_out).filter("not accepted").collect()}
+    assert refused == {8: "unknown_video", 9: "not_authorized"}
+    audit = CH.read_audit(spark, tmp_out).collect()
+    assert len(audit) == len({r.id for r in audit}) == 7
+    seen = spark.createDataFrame([(made[1],), (made[2],), ("s",)], "video_id string")
+    assert {r.video_id for r in CH.without_deleted_videos(spark, tmp_out, seen).collect()} == {made[1], "s"}
