@@ -33,14 +33,15 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without the passages that stand earlier in the corpus; one that has nothing else goes."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text")
+    # The text travels once, beside the other columns; a null text comes back as null.
+    others = F.struct(*(c for c in docs.columns if c != "text"), F.isnull("text").alias("_no_text"))
+    rows = docs.select(others.alias("row"), "doc_id", "text")
     left = passages.remove_repeats(rows, carry_col="row", as_text=True).where("n_removed < n_bytes OR n_bytes = 0")
-    new = {"text": F.col("kept"), "n_chars": F.char_length("kept").cast("long")}
-    columns = [
-        F.when(F.col("n_removed") > 0, new[c]).otherwise(F.col("row")[c]).alias(c) if c in new else F.col("row")[c].alias(c)
-        for c in docs.columns
-    ]
-    return left.select(columns)
+    new = {
+        "text": F.when(~F.col("row._no_text"), F.col("kept")),
+        "n_chars": F.when(F.col("n_removed") > 0, F.char_length("kept").cast("long")).otherwise(F.col("row.n_chars")),
+    }
+    return left.select([new[c].alias(c) if c in new else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
