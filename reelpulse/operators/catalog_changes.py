@@ -243,7 +243,7 @@ PATCH_FIELDS = [
 _CHECKED = {
     "title": lambda c: ~_blank(c),
     "category": lambda c: F.coalesce(c.isin(CATEGORIES), F.lit(False)),
-    "status": lambda c: F.coalesce(c.isin(VIDEO_STATUSES), F.lit(False)),
+    "status": lambda c: F.coalesce(c.isin(VIDEO_STATUSES), F.lit(True)),  # a null status is allowed
 }
 
 
@@ -612,6 +612,7 @@ def apply_catalog_changes(
     state = videos.select(
         F.col("id").alias("target_id"), F.lit(True).alias("_known"),
         *[(~_CHECKED[f](F.col(f))).alias(f"bad_{f}") for f in _CHECKED],
+        _blank(F.col("category")).alias("s_no_category"),
         F.col("video_url").alias("s_video_url"), F.col("r2_key").alias("s_r2_key"),
     ).join(birth, "target_id", "left")
     allowed = admins.filter(F.col("role").isin("admin", "super_admin")).select(
@@ -624,7 +625,7 @@ def apply_catalog_changes(
     death = deletes.filter(F.col("_known") & F.col("_allowed") & born).groupBy("target_id").agg(F.min("seq").alias("_death"))
     deletes = deletes.join(death, "target_id", "left").withColumn(
         "reason",
-        F.when(F.col("_allowed").isNull(), F.lit("not_authorized"))
+        F.when(F.col("_allowed").isNull(), F.lit("forbidden"))
         .when(F.col("_death").isNull() | (F.col("seq") != F.col("_death")), F.lit("unknown_video")),
     )
 
@@ -635,32 +636,31 @@ def apply_catalog_changes(
 
     patches = alive(_patch_requests(with_fields(reqs.filter(F.col("kind") == "patch"))))
     any_key = reduce(lambda a, b: a | b, [F.col(f"h_{f}") for f in PATCH_FIELDS])
-    own_ok = reduce(lambda a, b: a & b, [(~F.col(f"h_{f}")) | _CHECKED[f](F.col(f"v_{f}")) for f in _CHECKED])
     patches = patches.withColumn(
         "_base_reason",
         F.when(~F.col("_obj"), F.lit("malformed_body"))
         .when(~any_key, F.lit("no_allowed_field"))
-        .when(~F.col("_alive"), F.lit("unknown_video"))
-        .when(~own_ok, F.lit("invalid_value")),
+        .when(~F.col("_alive"), F.lit("unknown_video")),
     )
     pubs = alive(reqs.filter(F.col("kind") == "publish").select("seq", "ts", "kind", "target_id", "actor_id"))
 
-    def blocked(fixed: DataFrame | None) -> F.Column:
-        return F.coalesce(
-            reduce(
-                lambda a, b: a | b,
-                [
-                    F.col(f"bad_{f}") & ~F.col(f"h_{f}")
-                    & (F.lit(True) if fixed is None else ~F.coalesce(F.col(f"t_{f}") < F.col("seq"), F.lit(False)))
-                    for f in _CHECKED
-                ],
-            ),
-            F.lit(False),
-        )
+    def left_invalid(f: str, fixed: DataFrame | None) -> F.Column:
+        """Whether the row would keep or get an invalid ``f``; ``fixed`` tells when a stored one was first replaced."""
+        stored = F.col(f"bad_{f}")
+        if fixed is not None:
+            stored = stored & ~F.coalesce(F.col(f"t_{f}") < F.col("seq"), F.lit(False))
+        return F.when(F.col(f"h_{f}"), ~_CHECKED[f](F.col(f"v_{f}"))).otherwise(stored)
 
     def decide(patches: DataFrame, pubs: DataFrame, fixed: DataFrame | None) -> tuple[DataFrame, DataFrame]:
         p = patches if fixed is None else patches.join(fixed, "target_id", "left")
-        p = p.withColumn("reason", F.coalesce(F.col("_base_reason"), F.when(blocked(fixed), F.lit("leaves_invalid_row"))))
+        no_category = F.when(F.col("h_category"), _blank(F.col("v_category"))).otherwise(F.col("s_no_category"))
+        bad_category = left_invalid("category", fixed)
+        row_reason = (
+            F.when(left_invalid("title", fixed) | (bad_category & no_category), F.lit("missing_field"))
+            .when(bad_category, F.lit("bad_category"))
+            .when(left_invalid("status", fixed), F.lit("bad_status"))
+        )
+        p = p.withColumn("reason", F.coalesce(F.col("_base_reason"), row_reason))
         ok = p.filter(F.col("reason").isNull())
         # Playability of each publish as of its seq: the last accepted value of video_url and r2_key before it.
         setters = ok.select(
@@ -685,7 +685,7 @@ def apply_catalog_changes(
                     ~_blank(F.when(F.col("_url_then").isNotNull(), F.col("_url_then.v")).otherwise(F.col("s_video_url")))
                     | ~_blank(F.when(F.col("_key_then").isNotNull(), F.col("_key_then.v")).otherwise(F.col("s_r2_key")))
                 ),
-                F.lit("no_playable_source"),
+                F.lit("no_source"),
             ),
         )
         return p, pb
@@ -747,10 +747,13 @@ def apply_catalog_changes(
         else:
             sel.append(F.col(n))
     kept = j.select(*sel)
-    outcomes = reduce(
-        DataFrame.unionByName,
-        [df.select("seq", "reason") for df in (ups["outcome"], crs["outcome"], p, pb, deletes)],
+    made = ups["outcome"].unionByName(crs["outcome"], allowMissingColumns=True).select(
+        "seq",
+        F.when(F.col("reason").startswith("missing_"), F.lit("missing_field"))
+        .when(F.col("reason") == "invalid_category", F.lit("bad_category"))
+        .otherwise(F.col("reason")).alias("reason"),
     )
+    outcomes = reduce(DataFrame.unionByName, [made, *(df.select("seq", "reason") for df in (p, pb, deletes))])
     return {"videos": kept, "created": created, "deleted": gone, "outcomes": outcomes}
 
 

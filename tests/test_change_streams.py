@@ -45,7 +45,36 @@ def body_of(raw):
     return b if isinstance(b, dict) else None
 
 
-def replay(root, kinds=("upload", "create", "patch", "publish", "delete"), full=False):
+def refusal(kind, body, target, may_delete, state):
+    """The first rule that a staff request breaks, or None."""
+    if kind in ("upload", "create", "patch") and body is None:
+        return "malformed_body"
+    if kind in ("upload", "create"):
+        row = {snake(k) if kind == "upload" else k: text(v) for k, v in body.items()}
+        key = row.get("video_r2key") or row.get("r2_key")
+        if blank(row.get("title")) or blank(row.get("category")) or (kind == "upload" and blank(key)):
+            return "missing_field"
+        return None if row["category"] in CATEGORIES else "bad_category"
+    if kind == "patch" and not any(k in PATCHABLE for k in body):
+        return "no_allowed_field"
+    if kind == "delete" and not may_delete:
+        return "forbidden"
+    if target not in state:
+        return "unknown_video"
+    if kind == "patch":
+        row = state[target] | {k: text(v) for k, v in body.items() if k in PATCHABLE}
+        if blank(row["title"]) or blank(row["category"]):
+            return "missing_field"
+        if row["category"] not in CATEGORIES:
+            return "bad_category"
+        return None if row["status"] in (None, *VIDEO_STATUSES) else "bad_status"
+    if kind == "publish" and blank(state[target].get("video_url")) and blank(state[target].get("r2_key")):
+        return "no_source"
+    return None
+
+
+def replay(root, kinds=("upload", "create", "patch", "publish", "delete"), full=False, outcomes=None):
+    """The final catalog; ``outcomes`` (a list) receives what became of each request."""
     con = duckdb.connect()
     vids = con.execute(f"SELECT * FROM read_parquet('{root}/videos.parquet')").fetchdf().to_dict("records")
     admins = con.execute(f"SELECT id, role FROM read_parquet('{root}/admins.parquet')").fetchall()
@@ -62,46 +91,22 @@ def replay(root, kinds=("upload", "create", "patch", "publish", "delete"), full=
     created = []
     for seq, ts, actor, kind, target, raw in reqs:
         b = body_of(raw)
+        reason = refusal(kind, b, target, actor in can_delete, state)
+        if outcomes is not None:
+            outcomes.append((seq, kind, reason or "accepted"))
+        if reason:
+            continue
         if kind == "upload":
-            if b is None:
-                continue
-            f = {}
-            for k, v in b.items():
-                f[snake(k)] = text(v)
-            key = f.get("video_r2key")
-            if blank(f.get("title")) or blank(f.get("category")) or blank(key) or f.get("category") not in CATEGORIES:
-                continue
+            f = {snake(k): text(v) for k, v in b.items()}
             created.append((f"seq:{seq}", f["title"], f["category"], f.get("status") or "draft", None, ts))
         elif kind == "create":
-            if b is None:
-                continue
-            title, cat = text(b.get("title")), text(b.get("category"))
-            if blank(title) or blank(cat) or cat not in CATEGORIES:
-                continue
-            created.append((f"seq:{seq}", title, cat, "draft", None, ts))
+            created.append((f"seq:{seq}", text(b["title"]), text(b["category"]), "draft", None, ts))
         elif kind == "patch":
-            if b is None or target not in state:
-                continue
-            keys = [k for k in b if k in PATCHABLE]
-            if not keys:
-                continue
-            new = dict(state[target])
-            for k in keys:
-                new[k] = text(b[k])
-            if blank(new["title"]) or new["category"] not in CATEGORIES or new["status"] not in VIDEO_STATUSES:
-                continue
-            new["updated_at"] = ts
-            state[target] = new
+            state[target] |= {k: text(v) for k, v in b.items() if k in PATCHABLE} | {"updated_at": ts}
         elif kind == "publish":
-            if target not in state:
-                continue
-            v = state[target]
-            if blank(v.get("video_url")) and blank(v.get("r2_key")):
-                continue
-            v["status"], v["published_at"] = "published", ts
-        elif kind == "delete":
-            if actor in can_delete and target in state:
-                del state[target]
+            state[target] |= {"status": "published", "published_at": ts}
+        else:
+            del state[target]
     if full:
         return state
     out = [(i, v["title"], v["category"], v["status"], v["published_at"], v["updated_at"]) for i, v in state.items()]
@@ -116,8 +121,10 @@ def test_catalog_change_stream_equals_ordered_replay(spark, data_dir, tmp_out, s
     CH.run_catalog_change_stream(
         spark, table_path(root, "change_requests"), c.videos, c.admins, snaps, ckpt, "https://media.example.net"
     ).awaitTermination()
-    got = CH.read_catalog(spark, snaps, c.videos)
-    assert diff([tuple(r) for r in got.collect()], replay(root), got.columns) == []
+    got, expected = CH.read_catalog(spark, snaps, c.videos), []
+    assert diff([tuple(r) for r in got.collect()], replay(root, outcomes=expected), got.columns) == []
+    judged = {(r.seq, r.kind, r.reason or "accepted") for r in CH.read_outcomes(spark, snaps).collect()}
+    assert judged == set(expected)
 
 
 def test_catalog_change_stream_survives_restart_with_new_files(spark, data_dir, tmp_out):
@@ -230,7 +237,7 @@ def test_staff_requests_give_one_result_in_any_arrival_order(spark, tmp_out, bat
     got = {r.video_ref: (r.title, r.status) for r in CH.read_catalog(spark, tmp_out, videos).collect()}
     assert got == {"seq:1": ("first, again", "published"), "s": ("late", "draft")}
     refused = {r.seq: r.reason for r in CH.read_outcomes(spark, tmp_out).filter("not accepted").collect()}
-    assert refused == {8: "unknown_video", 9: "not_authorized"}
+    assert refused == {8: "unknown_video", 9: "forbidden"}
     audit = CH.read_audit(spark, tmp_out).collect()
     assert len(audit) == len({r.id for r in audit}) == 7
     seen = spark.createDataFrame([(made[1],), (made[2],), ("s",)], "video_id string")
