@@ -8,6 +8,8 @@ first place. The different blocks of an anchor are then put in one suffix
 order: it starts from the order in which the blocks lie and is refined, a pair
 of bytes at a time, like the interleave of Burrows-Wheeler transforms that are
 merged. Strings that stay together to the full length are the repeated intervals.
+An anchor with very many different blocks is not ordered in one piece: its strings
+are dealt out by their own hashes, and each is compared with its earliest place.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from reelpulse.llm.text_batches import flat_text, slices
 
 ANCHOR = 20  # bytes
 MERGED_BYTES = 4 << 20  # of blocks that are ordered at once
+CROWDED = 10_000  # different blocks of one anchor, above which its strings are dealt out one by one
 PLACE_BITS = 24  # of a position within a slice
 
 
@@ -103,6 +106,31 @@ def repeated_spans(
     return owner, late[cut] + shift, last + shift + length
 
 
+def late_strings(texts: DataFrame, anchors: list[int], length: int) -> DataFrame:
+    """``doc`` and ``range`` of all strings with one of these anchors that also start earlier in the corpus."""
+    shared = texts.sparkSession.sparkContext.broadcast(np.array(anchors, np.int64))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 1 << 20):
+            data, offsets = flat_text(batch.column(1))
+            anchor, _, text, start, stop = find_blocks(data, offsets, length)
+            own = np.flatnonzero(np.isin(anchor.view(np.int64), shared.value))
+            count = stop[own] - start[own] - length + 1
+            block = np.repeat(own, count)
+            at = start[block] + np.arange(len(block)) - np.repeat(np.cumsum(count) - count, count)
+            begin = at + offsets[text[block]]
+            string = span_hashes(prefix_sums(data), begin, begin + length)
+            columns = [anchor[block].view(np.int64), string.view(np.int64), batch.column(0).take(pa.array(text[block])), at]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "string", "doc", "start"])
+
+    # Both are written, so that the join can split a string that stands in very many places.
+    strings = written(texts.mapInArrow(cut, "anchor long, string long, doc long, start long"), "strings")
+    places = strings.groupBy("anchor", "string").agg(F.min(F.struct("doc", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
+    first = written(places.where("n > 1").select("anchor", "string", "first"), "first-places")
+    late = strings.join(first, ["anchor", "string"]).where(F.struct("doc", "start") > F.col("first"))
+    return written(late.selectExpr("doc", f"shiftleft(start, 32) | (start + {length}) AS range"), "late-strings")
+
+
 def earlier_spans(docs: DataFrame, length: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc`` and its ``spans``: byte ranges made of ``length``-byte strings that start earlier in the corpus.
 
@@ -123,9 +151,10 @@ def earlier_spans(docs: DataFrame, length: int, id_col: str = "doc_id", text_col
 
     classes = met.groupBy("anchor", "block").agg(F.min(F.struct("doc", "range")).alias("first"))
     classes = written(classes, "classes")
-    several = classes.groupBy("anchor").count().where("count > 1").select("anchor")
+    several = written(classes.groupBy("anchor").count().where("count > 1"), "several")
+    crowded = [r.anchor for r in several.where(F.col("count") > CROWDED).select("anchor").collect()]
     wanted = (
-        classes.join(several, "anchor")
+        classes.join(several.where(F.col("count") <= CROWDED).select("anchor"), "anchor")
         .groupBy(F.col("first.doc").alias("doc"))
         .agg(F.collect_list(F.struct("anchor", F.col("first.range").alias("range"))).alias("wanted"))
     )
@@ -158,6 +187,8 @@ def earlier_spans(docs: DataFrame, length: int, id_col: str = "doc_id", text_col
     places = met.selectExpr("doc", "range AS block", "NULL AS first", "NULL AS part")
     places = places.union(classes.selectExpr("first.doc", "NULL", "first.range", "NULL"))
     places = places.union(merged.selectExpr("doc", "NULL", "NULL", "range"))
+    if crowded:
+        places = places.union(late_strings(texts, crowded, length).selectExpr("doc", "NULL", "NULL", "range"))
     lists = places.groupBy("doc").agg(*(F.collect_list(c).alias(c) for c in ("block", "first", "part")))
     return lists.select("doc", F.concat(F.array_except("block", "first"), "part").alias("spans"))
 

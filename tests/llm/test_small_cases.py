@@ -128,7 +128,9 @@ def test_token_files_read_back_in_id_order(docs, nothing, tokenizers, tmp_out):
     assert token_files.read_token_files(docs.sparkSession, empty).count() == 0
 
 
-def test_repeats_match_a_scan_of_all_strings(docs, nothing):
+@pytest.mark.parametrize("crowded", [passages.CROWDED, 1])
+def test_repeats_match_a_scan_of_all_strings(docs, nothing, monkeypatch, crowded):
+    monkeypatch.setattr(passages, "CROWDED", crowded)  # at 1, all strings of an anchor with different blocks are dealt out
     seen, found = set(), by_id(passages.remove_repeats(docs))
     for i, text in enumerate(TEXTS):
         data = (text or "").encode()
@@ -144,6 +146,21 @@ def test_repeats_match_a_scan_of_all_strings(docs, nothing):
     assert passages.remove_repeats(nothing).count() == 0
 
 
+def test_a_phrase_in_many_surroundings_is_compared_string_by_string(spark, monkeypatch):
+    monkeypatch.setattr(passages, "CROWDED", 20)
+    dealt = []
+    late_strings = passages.late_strings
+    monkeypatch.setattr(passages, "late_strings", lambda *a: dealt.append(late_strings(*a)) or dealt[-1])
+    random = np.random.default_rng(5)
+    around = ["".join(random.choice(list("abcdefgh "), 90)) for _ in range(60)]  # made up
+    phrase = "a phrase of sixty bytes that stands in many different places"
+    texts = [a + phrase + b for a, b in zip(around[:30], around[30:], strict=True)]
+    texts += ["x" + around[3][-50:] + phrase + "y" * 90]  # 110 bytes that stand in text 3
+    found = by_id(passages.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i].n_removed for i in range(31)] == [0] * 30 + [110]
+    assert len(dealt) == 1 and dealt[0].count() > 0
+
+
 def test_contained_items_are_found_in_long_texts(spark, docs, nothing):
     item = " ".join(PASSAGE.split()[3:18])
     items = spark.createDataFrame([(1, item.upper() + "!"), (2, "one two"), (3, None), (4, ""), (5, "not in any text at all")], "item_id int, text string")
