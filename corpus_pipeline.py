@@ -18,8 +18,10 @@ from reelpulse.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in a language that can be told; those without any letter go."""
+    """Documents in a language that can be told; those without any letter go, and only those if no language is labelled."""
     samples = language.learn_languages(docs)
+    if not samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     whole = docs.select(F.struct(*docs.columns).alias("row"), "text")
     return language.identify(whole, samples, id_col="row").where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
 

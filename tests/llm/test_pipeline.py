@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline on a few rows that are made up for the test."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 SHARED = "the quick brown fox jumps over a lazy dog while seven wizards quietly mix strong potions in the old stone tower "
@@ -10,6 +12,15 @@ def _documents(spark, rows):
     return docs.selectExpr("doc_id", "text", "'en' AS lang", "cast(char_length(text) AS long) AS n_chars", "'x' AS row", "1 AS kept")
 
 
+def test_only_documents_without_letters_go_whether_languages_are_labelled_or_not(spark):
+    docs = _documents(spark, [(1, SHARED), (2, "12 + 3 !"), (3, None), (4, ""), (5, "日本語"), (6, "7 é"), (None, "No id")])
+    for lang in ("CAST(NULL AS STRING)", "'en'"):
+        rows = docs.withColumn("lang", F.expr(lang))
+        left = corpus_pipeline.keep_known_languages(spark, rows, "")
+        assert left.columns == docs.columns
+        assert sorted((r.doc_id or 0) for r in left.collect()) == [0, 1, 5, 6]
+
+
 def test_repeated_passages_are_cut_and_other_columns_stay(spark):
     rows = [(1, SHARED + "alpha"), (2, "Before it: " + SHARED), (3, None), (4, ""), (5, "short é"), (6, SHARED)]
     docs = _documents(spark, rows)
