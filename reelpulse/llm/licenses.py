@@ -11,8 +11,6 @@ from reelpulse.llm.license_rules import CONFIDENCE, PHRASES, Rule, build_rules
 
 # Anything but letters, digits and characters beyond ASCII separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-# Every rule and phrase needs one of these somewhere in the text.
-HINTS = ("licen", "public domain", "rights reserved", "commons", "cc0", "cc by", "gpl", "mpl", "bsd", "permi", "redistrib", "warranty")
 WINDOW = 32  # words from its first that a rule can see
 
 
@@ -20,14 +18,16 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _rule_table(rules: list[Rule]) -> str:
-    """A SQL map from each anchor word to the rules that start with it, in order."""
+def _rule_table(rules: list[Rule], phrases: list[tuple[str, str]]) -> str:
+    """A SQL map from each word that a rule or phrase can start with to its rules, in order; it may have none."""
     by_anchor: dict[str, list[str]] = defaultdict(list)
     for rule in rules:
         for anchor in dict.fromkeys(rule.anchors):
             fields = f"{rule.priority}, {_quoted(rule.label)}, {_quoted(rule.keyword)}, {_quoted(f'^(?:{rule.pattern})(?= )')}"
             by_anchor[anchor].append(f"struct({fields})")
-    return "map(" + ", ".join(f"{_quoted(k)}, array({', '.join(v)})" for k, v in sorted(by_anchor.items())) + ")"
+    table = {phrase.split(" ")[0]: "slice(array(struct(0, '', '', '')), 1, 0)" for _, phrase in phrases}
+    table |= {anchor: f"array({', '.join(found)})" for anchor, found in by_anchor.items()}
+    return "map(" + ", ".join(f"{_quoted(k)}, {v}" for k, v in sorted(table.items())) + ")"
 
 
 def _words(text: Column) -> Column:
@@ -70,18 +70,16 @@ def find_licenses(
     words: A-Z in lower case, and only digits, letters and characters beyond
     ASCII count. Null texts count as empty; texts without notices have empty lists.
     """
-    hints = " OR ".join(f"contains(folded, {_quoted(h)})" for h in HINTS)
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     places = ", ".join(f"named_struct('label', {_quoted(label)}, 'words', {_quoted(phrase + ' ')})" for label, phrase in phrases)
     return (
         docs.select(F.col(id_col).alias("id"), _words(F.coalesce(text_col, F.lit(""))).alias("spaced"))
-        .select("id", "spaced", F.lower("spaced").alias("folded"))
         .selectExpr(
             "id",
             "IF(spaced = '  ', 0L, octet_length(spaced) - octet_length(replace(spaced, ' ', '')) - 1L) AS n_words",
-            f"IF({hints}, split(trim(translate(spaced, '{upper}', '{lower}')), ' '), array()) AS words",
+            f"split(trim(translate(spaced, '{upper}', '{lower}')), ' ') AS words",
         )
-        .selectExpr("id", "n_words", "words", f"{_rule_table(build_rules() if rules is None else rules)} AS rules")
+        .selectExpr("id", "n_words", "words", f"{_rule_table(build_rules() if rules is None else rules, phrases)} AS rules")
         .selectExpr(
             "id",
             "n_words",

@@ -62,6 +62,18 @@ def test_license_phrases_match_a_word_scan(docs, nothing):
     assert licenses.summarize_licenses(licenses.find_licenses(nothing)).count() == 0
 
 
+def test_notices_without_the_usual_words_and_own_phrases_are_found(spark):
+    texts = [
+        "To the extent possible under law, Ada Example has waived all copyright and related or neighboring rights to this work.",
+        "Neither the name of Example Ltd nor the names of its contributors may be used to endorse products.",
+        "Some plain words, free for all.",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(licenses.summarize_licenses(licenses.find_licenses(docs, phrases=[("plain", "plain words")])))
+    assert [(found[i].labels, found[i].score) for i in range(3)] == [("cc0-1.0", 0.95), ("bsd-3-clause", 0.95), ("plain", 0.8)]
+    assert found[2].first_word == 1
+
+
 def test_fingerprints_and_groups_match_all_pairs(docs, nothing):
     def simhash_of(text):
         words = [w for w in re.split(r"[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
