@@ -5,6 +5,8 @@ that can be a near-duplicate of one of its own. Each cluster links its vectors
 to a few near and diverse neighbours, and the neighbour lists of a vector from
 all its clusters are united. A search walks from the cluster's central vector
 towards the query and, once in range, spreads through everything in range.
+A large cluster is cut into blocks with a graph each. The vectors of every
+block search the graphs of all blocks, each pair of blocks in a group of its own.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from reelpulse.llm.graph import connected_components, local_roots, written
 
 CENTRES = 512  # at most
 CLUSTER_ROWS = 1_500  # of the largest label, on average
+BLOCK_ROWS = 20_000  # of a cluster that share a graph, on average
 SAMPLE_ROWS = 8_192  # for the centres
 NEIGHBOURS = 32  # of a vector in one cluster
 CANDIDATES = 64  # from which they are chosen
@@ -140,26 +143,30 @@ def search(x: np.ndarray, graph: np.ndarray, queries: np.ndarray, start: int, th
 
 
 def find_links(
-    x: np.ndarray, graph: np.ndarray, own: np.ndarray, copies: np.ndarray, threshold: float
+    x: np.ndarray, graph: np.ndarray, asking: np.ndarray, held: np.ndarray, copies: np.ndarray, threshold: float
 ) -> tuple[np.ndarray, np.ndarray, float]:
-    """Of one cluster: how many vectors each own row links with, a smallest connected row for each row, and the recall.
+    """How many vectors of a block each asking row links with, a smallest connected row for each row, and the recall.
 
+    ``held`` tells which rows are in the block; the graph leads to no others.
     The recall is measured on a part of the searches. If they missed anything,
-    the whole cluster is compared exactly instead.
+    all is compared exactly instead.
     """
-    start = int((x @ x.mean(axis=0)).argmax())
     links, root = np.zeros(len(x), np.int64), np.arange(len(x))
-    block = int(np.clip(3e7 / len(x), 1, 512))
+    inside = np.flatnonzero(held)
+    if not len(inside):
+        return links, root, 1.0
+    start = int(inside[(x[inside] @ x[inside].mean(axis=0)).argmax()])
+    block = int(np.clip(6e6 / len(x), 1, 512))
 
     def tally(find) -> float:
         links[:], root[:] = 0, np.arange(len(x))
         wanted = met = 0
-        for a in range(0, len(own), block):
-            queries = own[a : a + block]
+        for a in range(0, len(asking), block):
+            queries = asking[a : a + block]
             near = find(queries)
             near[np.arange(len(queries)), queries] = False
             audited = np.arange(-a % AUDITED, len(queries), AUDITED)
-            truth = x[queries[audited]] @ x.T >= threshold
+            truth = (x[queries[audited]] @ x.T >= threshold) & held
             truth[np.arange(len(audited)), queries[audited]] = False
             wanted, met = wanted + truth.sum(), met + (truth & near[audited]).sum()
             links[queries] = near @ copies
@@ -169,7 +176,7 @@ def find_links(
 
     recall = tally(lambda queries: search(x, graph, queries, start, threshold))
     if recall < 1:
-        tally(lambda queries: x[queries] @ x.T >= threshold)
+        tally(lambda queries: (x[queries] @ x.T >= threshold) & held)
     return links, root, recall
 
 
@@ -184,7 +191,8 @@ def near_duplicate_vectors(
     zero, holds a null or non-finite value, or has no label links with nothing.
     Rows that repeat an id count as one vector (that of the smallest label and values); rows without id are
     left out. ``recall`` is what the graph search of the vector's cluster found
-    before the exact check (null outside of clusters). Vectors of a label must have one length.
+    before the exact check (null outside of clusters), in a cluster of several blocks the lowest of the
+    vector's searches. Vectors of a label must have one length.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).cast("array<double>").alias("vector"))
     rows = rows.where("id IS NOT NULL").groupBy("id").agg(F.min(F.struct("label", "vector")).alias("v")).select("id", "v.label", "v.vector")
@@ -193,28 +201,36 @@ def near_duplicate_vectors(
     classes = rows.where("usable").groupBy("label", "vector").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
     classes = written(classes, "classes")
     largest = classes.groupBy("label", F.size("vector").alias("n")).count().agg(F.max("count")).first()[0] or 0
-    members = written(_deal(classes, largest, threshold), "members")
-    lists = members.groupBy("label", "cluster").applyInPandas(_neighbours, "node long, neighbours array<long>")
+    members = _in_blocks(written(_deal(classes, largest, threshold), "members"))
+    lists = members.groupBy("label", "cluster", "block").applyInPandas(_neighbours, "node long, neighbours array<long>")
     united = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
 
     def links(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("node", ignore_index=True)
-        nodes, own = group["node"].to_numpy(), np.flatnonzero(group["own"].to_numpy(bool))
+        nodes, held = group["node"].to_numpy(), group["held"].to_numpy(bool)
         width = max(map(len, group["neighbours"]))
         graph = np.full((len(nodes), max(1, width)), -1, np.int64)
         for i, neighbours in enumerate(group["neighbours"]):
             place = np.searchsorted(nodes, neighbours).clip(max=len(nodes) - 1)
-            place = place[nodes[place] == neighbours]
+            place = place[(nodes[place] == neighbours) & held[place]]
             graph[i, : len(place)] = place
         copies = group["copies"].to_numpy()
-        found, root, recall = find_links(unit_rows(group["vector"]), graph, own, copies, threshold)
-        out = {"a": nodes, "b": nodes[root], "own": group["own"], "n_links": found + copies - 1, "recall": recall}
+        asks = group["asks"].to_numpy(bool)
+        found, root, recall = find_links(unit_rows(group["vector"]), graph, np.flatnonzero(asks), held, copies, threshold)
+        out = {"a": nodes, "b": nodes[root], "asks": asks, "n_links": found + (copies - 1) * held, "recall": recall}
         return pd.DataFrame(out)
 
-    schema = "a long, b long, own boolean, n_links long, recall double"
-    found = written(members.join(united, "node").groupBy("label", "cluster").applyInPandas(links, schema), "links")
+    schema = "a long, b long, asks boolean, n_links long, recall double"
+    # Each block of vectors meets each block of its cluster once: as the block that asks and as the one that is searched.
+    turns = """flatten(transform(sequence(0L, blocks - 1), t -> IF(t = block,
+        array(struct(block AS searched, block AS asking, true AS held, own AS asks)),
+        array(struct(block AS searched, t AS asking, true AS held, false AS asks),
+              struct(t AS searched, block AS asking, false AS held, own AS asks)))))"""
+    met = members.join(united, "node").withColumn("turn", F.explode(F.expr(turns))).where("turn.held OR turn.asks")
+    met = met.select("label", "cluster", "node", "vector", "copies", "neighbours", "turn.*")
+    found = written(met.groupBy("label", "cluster", "searched", "asking").applyInPandas(links, schema), "links")
     roots = connected_components(found)
-    counted = found.where("own").select(F.col("a").alias("first"), "n_links", "recall")
+    counted = found.where("asks").groupBy(F.col("a").alias("first")).agg(F.sum("n_links").alias("n_links"), F.min("recall").alias("recall"))
     named = classes.join(counted, "first").join(roots, F.col("first") == F.col("node"), "left")
     named = named.select("label", "vector", "n_links", "recall", F.coalesce("root", "first").alias("component_id"))
     linked = rows.where("usable").join(named, ["label", "vector"]).select("id", "n_links", "component_id", "recall")
@@ -223,13 +239,21 @@ def near_duplicate_vectors(
 
 
 def _neighbours(group: pd.DataFrame) -> pd.DataFrame:
-    """The neighbour lists that one cluster gives its vectors."""
+    """The neighbour lists that one block of a cluster gives its vectors."""
     group = group.sort_values("node", ignore_index=True)
     nodes = group["node"].to_numpy()
     graph = build_graph(unit_rows(group["vector"]))
     return pd.DataFrame({"node": nodes, "neighbours": [nodes[g[g >= 0]] for g in graph]})
 
 
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """``members`` with the number of ``blocks`` of their cluster and their own ``block``, by a hash."""
+    large = members.groupBy("label", "cluster").count().where(F.col("count") > BLOCK_ROWS)
+    large = large.selectExpr("label", "cluster", f"CAST(ceil(count / {BLOCK_ROWS}) AS LONG) AS blocks")
+    rows = members.join(F.broadcast(large), ["label", "cluster"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+    return rows.withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
+
+
 def _deal(classes: DataFrame, largest: int, threshold: float) -> DataFrame:
     """One row for every cluster that a vector belongs to. The centres are learned from a bounded sample."""
     sample = classes.orderBy(F.xxhash64("first")).limit(SAMPLE_ROWS).select("vector").toPandas()["vector"]

@@ -214,7 +214,9 @@ def test_quality_and_toxicity_learn_from_labels(spark, docs, nothing):
     assert toxicity.score_toxicity(docs, machine).count() == len(TEXTS) and toxicity.score_toxicity(nothing, machine).count() == 0
 
 
-def test_vectors_match_all_pairs(spark):
+@pytest.mark.parametrize("rows_at_once", [embeddings.BLOCK_ROWS, 7])
+def test_vectors_match_all_pairs(spark, monkeypatch, rows_at_once):
+    monkeypatch.setattr(embeddings, "BLOCK_ROWS", rows_at_once)  # at 7, every cluster is cut into several blocks
     random = np.random.default_rng(1)
     base = random.normal(size=(20, 16))
     rows = [(i, [float(x) for x in base[i % 20] + random.normal(0, 0.05, 16)], i % 20 % 3) for i in range(200)]
