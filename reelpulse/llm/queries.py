@@ -7,8 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelpulse.llm import byte_bpe, contamination, embeddings, language, licenses, passages, quality, simhash, token_files, toxicity
+from reelpulse.llm import (
+    byte_bpe, centroids, contamination, embeddings, language, licenses, passages, quality, simhash, token_counts, token_files,
+    toxicity,
+)
 from reelpulse.llm.labelled import fold
+from reelpulse.operators.common import with_scalars
 from reelpulse.session import scratch_dir
 from reelpulse.sources.tables import table_path
 
@@ -16,6 +20,7 @@ QUALITY_FOLDS, QUALITY_HELD, QUALITY_FROM = 5, 0, 0.3
 TOXIC_FOLDS, TOXIC_HELD, TOXIC_FROM = 3, 1, 0.7
 LANGUAGE_FOLDS, LANGUAGE_HELD = 4, 2
 END_OF_DOCUMENT = 2
+TOKEN_LIMIT = 1024
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -100,3 +105,22 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document once all passages of 100 bytes or more that stand earlier are gone."""
     left = passages.remove_repeats(_table(spark, root, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Eight clusters of the vectors: each vector's cluster and squared distance, and how tight the clusters are."""
+    found, centres = centroids.cluster_vectors(_table(spark, root, "embeddings"))
+    digests = spark.createDataFrame(
+        [(i, centroids.centroid_digest(c)) for i, c in enumerate(centres)], "cluster int, centroid_sha256 string"
+    )
+    inertia = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    clusters = with_scalars(digests.join(inertia, "cluster"), inertia.agg(F.sum("cluster_inertia").alias("inertia")))
+    return found.join(F.broadcast(clusters), "cluster").select(  # one row for each of the eight clusters
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def token_counts_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many bytes and tokens every document has, and whether it exceeds a context of 1,024 tokens."""
+    counted = token_counts.count_tokens(_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.json"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)

@@ -51,6 +51,25 @@ def slices(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
             first = last
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], rows: int = 200_000) -> Iterator[pa.Table]:
+    """Rows sorted by their first column, in tables of about ``rows`` rows that never part equal values of it."""
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        key = batch.column(0).to_numpy()
+        if size >= rows and batch.num_rows:
+            last = held[-1].column(0)[-1].as_py()
+            cut = int(np.argmax(key != last)) if (key != last).any() else None
+            if cut is not None:
+                yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+                held, size, batch = [], 0, batch.slice(cut)
+        if batch.num_rows:
+            held.append(batch)
+            size += batch.num_rows
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def per_text(
     docs: DataFrame,
     id_col: str,
