@@ -8,10 +8,12 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from reelpulse.llm import byte_bpe, contamination, embeddings, language, licenses, passages, quality, simhash, token_files, toxicity
+from reelpulse.llm.text_batches import flat_text
 
 # Made-up texts: null, empty, blank, marks only, other scripts, repeats, a long one.
 PASSAGE = "the quick brown fox jumps over the lazy dog while seven wizards brew a potion of quite remarkable strength and age "
@@ -190,9 +192,29 @@ def test_language_needs_letters_and_follows_the_samples(spark, docs, nothing):
     assert [found[i].lang_pred for i in (1, 2, 3, 4)] == ["en", "de", "und", "und"]
     assert all(0 <= r.score <= 1 for r in language.identify(docs, samples).collect())
     assert {r.lang_pred for r in language.identify(docs, {}).collect()} == {"und"} and language.identify(nothing, samples).count() == 0
-    text = "abracadabra"
-    go = language.suffix_automaton(text)
-    assert all(language.count_phrases(go, text[i:j]) == 1 for i in range(11) for j in range(i + 1, 12)) and language.count_phrases(go, "abrarac") == 2
+
+
+def test_phrases_are_the_longest_ones_of_the_sample():
+    samples = {"a": " abracadabra at the sea side of the sea ", "b": " der schöne see an der see und das übrige ", "c": " 犬 が 好き です "}
+    texts = [
+        "abracadabra", "The sea; the   SEA side!", "schöne seen an der see", "犬が好き 猫も", "", "12", "xyzzy", "of the sea of the", "  see und das",
+        "the sea side " * 400,
+    ]
+    model = language.pack_languages(samples)
+    data, offsets = flat_text(pa.array(texts))
+    phrases, letters = language.parse_texts(model, data, offsets)
+    for text, row, n in zip(texts, phrases, letters, strict=True):
+        plain = re.sub(r"[\W\d_]+", " ", text.lower()).lstrip()
+        assert n == len(plain.replace(" ", ""))
+        for sample, found in zip(samples.values(), row, strict=True):
+            count = at = 0
+            while at < len(plain):
+                stop = (at // language.STRETCH + 1) * language.STRETCH
+                size = 1
+                while at + size < min(stop, len(plain)) and plain[at : at + size + 1] in sample:
+                    size += 1
+                count, at = count + 1, at + size
+            assert found == count, (text[:30], sample)
 
 
 def test_quality_and_toxicity_learn_from_labels(spark, docs, nothing):
