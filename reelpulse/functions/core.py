@@ -200,12 +200,16 @@ def empty_to_null(column) -> Column:
 def json_value(column, opening: str, kind: str) -> Column:
     """The value of type ``kind`` that the whole text is, by the rules of JSON; null if it isn't one.
 
-    ``opening`` is the bracket it must start with. The text is parsed as the only
-    element of a list, so anything before or after the value makes it invalid.
+    ``opening`` is the bracket it must start with. The text is first parsed as an
+    element of a list with its own hash behind it: only if it is exactly one
+    value does the list have two elements and the hash as its second.
     """
     c = _c(column)
-    alone = F.from_json(F.concat(F.lit("["), c, F.lit("]")), f"array<{kind}>", {"allowSingleQuotes": "false"})
-    return F.when(c.rlike(rf"^\s*\{opening}") & (F.size(alone) == 1), F.element_at(alone, 1))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    seal = F.sha2(c, 256)
+    sealed = F.from_json(F.concat(F.lit("["), c, F.lit(',"'), seal, F.lit('"]')), "array<string>", strict)
+    whole = c.rlike(rf"^\s*\{opening}") & (F.size(sealed) == 2) & (F.try_element_at(sealed, F.lit(2)) == seal)
+    return F.when(whole, F.from_json(c, kind, strict))
 
 
 def json_list(column) -> Column:

@@ -1,4 +1,5 @@
-WITH e AS (SELECT DISTINCT ON (event_id) * FROM playback_events WHERE profile_id IS NOT NULL ORDER BY event_id),
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM playback_events WHERE profile_id IS NOT NULL
+  ORDER BY event_id, received_at NULLS FIRST, ts NULLS FIRST, user_id NULLS FIRST, profile_id NULLS FIRST, video_id NULLS FIRST, region NULLS FIRST, device_type NULLS FIRST, watch_seconds NULLS FIRST, position NULLS FIRST, duration NULLS FIRST, completion NULLS FIRST, liked NULLS FIRST, shared NULLS FIRST),
 l AS (SELECT profile_id, video_id, arg_max(struct_pack(user_id := user_id, pos := position, dur := duration, comp := completion, ts := ts), (ts, event_id)) AS s
       FROM e GROUP BY profile_id, video_id),
 j AS (SELECT COALESCE(h.profile_id, l.profile_id) AS profile_id, COALESCE(h.video_id, l.video_id) AS video_id, h.*, l.s,

@@ -1,4 +1,5 @@
-WITH e AS (SELECT DISTINCT ON (event_id) * FROM playback_events ORDER BY event_id),
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM playback_events
+  ORDER BY event_id, received_at NULLS FIRST, ts NULLS FIRST, user_id NULLS FIRST, profile_id NULLS FIRST, video_id NULLS FIRST, region NULLS FIRST, device_type NULLS FIRST, watch_seconds NULLS FIRST, position NULLS FIRST, duration NULLS FIRST, completion NULLS FIRST, liked NULLS FIRST, shared NULLS FIRST),
 g AS (SELECT video_id, CAST(ts AS DATE) AS date, region, device_type, COUNT(*) AS views, COUNT(DISTINCT user_id) AS uv,
              SUM(COALESCE(watch_seconds, 0)) AS wt, CAST(SUM(completion) * 100 AS HUGEINT) AS s100, COUNT(completion) AS n,
              COUNT(*) FILTER (WHERE liked) AS likes, COUNT(*) FILTER (WHERE shared) AS shares

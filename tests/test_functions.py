@@ -11,6 +11,7 @@ from reelpulse.functions.core import (
     email_is_valid,
     engagement_rate,
     json_list,
+    json_value,
     like_ascii,
     normalize_email,
     round_ratio,
@@ -103,3 +104,13 @@ def test_case_conversion_columns_agree_with_python(spark):
 def test_seven_day_period_spans_eight_dates():
     assert period_dates("7d", AS_OF) == (dt.date(2025, 12, 24), dt.date(2025, 12, 31))
     assert period_dates("bogus", AS_OF) == (dt.date(2025, 12, 24), dt.date(2025, 12, 31))
+
+
+def test_only_text_that_is_one_json_value_is_parsed(spark):
+    """Made-up bodies, most of them broken on purpose."""
+    good = ['{"a":1}', ' {"a": "x]"} ', '{}', '{"a":[1,{"b":2}]}']
+    bad = ['{"a":1}]', '{"a":1}] tail', '{"a":1} tail', '{"a":NaN}', "{'a':1}", '{"a":1},{"b":2}', '{"a":1', '[1]', "", None]
+    parsed = one(spark, json_value("t", "{", "map<string,string>"), [(t,) for t in good + bad], "t string")
+    assert [p is not None for p in parsed] == [True] * len(good) + [False] * len(bad)
+    lists = one(spark, json_list("t"), [('["a"]',), ('["a"]] tail',), ('["a"], "b"',)], "t string")
+    assert lists == [["a"], [], []]
