@@ -21,8 +21,8 @@ Email ownership (across accounts)
 Profiles and saved titles (within one account)
     The next free index, delete-then-renumber and index-addressed saves are
     a sequential state machine per account, folded with ``applyInPandas``
-    over that account's own rows only: its profiles, its requests, and the
-    existing saved-title keys its saves touch (never its whole watch list).
+    over that account's own rows only: its profiles and its requests, never
+    its saved titles, history or comments.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql import Window
 
-from reelpulse.functions.core import email_is_valid, falsy_default, new_id, normalize_email
+from reelpulse.functions.core import email_is_valid, falsy_default, normalize_email
 from reelpulse.session import checkpoint_root
 from reelpulse.sources.requests import field, request_log, with_fields
 
@@ -43,6 +43,9 @@ NEVER = (1 << 63) - 1
 ALWAYS = -(1 << 63)
 
 
+DEFAULT_PROFILES = ["Add Profile", "kids"]  # of a new account, by index
+
+
 def _ref_of_signup(seq_col: str = "seq") -> F.Column:
     return F.concat(F.lit("seq:"), F.col(seq_col).cast("string"))
 
@@ -50,8 +53,8 @@ def _ref_of_signup(seq_col: str = "seq") -> F.Column:
 # ---------------------------------------------------------------- email ownership
 
 
-def resolve_email_claims(users: DataFrame, reqs: DataFrame, deaths: DataFrame) -> DataFrame:
-    """Accepted email claims ``(seq, user_ref, email, is_signup)`` under one-at-a-time semantics.
+def resolve_email_claims(users: DataFrame, reqs: DataFrame, deaths: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted email claims ``(seq, user_ref, email, is_signup)`` and the outcome (``seq, reason``) of every claim.
 
     ``reqs`` are distinct requests with parsed ``fields``; ``deaths`` maps a
     stored account (``user_ref``) to the ``seq`` of its deletion.
@@ -59,21 +62,25 @@ def resolve_email_claims(users: DataFrame, reqs: DataFrame, deaths: DataFrame) -
     signups = reqs.filter(F.col("kind") == "signup").select(
         "seq", _ref_of_signup().alias("user_ref"), normalize_email(field("email")).alias("email"),
         F.lit(True).alias("is_signup"),
-        (email_is_valid(field("email")) & (F.coalesce(field("password_hash"), F.lit("")) != "")).alias("_ok"),
+        F.when(~email_is_valid(field("email")), "invalid_email")
+        .when(F.coalesce(field("password_hash"), F.lit("")) == "", "missing_password").alias("reason"),
     )
-    known = users.select(F.col("id").alias("user_ref"))
+    known = users.select(F.col("id").alias("user_ref"), F.lit(True).alias("_known"))
     updates = (
         reqs.filter(F.col("kind") == "update_email")
         .select("seq", F.col("target_id").alias("user_ref"), field("email").alias("email"), F.lit(False).alias("is_signup"))
-        .join(known, "user_ref", "left_semi")
+        .join(known, "user_ref", "left")
         .join(deaths, "user_ref", "left")
-        .withColumn("_ok", (F.coalesce(F.col("email"), F.lit("")) != "") & (F.col("_death").isNull() | (F.col("seq") < F.col("_death"))))
-        .drop("_death")
+        .withColumn(
+            "reason",
+            F.when(F.col("_known").isNull() | (F.col("seq") > F.col("_death")), "unknown_user")
+            .when(F.coalesce(F.col("email"), F.lit("")) == "", "missing_email"),
+        )
+        .drop("_death", "_known")
     )
-    claims = signups.unionByName(updates).filter("_ok").drop("_ok")
-    spark = users.sparkSession
-    checkpoint_root(spark)
-    claims = claims.checkpoint(eager=True)
+    checkpoint_root(users.sparkSession)
+    judged = signups.unionByName(updates).checkpoint(eager=True)
+    claims = judged.filter("reason IS NULL").drop("reason")
     stored = users.filter(F.col("email").isNotNull()).select(
         F.col("id").alias("user_ref"), "email", F.lit(ALWAYS).alias("start")
     )
@@ -91,28 +98,35 @@ def resolve_email_claims(users: DataFrame, reqs: DataFrame, deaths: DataFrame) -
             probes.withColumn("_probe", F.lit(-1))
         )
         # Claim rows sort before an interval starting at the same seq (its own), so only earlier intervals count.
+        # One that ends at this very seq is the requester's own: an account can't claim the address it has.
         w_email = Window.partitionBy("email").orderBy("start", "_probe").rowsBetween(Window.unboundedPreceding, -1)
         covered = events.withColumn("_max_end", F.max("end").over(w_email)).filter(F.col("_probe") == -1)
-        new_accepted = covered.filter(F.col("_max_end").isNull() | (F.col("_max_end") <= F.col("seq"))).select("seq")
+        new_accepted = covered.filter(F.col("_max_end").isNull() | (F.col("_max_end") < F.col("seq"))).select("seq")
         new_accepted = new_accepted.checkpoint(eager=True)
         if new_accepted.exceptAll(accepted).isEmpty() and accepted.exceptAll(new_accepted).isEmpty():
             break
         accepted = new_accepted
-    return claims.join(accepted, "seq", "left_semi")
+    granted = accepted.withColumn("_granted", F.lit(True))
+    outcomes = judged.join(granted, "seq", "left").select(
+        "seq", F.coalesce("reason", F.when(F.col("_granted").isNull(), "email_taken")).alias("reason")
+    )
+    return claims.join(accepted, "seq", "left_semi"), outcomes
 
 
 # ---------------------------------------------------------------- per-account profile fold
 
 FOLD_OUTPUT = T.StructType([
     T.StructField("user_ref", T.StringType()),
-    T.StructField("otype", T.StringType()),       # profile | save | user
+    T.StructField("otype", T.StringType()),       # profile | save | user | outcome
     T.StructField("seq", T.LongType()),
     T.StructField("pkey", T.StringType()),
     T.StructField("pindex", T.LongType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("img", T.StringType()),
     T.StructField("movie_id", T.LongType()),
-    T.StructField("n", T.LongType()),
-    T.StructField("alive", T.BooleanType()),
+    T.StructField("text", T.StringType()),        # the reason of a refused request; "gone" for a deleted account
 ])
+FOLD_INPUT = "user_ref string, rtype string, seq bigint, kind string, pkey string, pindex bigint, name string, img string, movie_id bigint, ok boolean"
 
 
 def account_fold():
@@ -123,60 +137,68 @@ def account_fold():
 
     def fold_account(rows):
         """Apply one account's profile and saved-title requests in seq order."""
-        user = rows["user_ref"].iloc[0]
-        profiles, counts, have, reqs = {}, {}, set(), []
+        rows = rows.astype(object).where(rows.notna(), None)
+        user, alive = rows["user_ref"].iloc[0], False
+        profiles, reqs, out = [], [], []              # a profile: index, key, name, img
         for r in rows.itertuples(index=False):
             if r.rtype == "profile":
-                profiles[int(r.pindex)] = r.pkey          # index -> profile key
-                counts[r.pkey] = 0 if pd.isna(r.n) else int(r.n)
-            elif r.rtype == "saved":
-                have.add((r.pkey, int(r.movie_id)))
+                profiles.append([r.pindex, r.pkey, r.name, r.img])
+            elif r.rtype == "user":
+                alive = True
             else:
                 reqs.append(r)
-        reqs.sort(key=lambda r: r.seq)
-        alive = True
-        out = []
-        for r in reqs:
-            if r.kind == "delete_user":
-                alive = False
-                continue
-            if not alive:
-                continue
-            if r.kind == "add_profile" and r.ok:
-                idx = max(profiles) + 1 if profiles else 0
-                key = f"new:{r.seq}"
-                profiles[idx] = key
-                counts[key] = 0
-            elif r.kind == "delete_profile" and r.pindex is not None and not pd.isna(r.pindex) and int(r.pindex) in profiles:
-                gone = profiles.pop(int(r.pindex))
-                counts.pop(gone, None)
-                order = sorted(profiles)
-                moved = {(pos if i > 1 else i): profiles[i] for pos, i in enumerate(order)}
-                if len(moved) == len(profiles):
-                    profiles = moved
-            elif r.kind == "save_watchlist" and r.ok and r.pindex is not None and not pd.isna(r.pindex):
-                key = profiles.get(int(r.pindex))
-                if key is not None:
-                    out.append((user, "save", int(r.seq), key, None, int(r.movie_id), None, None))
-                    if (key, int(r.movie_id)) not in have:
-                        have.add((key, int(r.movie_id)))
-                        counts[key] = counts.get(key, 0) + 1
-        if alive:
-            for idx, key in profiles.items():
-                out.append((user, "profile", None, key, idx, None, counts.get(key, 0), None))
-        out.append((user, "user", None, None, None, None, None, alive))
-        return pd.DataFrame(out, columns=columns)
+        known = alive
+        for r in sorted(reqs, key=lambda r: r.seq):
+            reason = None
+            at = [p for p in profiles if p[0] == r.pindex] if r.pindex is not None else []
+            if r.kind in ("delete_user", "add_profile") and not alive:
+                reason = "unknown_user"
+            elif r.kind == "delete_user":
+                alive, profiles = False, []
+            elif r.kind == "add_profile":
+                if r.ok:
+                    top = max((p[0] for p in profiles), default=-1)
+                    profiles.append([top + 1, f"seq:{r.seq}", r.name, r.img])
+                else:
+                    reason = "missing_field"
+            elif not at:
+                reason = "unknown_profile"
+            elif r.kind == "patch_profile":
+                for p in at:
+                    p[2], p[3] = r.name or p[2], r.img or p[3]
+            elif r.kind == "delete_profile":
+                profiles = sorted((p for p in profiles if p[0] != r.pindex), key=lambda p: (p[0], p[1]))
+                moved = [place if p[0] > 1 else p[0] for place, p in enumerate(profiles)]
+                if len(set(moved)) == len(profiles):
+                    for p, index in zip(profiles, moved, strict=True):
+                        p[0] = index
+                else:
+                    reason = "index_collision"
+            elif r.ok:
+                out.append((user, "save", r.seq, min(p[1] for p in at), None, None, None, r.movie_id, None))
+            else:
+                reason = "missing_field"
+            out.append((user, "outcome", r.seq, None, None, None, None, None, reason))
+        out += [(user, "profile", None, p[1], p[0], p[2], p[3], None, None) for p in profiles]
+        out.append((user, "user", None, None, None, None, None, None, "gone" if known and not alive else None))
+        frame = pd.DataFrame(out, columns=columns)
+        return frame.astype({c: "Int64" for c in ("seq", "pindex", "movie_id")})
 
     return fold_account
 
+
 def apply_account_changes(
     users: DataFrame, profiles: DataFrame, watchlist: DataFrame, change_requests: DataFrame
 ) -> dict[str, DataFrame]:
-    """Apply the account feed in one ordered pass; returns the account summary and the new snapshots.
+    """Apply the account feed in one ordered pass.
 
-    ``accounts``: one row per account in the final state with ``user_ref``
-    (the stored id, or ``seq:<n>`` for a signup), ``email``,
-    ``profiles_count``, ``max_profile_index`` and ``watchlist_count``.
+    ``users`` (``id, email``), ``profiles`` (``id, user_id, profile_index, name,
+    img``) and ``watchlist`` (``profile_id, movie_id``) are the state after
+    the last request. What request ``n`` created is called ``seq:n``; a signup's
+    two profiles ``seq:n:0`` and ``seq:n:1``, whose picture is left open.
+    ``outcomes`` has the ``reason`` each request was refused for, null if
+    accepted. ``saves`` lists the accepted saves (``seq, profile_id, movie_id``),
+    ``dead_users`` and ``removed_profiles`` the stored rows that are gone (``id``).
     """
     reqs = with_fields(request_log(change_requests, ACCOUNT_KINDS))
     checkpoint_root(users.sparkSession)
@@ -186,107 +208,71 @@ def apply_account_changes(
         reqs.filter(F.col("kind") == "delete_user").select(F.col("target_id").alias("user_ref"), "seq")
         .join(known, "user_ref", "left_semi").groupBy("user_ref").agg(F.min("seq").alias("_death"))
     )
-    claims = resolve_email_claims(users, reqs, deaths)
+    claims, claim_outcomes = resolve_email_claims(users, reqs, deaths)
 
-    # Per-account fold inputs: requests on stored accounts, their profiles, and the saved-title keys their saves touch.
-    pidx = F.expr("try_cast(fields['profile_index'] as bigint)")
+    # Per-account fold inputs: the requests on an account, whether it exists, and its profiles.
     movie = falsy_default(F.expr("try_cast(fields['movie_id'] as bigint)"), F.expr("try_cast(fields['id'] as bigint)"))
     title = falsy_default(field("title"), field("name"))
-    req_rows = reqs.filter(F.col("kind").isin("delete_user", "add_profile", "delete_profile", "save_watchlist")).select(
-        F.col("target_id").alias("user_ref"), F.lit("req").alias("rtype"), "seq", "kind",
-        F.lit(None).cast("string").alias("pkey"), pidx.alias("pindex"),
-        F.when(F.col("kind") == "save_watchlist", movie).alias("movie_id"), F.lit(None).cast("bigint").alias("n"),
+    to_fold = ["delete_user", "add_profile", "patch_profile", "delete_profile", "save_watchlist"]
+    req_rows = reqs.filter(F.col("kind").isin(to_fold)).select(
+        F.col("target_id").alias("user_ref"), F.lit("req").alias("rtype"), "seq", "kind", F.lit(None).cast("string").alias("pkey"),
+        F.expr("try_cast(fields['profile_index'] as bigint)").alias("pindex"), field("name").alias("name"), field("img").alias("img"),
+        F.when(F.col("kind") == "save_watchlist", movie).alias("movie_id"),
         F.when(F.col("kind") == "add_profile", field("name").isNotNull() & field("img").isNotNull())
         .when(F.col("kind") == "save_watchlist", (F.coalesce(movie, F.lit(0)) != 0) & (F.coalesce(title, F.lit("")) != ""))
         .otherwise(F.lit(True)).alias("ok"),
-    ).join(known, "user_ref", "left_semi")
-    per_profile = watchlist.groupBy("profile_id").agg(F.count(F.lit(1)).alias("n"))
-    # Only accounts with requests are folded; every other account keeps its stored profiles.
-    active = req_rows.select(F.col("user_ref").alias("user_id")).distinct()
-    prof_rows = profiles.join(active, "user_id", "left_semi").join(
-        per_profile.withColumnRenamed("profile_id", "id"), "id", "left"
-    ).select(
-        F.col("user_id").alias("user_ref"), F.lit("profile").alias("rtype"), F.lit(None).cast("bigint").alias("seq"),
-        F.lit(None).cast("string").alias("kind"), F.col("id").alias("pkey"), F.col("profile_index").alias("pindex"),
-        F.lit(None).cast("bigint").alias("movie_id"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-        F.lit(True).alias("ok"),
     )
-    touched = req_rows.filter(F.col("kind") == "save_watchlist").select("user_ref", "movie_id").distinct()
-    saved_rows = (
-        watchlist.select("profile_id", "movie_id")
-        .join(profiles.select(F.col("id").alias("profile_id"), F.col("user_id").alias("user_ref")), "profile_id")
-        .join(touched, ["user_ref", "movie_id"], "left_semi")
-        .select(
-            "user_ref", F.lit("saved").alias("rtype"), F.lit(None).cast("bigint").alias("seq"),
-            F.lit(None).cast("string").alias("kind"), F.col("profile_id").alias("pkey"),
-            F.lit(None).cast("bigint").alias("pindex"), "movie_id", F.lit(None).cast("bigint").alias("n"),
-            F.lit(True).alias("ok"),
-        )
+    # Accounts without a request keep their stored profiles; requests to nobody need no fold.
+    active = req_rows.select("user_ref").dropna().distinct()
+    there = known.join(active, "user_ref", "left_semi").withColumn("rtype", F.lit("user"))
+    prof_rows = profiles.withColumnRenamed("user_id", "user_ref").join(active, "user_ref", "left_semi").select(
+        "user_ref", F.lit("profile").alias("rtype"), F.col("id").alias("pkey"), F.col("profile_index").alias("pindex"), "name", "img"
     )
+    found = there.select("user_ref").unionByName(prof_rows.select("user_ref")).distinct()
+    nobody = req_rows.join(found, "user_ref", "left_anti").select(
+        "seq", F.when(F.col("kind").isin("delete_user", "add_profile"), "unknown_user").otherwise("unknown_profile").alias("reason")
+    )
+    empty = users.sparkSession.createDataFrame([], FOLD_INPUT)
+    folds = empty
+    for rows in (req_rows.join(found, "user_ref", "left_semi"), there, prof_rows):
+        folds = folds.unionByName(rows, allowMissingColumns=True)
     # Hash-partition by account explicitly so the Python fold is spread over all tasks (a count-based
     # repartition is never coalesced into a single partition by adaptive execution).
     parts = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    folded = (
-        req_rows.unionByName(prof_rows).unionByName(saved_rows)
-        .repartition(parts, "user_ref")
-        .groupBy("user_ref").applyInPandas(account_fold(), FOLD_OUTPUT)
-    )
-    folded = folded.checkpoint(eager=True)
+    folded = folds.repartition(parts, "user_ref").groupBy("user_ref").applyInPandas(account_fold(), FOLD_OUTPUT).checkpoint(eager=True)
 
-    users_out = folded.filter(F.col("otype") == "user").select("user_ref", "alive")
-    prof_out = folded.filter(F.col("otype") == "profile").select(
-        new_profile_id("pkey").alias("id"), F.col("user_ref").alias("user_id"), F.col("pindex").alias("profile_index")
-    )
-    dead = users_out.filter(~F.col("alive")).select("user_ref")
-    last_email = claims.filter(~F.col("is_signup")).groupBy("user_ref").agg(F.max_by("email", "seq").alias("_email"))
-    signup_users = claims.filter("is_signup").select(F.col("user_ref").alias("id"), "email")
-    users_new = (
-        users.select(F.col("id").alias("user_ref"), "email")
-        .join(dead, "user_ref", "left_anti")
-        .join(last_email, "user_ref", "left")
-        .select(F.col("user_ref").alias("id"), F.coalesce("_email", "email").alias("email"))
-        .unionByName(signup_users)
+    done = folded.filter("otype = 'user'").select("user_ref", (F.col("text") == "gone").alias("gone"))
+    dead = done.filter("gone").select(F.col("user_ref").alias("id"))
+    last_email = claims.filter(~F.col("is_signup")).groupBy(F.col("user_ref").alias("id")).agg(F.max_by("email", "seq").alias("_email"))
+    signed_up = claims.filter("is_signup").select(F.col("user_ref").alias("id"), "email")
+    users_new = users.select("id", "email").join(dead, "id", "left_anti").join(last_email, "id", "left").select(
+        "id", F.coalesce("_email", "email").alias("email")
+    ).unionByName(signed_up)
+
+    columns = ["id", "user_id", "profile_index", "name", "img"]
+    after = folded.filter("otype = 'profile'").select(
+        F.col("pkey").alias("id"), F.col("user_ref").alias("user_id"), F.col("pindex").alias("profile_index"), "name", "img"
     )
-    # Profiles: accounts the fold touched take its result; every other profile row stays as stored.
-    folded_users = users_out.select(F.col("user_ref").alias("user_id"))
-    defaults = signup_users.select(
-        F.col("id").alias("user_id"), F.explode(F.array(F.lit(0).cast("bigint"), F.lit(1).cast("bigint"))).alias("profile_index")
-    ).select(new_id("profile", "user_id", "profile_index").alias("id"), "user_id", "profile_index")
-    kept = profiles.select("id", "user_id", "profile_index").join(folded_users, "user_id", "left_anti")
-    profiles_new = kept.unionByName(prof_out).unionByName(defaults)
-    removed = (
-        profiles.select("id", "user_id").join(folded_users, "user_id", "left_semi").select("id")
-        .join(prof_out.select("id"), "id", "left_anti")
+    handled = done.select(F.col("user_ref").alias("user_id"))
+    defaults = signed_up.select(
+        F.col("id").alias("user_id"),
+        F.inline(F.array(*[F.struct(F.lit(i).cast("bigint").alias("profile_index"), F.lit(n).alias("name")) for i, n in enumerate(DEFAULT_PROFILES)])),
+    ).select(
+        F.concat("user_id", F.lit(":"), F.col("profile_index").cast("string")).alias("id"), "user_id", "profile_index", "name",
+        F.lit(None).cast("string").alias("img"),
     )
+    profiles_new = profiles.select(*columns).join(handled, "user_id", "left_anti").select(*columns).unionByName(after).unionByName(defaults)
+    removed = profiles.select("id", "user_id").join(handled, "user_id", "left_semi").select("id").join(after.select("id"), "id", "left_anti")
     # Saves into profiles that a later request deleted (with their account or alone) do not survive.
-    saves = folded.filter(F.col("otype") == "save").select(new_profile_id("pkey").alias("profile_id"), "movie_id").join(
-        prof_out.select(F.col("id").alias("profile_id")), "profile_id", "left_semi"
+    saves = folded.filter("otype = 'save'").select("seq", F.col("pkey").alias("profile_id"), "movie_id").join(
+        after.select(F.col("id").alias("profile_id")), "profile_id", "left_semi"
     )
     watchlist_new = (
-        watchlist.select("profile_id", "movie_id")
-        .join(removed.withColumnRenamed("id", "profile_id"), "profile_id", "left_anti")
-        .unionByName(saves)
-        .distinct()
-    )
-    counts = profiles_new.join(
-        watchlist_new.groupBy("profile_id").agg(F.count(F.lit(1)).alias("n")).withColumnRenamed("profile_id", "id"),
-        "id", "left",
-    ).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("profiles_count"), F.max("profile_index").alias("max_profile_index"),
-        F.sum(F.coalesce("n", F.lit(0))).alias("watchlist_count"),
-    )
-    accounts = users_new.join(counts.withColumnRenamed("user_id", "id"), "id", "left").select(
-        F.col("id").alias("user_ref"), "email",
-        F.coalesce("profiles_count", F.lit(0)).cast("bigint").alias("profiles_count"),
-        F.col("max_profile_index").cast("bigint"),
-        F.coalesce("watchlist_count", F.lit(0)).cast("bigint").alias("watchlist_count"),
+        watchlist.select("profile_id", "movie_id").join(removed.withColumnRenamed("id", "profile_id"), "profile_id", "left_anti")
+        .unionByName(saves.select("profile_id", "movie_id")).distinct()
     )
+    outcomes = claim_outcomes.unionByName(nobody).unionByName(folded.filter("otype = 'outcome'").select("seq", F.col("text").alias("reason")))
     return {
-        "accounts": accounts, "users": users_new, "profiles": profiles_new, "watchlist": watchlist_new,
-        "claims": claims,
+        "users": users_new, "profiles": profiles_new, "watchlist": watchlist_new, "claims": claims, "outcomes": outcomes,
+        "saves": saves, "dead_users": dead, "removed_profiles": removed,
     }
-
-
-def new_profile_id(pkey_col: str = "pkey") -> F.Column:
-    """Stored profile ids stay; profiles added by the feed get ids derived from their request."""
-    return F.when(F.col(pkey_col).startswith("new:"), new_id("profile", F.col(pkey_col))).otherwise(F.col(pkey_col))

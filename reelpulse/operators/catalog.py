@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reelpulse.functions.core import any_like_ascii, like_ascii
 from reelpulse.operators.common import with_scalars
+from reelpulse.sources.tables import read_or_none
 
 PUBLISHED = "published"
 
@@ -224,9 +225,8 @@ def read_browse_snapshot(spark, path: str, as_of: dt.datetime | None = None) ->
     if as_of is None:
         return df
     df = df.filter(F.col("expires_at") > F.lit(as_of))
-    try:
-        marks = spark.read.schema("region string, stale_at timestamp_ntz").parquet(f"{path.rstrip('/')}/_stale")
-    except Exception:
+    marks = read_or_none(spark, f"{path.rstrip('/')}/_stale", "region string, stale_at timestamp_ntz")
+    if marks is None:
         return df
     marks = marks.filter(F.col("stale_at") <= F.lit(as_of))
     everywhere = marks.filter(F.col("region") == "*").agg(F.max("stale_at").alias("_all"))
@@ -238,6 +238,28 @@ def read_browse_snapshot(spark, path: str, as_of: dt.datetime | None = None) ->
     )
 
 
+# Regions for which a home page is stored.
+HOME_REGIONS = ["KH", "TH", "VN", "US", "FR", "AU"]
+
+
+def refresh_browse_snapshot(videos: DataFrame, path: str, as_of: dt.datetime, regions: list[str] | None = None) -> list[str]:
+    """Rewrite the stored home pages that are missing, expired or stale at ``as_of``; valid ones are left alone.
+
+    Covers ``regions`` (all of :data:`HOME_REGIONS` unless given) and every region
+    that has a page already. Returns the regions rewritten.
+    """
+    spark = videos.sparkSession
+    wanted, valid = set(regions or HOME_REGIONS), set()
+    if read_or_none(spark, path) is not None:
+        wanted |= {r.region for r in read_browse_snapshot(spark, path).select("region").collect()}
+        valid = {r.region for r in read_browse_snapshot(spark, path, as_of).select("region").collect()}
+    stale = sorted(wanted - valid)
+    if stale:
+        # A page is newer than the mark that made the one before stale.
+        write_browse_snapshot(browse_snapshot(videos, stale, as_of + dt.timedelta(microseconds=1)), path)
+    return stale
+
+
 def shelf_latest(videos: DataFrame, n: int = 18) -> DataFrame:
     """The eighteen newest published videos; also the answer for an unknown shelf name."""
     return top_k(published(videos).select("id", "title", "created_at"), newest_first(), n).select(

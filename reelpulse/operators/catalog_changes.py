@@ -9,9 +9,10 @@ Ordering rules become aggregates: *first wins* is ``min(seq)`` per value,
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelpulse.functions.casing import snake_case
@@ -22,6 +23,7 @@ from reelpulse.functions.core import (
     like_ascii,
     new_id,
 )
+from reelpulse.operators.catalog import HOME_SHELVES, MY_LIST
 from reelpulse.operators.quality import removal_report, validate_constraints
 from reelpulse.schemas import ADMIN_ROLES, CATEGORIES, SCHEMAS, VIDEO_STATUSES
 from reelpulse.session import checkpoint_root
@@ -598,8 +600,10 @@ def apply_catalog_changes(
 
     Returns ``videos`` (the surviving rows, created ones included),
     ``created`` (``id`` and creating ``seq`` of each accepted new video),
-    ``deleted`` (ids) and ``outcomes`` (one row per request: ``seq`` and the
-    ``reason`` it was refused, null when accepted).
+    ``deleted`` (ids), ``outcomes`` (one row per request: ``seq`` and the
+    ``reason`` it was refused, null when accepted), ``titles`` (every title a
+    video had, from which ``seq`` on; -1 for the stored one) and ``lives`` (the
+    ``birth`` and ``death`` of each video as ``seq``, null for none).
     """
     reqs = request_log(change_requests, STAFF_KINDS)
     checkpoint_root(videos.sparkSession)
@@ -613,7 +617,7 @@ def apply_catalog_changes(
         F.col("id").alias("target_id"), F.lit(True).alias("_known"),
         *[(~_CHECKED[f](F.col(f))).alias(f"bad_{f}") for f in _CHECKED],
         _blank(F.col("category")).alias("s_no_category"),
-        F.col("video_url").alias("s_video_url"), F.col("r2_key").alias("s_r2_key"),
+        F.col("video_url").alias("s_video_url"), F.col("r2_key").alias("s_r2_key"), F.col("title").alias("s_title"),
     ).join(birth, "target_id", "left")
     allowed = admins.filter(F.col("role").isin("admin", "super_admin")).select(
         F.col("id").alias("actor_id"), F.lit(True).alias("_allowed")
@@ -754,24 +758,118 @@ def apply_catalog_changes(
         .otherwise(F.col("reason")).alias("reason"),
     )
     outcomes = reduce(DataFrame.unionByName, [made, *(df.select("seq", "reason") for df in (p, pb, deletes))])
-    return {"videos": kept, "created": created, "deleted": gone, "outcomes": outcomes}
+    titles = state.select(F.col("target_id").alias("id"), F.coalesce("_birth", F.lit(-1)).alias("seq"), "s_title").unionByName(
+        ok_p.filter("h_title").select(F.col("target_id").alias("id"), "seq", F.col("v_title").alias("s_title"))
+    )
+    lives = state.join(death, "target_id", "left").select(F.col("target_id").alias("id"), F.col("_birth").alias("birth"), F.col("_death").alias("death"))
+    return {
+        "videos": kept, "created": created, "deleted": gone, "outcomes": outcomes,
+        "titles": titles.withColumnRenamed("s_title", "title"), "lives": lives,
+    }
 
 
 # ---------------------------------------------------------------- seeding and the audit log
 
 
-def seed_rows(table: DataFrame, rows: DataFrame, unique_keys: list[list[str]]) -> DataFrame:
-    """``table`` plus those ``rows`` that collide with no existing row, nor with each other, on any unique key.
+def seed_rows(table: DataFrame, rows: DataFrame, unique_keys: list[list[str]], order: list[str] | None = None) -> DataFrame:
+    """``table`` plus those ``rows`` that collide on no unique key with a row already there, earlier ones of ``rows`` included.
+
+    Rows are taken in ascending ``order`` (all columns unless given). Each round
+    accepts the rows that come first for all of their keys and drops those
+    that collide with them, which gives what one row after the other would.
+    A key with a null part collides with nothing. A table without a natural key
+    (empty ``unique_keys``) simply gets every row again, so seeding it twice duplicates its rows.
+    """
+    checkpoint_root(table.sparkSession)
+
+    def whole(key: list[str]) -> Column:
+        return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
+
+    def without(new: DataFrame, there: DataFrame) -> DataFrame:
+        for key in unique_keys:
+            new = new.join(there.filter(whole(key)).select(*key).distinct(), key, "left_anti")
+        return new.select(*table.columns)
+
+    place = F.struct(*(order or table.columns))
+    left = without(rows, table)
+    while unique_keys:
+        left = left.checkpoint(eager=True)
+        if left.isEmpty():
+            break
+        first = left
+        for i, key in enumerate(unique_keys):
+            ahead = F.row_number().over(Window.partitionBy(*key).orderBy(place)) == 1
+            first = first.withColumn(f"_first{i}", ~whole(key) | ahead)
+        first = first.filter(reduce(lambda a, b: a & b, [F.col(f"_first{i}") for i in range(len(unique_keys))])).select(*table.columns)
+        first = first.checkpoint(eager=True)
+        table = table.unionByName(first)
+        free = reduce(lambda a, b: a & b, [~whole(key) for key in unique_keys])
+        left = without(left.filter(~free), first)
+    return table if unique_keys else table.unionByName(left)
+
+
+# The lookup's first categories, in the order of the site's menu: name and slug.
+DEFAULT_CATEGORIES = [
+    ("Home", "home"), ("Politics", "politics"), ("World", "world"), ("Music", "music"), ("Cars & Motos", "cars-motos"),
+    ("Sports", "sports"), ("Travel", "travel"), ("Made in Cambodia", "made-in-cambodia"), ("Latest", "latest"), ("Events", "events"),
+]
+
+
+def seed_categories(videos: DataFrame, categories: DataFrame | None = None) -> DataFrame:
+    """The category lookup with the default categories and those that the catalog uses beyond them.
 
-    A table without a natural key (empty ``unique_keys``) simply gets every
-    row again, so seeding it twice duplicates its rows.
+    Names and slugs are unique; a category whose name or slug is taken is
+    skipped. ``categories`` is the lookup so far (none: it starts empty).
     """
-    new = rows
-    for key in unique_keys:
-        whole = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
-        new = new.filter(whole).dropDuplicates(key).unionByName(new.filter(~whole))
-        new = new.join(table.select(*key).filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])).distinct(), key, "left_anti")
-    return table.unionByName(new.select(*table.columns))
+    spark = videos.sparkSession
+    schema = "id string, slug string, name string, nav_order bigint, from_catalog boolean"
+    table = categories if categories is not None else spark.createDataFrame([], schema)
+    menu = spark.createDataFrame([(s, n, i, False) for i, (n, s) in enumerate(DEFAULT_CATEGORIES, 1)], schema.split(", ", 1)[1])
+    used = videos.select(F.col("category").alias("name")).dropna().distinct().select(
+        F.translate("name", "_", "-").alias("slug"), "name", F.lit(None).cast("bigint").alias("nav_order"), F.lit(True).alias("from_catalog")
+    )
+    for rows in (menu, used):
+        table = seed_rows(table, rows.withColumn("id", new_id("category", "slug")), [["name"], ["slug"]], ["name"])
+    return table
+
+
+def seed_sections(spark: SparkSession, sections: DataFrame | None = None) -> DataFrame:
+    """The home-page sections in page order, unique by section key; ``sections`` is the lookup so far."""
+    schema = "id string, section_key string, display_order bigint"
+    table = sections if sections is not None else spark.createDataFrame([], schema)
+    keys = [s.key for s in HOME_SHELVES] + [MY_LIST]
+    rows = spark.createDataFrame([(k, i) for i, k in enumerate(keys, 1)], "section_key string, display_order bigint")
+    return seed_rows(table, rows.withColumn("id", new_id("section", "section_key")), [["section_key"]], ["display_order"])
+
+
+def publish_due_videos(videos: DataFrame, change_requests: DataFrame, base_url: str, as_of: dt.datetime) -> dict[str, DataFrame]:
+    """Publish scheduled videos whose time has come, newly uploaded ones included.
+
+    A video waits if it has no time or a later one (``not_due``) or nothing to
+    play (``no_source``). Those published get ``as_of`` as their publish time, so a second run finds none.
+    """
+    ups = ingest_video_uploads(videos.limit(0), change_requests, base_url)
+    made = ups["created"].select("id", "seq")
+    rows = videos.unionByName(ups["new_videos"]).join(made, "id", "left")
+    now = F.lit(as_of).cast("timestamp_ntz")
+    outcome = F.when(
+        F.col("status") == "scheduled",
+        F.when(F.col("scheduled_at").isNull() | (F.col("scheduled_at") > now), "not_due")
+        .when(_blank(F.col("video_url")) & _blank(F.col("r2_key")), "no_source")
+        .otherwise("published"),
+    )
+    due = F.coalesce(F.col("outcome") == "published", F.lit(False))
+    checkpoint_root(videos.sparkSession)
+    rows = rows.withColumn("outcome", outcome).withColumns({
+        "status": F.when(due, F.lit("published")).otherwise(F.col("status")),
+        "published_at": F.when(due, now).otherwise(F.col("published_at")),
+    }).checkpoint(eager=False)
+    ref = F.coalesce(F.concat(F.lit("seq:"), F.col("seq").cast("string")), "id")
+    return {
+        "outcome": rows.filter("outcome IS NOT NULL").select(ref.alias("video_ref"), "scheduled_at", "outcome", "status", "published_at"),
+        "videos": rows.select(*videos.columns),
+        "publishes": rows.filter(F.col("outcome") == "published").select("id"),
+    }
 
 
 def append_audit(audit: DataFrame, log_path: str) -> None:

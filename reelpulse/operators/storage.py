@@ -69,3 +69,22 @@ def storage_stats(objects: DataFrame, prefixes: tuple[str, ...] = STORAGE_PREFIX
     rows = ", ".join(f"'{p}', n{i}, b{i}" for i, p in enumerate(prefixes))
     expr = f"stack({len(prefixes) + 1}, {rows}, 'total', {total_n}, {total_b}) as (prefix, objects, bytes)"
     return one.selectExpr(expr).select("prefix", F.col("objects").cast("bigint"), F.col("bytes").cast("bigint"))
+
+
+def unused_objects(objects: DataFrame, videos: DataFrame, live_events: DataFrame, base_url: str) -> DataFrame:
+    """Objects that no video or live event refers to, by key or by a URL under ``base_url``.
+
+    One reference is enough to keep an object, whatever the video's status.
+    ``folder`` is the key up to its first slash. Nothing is deleted.
+    """
+    base = base_url.rstrip("/") + "/"
+    keys = [F.col("r2_key"), F.col("r2_thumbnail_key")]
+    urls = [F.when(F.col(c).startswith(base), F.substring(F.col(c), len(base) + 1, 1 << 30)) for c in ("video_url", "thumbnail_url", "preview_url")]
+    shown = [F.when(F.col(c).startswith(base), F.substring(F.col(c), len(base) + 1, 1 << 30)) for c in ("banner_url", "thumbnail_url")]
+    used = videos.select(F.explode(F.array(*keys, *urls)).alias("key")).unionByName(
+        live_events.select(F.explode(F.array(*shown)).alias("key"))
+    )
+    return distinct_objects(objects.select("key", "size", "uploaded")).join(used.dropna().distinct(), "key", "left_anti").select(
+        "key", F.when(F.col("key").contains("/"), F.concat(F.substring_index("key", "/", 1), F.lit("/"))).otherwise("").alias("folder"),
+        "size", "uploaded",
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelpulse.functions.periods import resolve_as_of
 from reelpulse.operators import audience as A
+from reelpulse.operators import viewing as V
 from reelpulse.sources.tables import Catalog
 
 
@@ -189,3 +190,14 @@ def lookup_users(spark: SparkSession, root: str) -> DataFrame:
     c = Catalog(spark, root)
     emails = request_field(c.change_requests, "signup", "email")
     return A.lookup_users(c.users, emails)
+
+
+def playback_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's viewing sessions, parted by more than thirty idle minutes."""
+    return V.playback_sessions(Catalog(spark, root).playback_events)
+
+
+def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts by sign-up month, and how many of them watched something in each later month."""
+    c = Catalog(spark, root)
+    return V.retention_cohorts(c.users, c.playback_events)

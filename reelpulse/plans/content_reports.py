@@ -14,8 +14,11 @@ from reelpulse.functions.periods import resolve_as_of
 from reelpulse.operators import accounts as AC
 from reelpulse.operators import catalog as CT
 from reelpulse.operators import content as C
+from reelpulse.operators import recommendations as R
 from reelpulse.operators import shaping as SH
 from reelpulse.operators import storage as ST
+from reelpulse.schemas import MEDIA_BASE_URL
+from reelpulse.session import scratch_dir
 from reelpulse.sources.countries import COUNTRY_SCHEMA
 from reelpulse.sources.requests import request_log
 from reelpulse.sources.tables import Catalog, table_path
@@ -227,6 +230,43 @@ def storage_stats(spark: SparkSession, root: str) -> DataFrame:
     return ST.storage_stats(Catalog(spark, root).asset_objects)
 
 
+def unused_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Objects in the media bucket that no video or live event refers to."""
+    c = Catalog(spark, root)
+    return ST.unused_objects(c.asset_objects, c.videos, c.live_events, MEDIA_BASE_URL)
+
+
+# ---------------------------------------------------------------- recommendations
+
+
+def similar_videos(spark: SparkSession, root: str) -> DataFrame:
+    """For every published video the ten others whose viewers overlap most with its own."""
+    c = Catalog(spark, root)
+    return R.similar_videos(c.watch_history, c.videos)
+
+
+def run_recommendations(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
+    """Write the similar videos and, from them, every profile's shelf; tables of an earlier run there are replaced."""
+    c = Catalog(spark, root)
+    written = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("similar_videos", "recommended_videos")}
+
+    def replace(rows: DataFrame, path: str) -> DataFrame:
+        rows.withColumn("shelf", F.lit("you_may_like")).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("shelf").parquet(path)
+        return spark.read.parquet(path).drop("shelf")
+
+    similar = replace(R.similar_videos(c.watch_history, c.videos), written["similar_videos"])
+    replace(R.recommend_videos(c.watch_history, similar), written["recommended_videos"])
+    return written
+
+
+def recommend_videos(spark: SparkSession, root: str) -> DataFrame:
+    """Up to eighteen unseen videos for every profile, written as a shelf table in a fresh folder and read back."""
+    written = run_recommendations(spark, root, scratch_dir(spark, "recommendations"))
+    return spark.read.parquet(written["recommended_videos"]).drop("shelf")
+
+
 # ---------------------------------------------------------------- account documents
 
 
@@ -248,8 +288,6 @@ def run_flatten_user_documents(spark: SparkSession, docs: DataFrame, out_dir: st
 
 def flatten_user_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents built from the stored tables (watch lists included), split back into tables and read back as rows."""
-    from reelpulse.session import scratch_dir
-
     c = Catalog(spark, root)
     docs = AC.user_documents(c.users, c.profiles, c.watchlist)
     written = run_flatten_user_documents(spark, docs, scratch_dir(spark, "flattened"))
@@ -275,8 +313,6 @@ def write_browse_snapshot(spark: SparkSession, root: str) -> DataFrame:
     Rewrite it after publishing, deleting or featuring changes the catalog;
     only the regions written are replaced.
     """
-    from reelpulse.session import scratch_dir
-
     path = scratch_dir(spark, "browse-snapshot")
     CT.write_browse_snapshot(browse_snapshot(spark, root), path)
     return CT.read_browse_snapshot(spark, path)

@@ -12,14 +12,18 @@ DataFrames.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelpulse.functions.periods import resolve_as_of
 from reelpulse.operators import account_changes as AC
+from reelpulse.operators import account_merge as AM
+from reelpulse.operators import catalog as CT
 from reelpulse.operators import catalog_changes as CC
+from reelpulse.operators import change_log as CL
 from reelpulse.operators import quality as Q
-from reelpulse.schemas import KEYED_TABLES
-from reelpulse.sources.tables import Catalog
-
-MEDIA_BASE_URL = "https://media.example.net"
+from reelpulse.schemas import KEYED_TABLES, MEDIA_BASE_URL
+from reelpulse.session import scratch_dir
+from reelpulse.sources.tables import Catalog, read_or_none
 
 # Write order: children first, so parents are replaced last.
 WRITE_ORDER = [
@@ -28,6 +32,9 @@ WRITE_ORDER = [
     "publishes",
 ]
 
+# Tables that the change-request log is applied to.
+REPLAYED = ["admins", "users", "profiles", "watchlist", "videos", "video_analytics", "watch_history", "comments"]
+
 
 def job_outputs(spark: SparkSession, root: str, name: str) -> dict[str, DataFrame]:
     """All outputs of maintenance job ``name`` over the tables under ``root``."""
@@ -53,17 +60,25 @@ def job_outputs(spark: SparkSession, root: str, name: str) -> dict[str, DataFram
         "record_admin_logins": lambda: CC.record_admin_logins(c.admins, cr),
         "register_admins": lambda: CC.register_admins(c.admins, cr),
         "backfill_orientation": lambda: CC.backfill_orientation(c.videos),
+        "seed_categories": lambda: {"categories": CC.seed_categories(c.videos), "sections": CC.seed_sections(spark)},
+        "publish_due_videos": lambda: CC.publish_due_videos(c.videos, cr, MEDIA_BASE_URL, resolve_as_of(spark)),
+        "merge_duplicate_accounts": lambda: AM.merge_duplicate_accounts(c.users, c.profiles, c.watchlist, c.watch_history, c.comments),
+        "replay_change_log": lambda: CL.replay_change_log({t: c.table(t) for t in REPLAYED}, cr, MEDIA_BASE_URL),
         "reload_catalog": lambda: CC.reload_catalog(c.videos, c.video_analytics, c.watch_history, c.comments, None, "test"),
     }
     return jobs[name]()
 
 
+# Tables that jobs with deletions report on, parents first.
+CASCADES = ["users", "profiles", "watchlist", "videos", "video_analytics", "watch_history", "comments"]
+
 # Jobs whose accepted requests change what the public home page shows, and the output that says so.
 PAGE_CHANGES = {
     "ingest_video_uploads": "publishes",
     "publish_videos": "audit",
     "delete_videos": "audit",
     "upsert_featured": "featured_content",
+    "publish_due_videos": "publishes",
 }
 
 
@@ -82,20 +97,23 @@ def run_job(
     outputs = job_outputs(spark, root, name)
     written = {}
 
+    report = outputs.pop("report", None)  # counted from the written tables, so that no deletion is worked out twice
     for key in WRITE_ORDER + sorted(set(outputs) - set(WRITE_ORDER)):
         if key in outputs:
             path = f"{out_dir.rstrip('/')}/{key}"
             outputs[key].write.mode("errorifexists").parquet(path)
             written[key] = path
+    if report is not None:
+        c = Catalog(spark, root)
+        tables = [t for t in CASCADES if t in written]
+        written["report"] = f"{out_dir.rstrip('/')}/report"
+        Q.removal_report([(t, c.table(t), spark.read.parquet(written[t])) for t in tables]).write.mode("errorifexists").parquet(written["report"])
     if audit_log and "audit" in written:
         CC.append_audit(spark.read.parquet(written["audit"]), audit_log)
         written["audit_log"] = audit_log
     signal = PAGE_CHANGES.get(name)
     if browse_snapshot and signal in written and not spark.read.parquet(written[signal]).isEmpty():
-        from reelpulse.functions.periods import resolve_as_of
-        from reelpulse.operators.catalog import mark_browse_stale
-
-        mark_browse_stale(spark, browse_snapshot, resolve_as_of(spark))
+        CT.mark_browse_stale(spark, browse_snapshot, resolve_as_of(spark))
         written["browse_stale"] = browse_snapshot
     return written
 
@@ -107,9 +125,9 @@ def _main_output(spark: SparkSession, root: str, name: str) -> DataFrame:
     outcome is read from what was written, so it is exactly what the job
     stored and its lineage ends at the files.
     """
-    from reelpulse.session import scratch_dir
-
-    written = run_job(spark, root, name, scratch_dir(spark, name))
+    work = scratch_dir(spark, name)
+    pages = spark.conf.get("reelpulse.home_pages", f"{work}/home_pages") if name in PAGE_CHANGES else None
+    written = run_job(spark, root, name, work, browse_snapshot=pages)
     main = next(k for k in ("outcome", "report", "records") if k in written)
     return spark.read.parquet(written[main])
 
@@ -204,10 +222,49 @@ def reload_catalog(spark: SparkSession, root: str) -> DataFrame:
     return _main_output(spark, root, "reload_catalog")
 
 
+def seed_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Fill the category and home-page section lookups in a fresh folder; returns the categories."""
+    written = run_job(spark, root, "seed_categories", scratch_dir(spark, "seed_categories"))
+    return spark.read.parquet(written["categories"]).select("slug", "name", "nav_order", "from_catalog")
+
+
+def publish_due_videos(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the scheduled videos whose time has come; returns what became of every scheduled video."""
+    return _main_output(spark, root, "publish_due_videos")
+
+
+def merge_duplicate_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Merge accounts that share an address; returns one row per surviving account."""
+    return _main_output(spark, root, "merge_duplicate_accounts")
+
+
+def replay_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the whole request log to all tables; returns the rows of each table before and after."""
+    written = run_job(spark, root, "replay_change_log", scratch_dir(spark, "replay"))
+    c = Catalog(spark, root)
+    counts = None
+    for name in [*REPLAYED, "featured_content"]:  # placements start empty
+        before = c.table(name) if name in REPLAYED else spark.read.parquet(written[name]).limit(0)
+        n = F.count(F.lit(1))
+        row = spark.read.parquet(written[name]).agg(n.alias("rows_after")).select(F.lit(name).alias("table_name"), before.agg(n).scalar().alias("rows_before"), "rows_after")
+        counts = row if counts is None else counts.unionByName(row)
+    return counts
+
+
+def audit_log(spark: SparkSession, root: str) -> DataFrame:
+    """Append the accepted staff requests to the activity log and return it.
+
+    The log lies where the setting ``reelpulse.activity_log`` says, else in a fresh folder.
+    """
+    c = Catalog(spark, root)
+    path = spark.conf.get("reelpulse.activity_log", scratch_dir(spark, "activity"))
+    entries = CL.staff_activity(c.videos, c.admins, c.change_requests, MEDIA_BASE_URL)
+    CL.append_activity(entries, read_or_none(spark, path), path)
+    return spark.read.parquet(path).select(*entries.columns)
+
+
 def validate_constraints(spark: SparkSession, root: str) -> DataFrame:
     """Every violation of the store's declared rules across its tables, written as a report and read back."""
-    from reelpulse.session import scratch_dir
-
     c = Catalog(spark, root)
     path = scratch_dir(spark, "violations")
     Q.validate_constraints({t: c.table(t) for t in KEYED_TABLES}).write.mode("errorifexists").parquet(path)

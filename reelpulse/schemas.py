@@ -158,3 +158,6 @@ KEYED_TABLES = [
     "users", "profiles", "watchlist", "admins", "videos", "watch_history", "comments",
     "video_analytics", "live_events",
 ]
+
+# Where the media bucket is served: an object's URL is this, a slash and its key.
+MEDIA_BASE_URL = "https://media.example.net"

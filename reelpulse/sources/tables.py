@@ -8,6 +8,7 @@ columns and push filters into the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from reelpulse.schemas import SCHEMAS
 
@@ -23,6 +24,19 @@ def scan_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     return df.select(*columns) if columns else df
 
 
+def read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The table at ``path``, or None while nothing has been written there; any other fault is raised."""
+    try:
+        r = spark.read
+        if schema is not None:
+            r = r.schema(schema)
+        return r.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 class Catalog:
     """Named tables under one root, read lazily with declared schemas."""
 
