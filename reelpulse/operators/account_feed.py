@@ -20,7 +20,7 @@ Email ownership (across accounts)
 
 Profiles and saved titles (within one account)
     The next free index, delete-then-renumber and index-addressed saves are
-    a sequential state machine per account, folded with ``applyInPandas``
+    a sequential state machine per account, folded with ``applyInArrow``
     over that account's own rows only: its profiles and its requests, never
     its saved titles, history or comments.
 """
@@ -130,17 +130,19 @@ FOLD_INPUT = "user_ref string, rtype string, seq bigint, kind string, pkey strin
 
 
 def account_fold():
-    """The per-account fold, built as a closure so it travels to Python workers by value (it needs only pandas)."""
-    import pandas as pd
+    """The per-account fold, built as a closure so it travels to Python workers by value (it needs only pyarrow)."""
+    from types import SimpleNamespace
 
-    columns = [f.name for f in FOLD_OUTPUT.fields]
+    import pyarrow as pa
+
+    kinds = {"seq": pa.int64(), "pindex": pa.int64(), "movie_id": pa.int64()}
+    fields = [(f.name, kinds.get(f.name, pa.string())) for f in FOLD_OUTPUT.fields]
 
     def fold_account(rows):
         """Apply one account's profile and saved-title requests in seq order."""
-        rows = rows.astype(object).where(rows.notna(), None)
-        user, alive = rows["user_ref"].iloc[0], False
+        user, alive = rows["user_ref"][0].as_py(), False
         profiles, reqs, out = [], [], []              # a profile: index, key, name, img
-        for r in rows.itertuples(index=False):
+        for r in (SimpleNamespace(**row) for row in rows.to_pylist()):
             if r.rtype == "profile":
                 profiles.append([r.pindex, r.pkey, r.name, r.img])
             elif r.rtype == "user":
@@ -181,8 +183,7 @@ def account_fold():
             out.append((user, "outcome", r.seq, None, None, None, None, None, reason))
         out += [(user, "profile", None, p[1], p[0], p[2], p[3], None, None) for p in profiles]
         out.append((user, "user", None, None, None, None, None, None, "gone" if known and not alive else None))
-        frame = pd.DataFrame(out, columns=columns)
-        return frame.astype({c: "Int64" for c in ("seq", "pindex", "movie_id")})
+        return pa.table([pa.array(values, kind) for values, (_, kind) in zip(zip(*out, strict=True), fields, strict=True)], names=[n for n, _ in fields])
 
     return fold_account
 
@@ -239,7 +240,7 @@ def apply_account_changes(
     # Hash-partition by account explicitly so the Python fold is spread over all tasks (a count-based
     # repartition is never coalesced into a single partition by adaptive execution).
     parts = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    folded = folds.repartition(parts, "user_ref").groupBy("user_ref").applyInPandas(account_fold(), FOLD_OUTPUT).checkpoint(eager=True)
+    folded = folds.repartition(parts, "user_ref").groupBy("user_ref").applyInArrow(account_fold(), FOLD_OUTPUT).checkpoint(eager=True)
 
     done = folded.filter("otype = 'user'").select("user_ref", (F.col("text") == "gone").alias("gone"))
     dead = done.filter("gone").select(F.col("user_ref").alias("id"))

@@ -239,7 +239,7 @@ def read_browse_snapshot(spark, path: str, as_of: dt.datetime | None = None) ->
 
 
 # Regions for which a home page is stored.
-HOME_REGIONS = ["KH", "TH", "VN", "US", "FR", "AU"]
+HOME_REGIONS = ["KH", "TH", "VN", "US", "FR"]
 
 
 def refresh_browse_snapshot(videos: DataFrame, path: str, as_of: dt.datetime, regions: list[str] | None = None) -> list[str]:

@@ -198,12 +198,9 @@ def browse_category(spark: SparkSession, root: str) -> DataFrame:
     return CT.browse_category(Catalog(spark, root).videos)
 
 
-BROWSE_REGIONS = ["KH", "TH", "VN", "US", "FR"]
-
-
 def browse_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The per-region home page as it is stored, generated at the report clock."""
-    return CT.browse_snapshot(Catalog(spark, root).videos, BROWSE_REGIONS, resolve_as_of(spark), 3600)
+    return CT.browse_snapshot(Catalog(spark, root).videos, CT.HOME_REGIONS, resolve_as_of(spark), 3600)
 
 
 # ---------------------------------------------------------------- storage
@@ -305,8 +302,6 @@ def request_kinds(spark: SparkSession, root: str) -> DataFrame:
     return request_log(Catalog(spark, root).change_requests).groupBy("kind").count()
 
 
-
-
 def write_browse_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Precompute the home page for every region, store it (one folder per region) and read it back.
 

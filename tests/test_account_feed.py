@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 
 import duckdb
 import pytest
@@ -44,74 +45,109 @@ def as_int(v):
 
 
 def replay(root):
+    """Every request of the account feed, one at a time: the accounts, the profiles and the outcomes."""
     con = duckdb.connect()
-    users = {i: e for i, e in con.execute(f"SELECT id, email FROM read_parquet('{root}/users.parquet')").fetchall()}
-    profs = {}
-    pid_owner = {}
-    for pid, uid, idx in con.execute(f"SELECT id, user_id, profile_index FROM read_parquet('{root}/profiles.parquet')").fetchall():
-        if uid in users:
-            profs.setdefault(uid, {})[idx] = pid
-            pid_owner[pid] = uid
-    saved = {}
-    for pid, mid in con.execute(f"SELECT profile_id, movie_id FROM read_parquet('{root}/watchlist.parquet')").fetchall():
+
+    def read(table, columns):
+        return con.execute(f"SELECT {columns} FROM read_parquet('{root}/{table}.parquet')").fetchall()
+
+    alive, profs = dict(read("users", "id, email")), {}
+    for pid, uid, idx, name, img in read("profiles", "id, user_id, profile_index, name, img"):
+        profs.setdefault(uid, {})[idx] = [pid, name, img]
+    saved, outcomes, deleted = {}, [], set()
+    for pid, mid in read("watchlist", "profile_id, movie_id"):
         saved.setdefault(pid, set()).add(mid)
     reqs = con.execute(
         f"SELECT DISTINCT ON (seq) seq, kind, target_id, body FROM read_parquet('{root}/change_requests.parquet') "
         "WHERE kind IN ('signup','update_email','delete_user','add_profile','patch_profile','delete_profile','save_watchlist') ORDER BY seq"
     ).fetchall()
-    alive = dict(users)
-    for seq, kind, target, raw in reqs:
-        b = body_of(raw)
-        emails = {e for e in alive.values() if e is not None}
+    emails = Counter(e for e in alive.values() if e is not None)
+
+    def rename(ref, email):
+        emails[alive.get(ref)] -= 1
+        emails[email] += 1
+        alive[ref] = email
+
+    def apply(seq, kind, target, b):
+        p = profs.get(target, {})
         if kind == "signup":
             e = as_text(b.get("email"))
-            if e is None or not EMAIL.fullmatch(e) or not as_text(b.get("password_hash")):
-                continue
-            stored = STRIP.sub("", e).lower()
-            if stored in emails:
-                continue
+            if e is None or not EMAIL.fullmatch(e):
+                return "invalid_email"
+            if not as_text(b.get("password_hash")):
+                return "missing_password"
+            if emails[STRIP.sub("", e).lower()] > 0:
+                return "email_taken"
             ref = f"seq:{seq}"
-            alive[ref] = stored
-            profs[ref] = {0: f"{ref}/0", 1: f"{ref}/1"}
-            continue
-        if target not in alive or target.startswith("seq:"):
-            continue
-        p = profs.setdefault(target, {})
+            rename(ref, STRIP.sub("", e).lower())
+            profs[ref] = {0: [f"{ref}:0", "Add Profile", None], 1: [f"{ref}:1", "kids", None]}
+            return "accepted"
+        if kind in ("update_email", "delete_user", "add_profile") and target not in alive:
+            return "unknown_user"
         if kind == "update_email":
             e = as_text(b.get("email"))
-            if e and e not in emails:
-                alive[target] = e
+            if not e:
+                return "missing_email"
+            if emails[e] > 0:
+                return "email_taken"
+            rename(target, e)
         elif kind == "delete_user":
-            del alive[target]
+            emails[alive.pop(target)] -= 1
+            deleted.add(target)
+            profs.pop(target, None)
         elif kind == "add_profile":
-            if b.get("name") is not None and b.get("img") is not None:
-                p[max(p) + 1 if p else 0] = f"new:{seq}"
-        elif kind == "delete_profile":
+            if b.get("name") is None or b.get("img") is None:
+                return "missing_field"
+            profs.setdefault(target, {})[max(p) + 1 if p else 0] = [f"seq:{seq}", as_text(b["name"]), as_text(b["img"])]
+        else:
             idx = as_int(b.get("profile_index"))
-            if idx in p:
+            if idx not in p:
+                return "unknown_profile"
+            if kind == "patch_profile":
+                p[idx][1:] = [as_text(b.get("name")) or p[idx][1], as_text(b.get("img")) or p[idx][2]]
+            elif kind == "delete_profile":
                 del p[idx]
                 moved = {(pos if i > 1 else i): p[i] for pos, i in enumerate(sorted(p))}
-                if len(moved) == len(p):
-                    profs[target] = moved
-        elif kind == "save_watchlist":
-            key = p.get(as_int(b.get("profile_index")))
-            movie = as_int(b.get("movie_id")) or as_int(b.get("id"))
-            title = as_text(b.get("title")) or as_text(b.get("name"))
-            if key is not None and movie and title:
-                saved.setdefault(key, set()).add(movie)
-    out = []
+                if len(moved) != len(p):
+                    return "index_collision"
+                profs[target] = moved
+            else:
+                movie = as_int(b.get("movie_id")) or as_int(b.get("id"))
+                if not movie or not (as_text(b.get("title")) or as_text(b.get("name"))):
+                    return "missing_field"
+                saved.setdefault(p[idx][0], set()).add(movie)
+        return "accepted"
+
+    for seq, kind, target, raw in reqs:
+        outcomes.append((seq, kind, apply(seq, kind, target, body_of(raw))))
+    accounts = []
     for ref, email in alive.items():
         p = profs.get(ref, {})
-        out.append((ref, email, len(p), max(p) if p else None, sum(len(saved.get(k, ())) for k in p.values())))
-    return out
+        accounts.append((ref, email, len(p), max(p) if p else None, sum(len(saved.get(k, ())) for k, *_ in p.values())))
+    left = {pid for p in profs.values() for pid, *_ in p.values()}
+    stored = {pid for (pid,) in read("profiles", "id")}
+    counts = [Counter(pid for pid, uid in read(t, "profile_id, user_id") if uid not in deleted and not (pid in stored and pid not in left)) for t in ("watch_history", "comments")]
+    profiles = [
+        (pid, ref, idx, name, img, len(saved.get(pid, ())), *(c[pid] for c in counts)) for ref, p in profs.items() for idx, (pid, name, img) in p.items()
+    ]
+    return {"accounts": accounts, "profiles": profiles, "outcomes": outcomes}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_account_feed_equals_ordered_replay(spark, data_dir, scale):
-    root = f"{data_dir}/{scale}"
-    c = Catalog(spark, root)
-    got = apply_account_changes(c.users, c.profiles, c.watchlist, c.change_requests)["accounts"]
-    assert diff([tuple(r) for r in got.collect()], replay(root), got.columns) == []
+    """Accounts, profiles with what hangs on them, and the outcome of every request."""
+    from reelpulse.plans import stream_jobs
+    from reelpulse.streaming import changes as CH
+
+    root, plain = f"{data_dir}/{scale}", replay(f"{data_dir}/{scale}")
+    c, stored, snapshots = stream_jobs._apply_account_feed(spark, root)
+    got = CH.read_accounts(spark, snapshots, stored)
+    assert diff([tuple(r) for r in got.collect()], plain["accounts"], got.columns) == []
+    left = [CH.without_removed_accounts(spark, snapshots, stored, rows) for rows in (c.watch_history, c.comments)]
+    got = CH.read_profiles(spark, snapshots, stored, *left)
+    assert diff([tuple(r) for r in got.collect()], plain["profiles"], got.columns) == []
+    got = CH.read_outcomes(spark, snapshots).selectExpr("seq", "kind", "coalesce(reason, 'accepted') AS outcome")
+    assert diff([tuple(r) for r in got.collect()], plain["outcomes"], got.columns) == []
 
 
 def test_account_change_stream_survives_restart(spark, data_dir, tmp_out):
@@ -136,7 +172,7 @@ def test_account_change_stream_survives_restart(spark, data_dir, tmp_out):
     reqs.filter(f"seq >= {cut}").coalesce(1).write.parquet(f"{src}/part1")
     run()
     got = CH.read_accounts(spark, snaps, stored)
-    assert diff([tuple(r) for r in got.collect()], replay(root), got.columns) == []
+    assert diff([tuple(r) for r in got.collect()], replay(root)["accounts"], got.columns) == []
 
 
 def test_deleting_an_account_removes_its_profiles_and_saved_titles(spark, data_dir):
@@ -178,7 +214,7 @@ def test_account_stream_continues_after_compaction(spark, data_dir, tmp_out):
     compacted = {name: spark.read.parquet(path) for name, path in written.items()}
     CH.run_account_change_stream(spark, full, compacted, snaps2, os.path.join(tmp_out, "ckpt2")).awaitTermination()
     got = CH.read_accounts(spark, snaps2, compacted)
-    assert diff([tuple(r) for r in got.collect()], replay(root), got.columns) == []
+    assert diff([tuple(r) for r in got.collect()], replay(root)["accounts"], got.columns) == []
 
 
 def test_late_account_requests_end_in_the_ordered_state(spark, data_dir, tmp_out):
@@ -190,4 +226,6 @@ def test_late_account_requests_end_in_the_ordered_state(spark, data_dir, tmp_out
     for n, part in enumerate(["seq % 3 = 1", "seq % 3 <> 1"]):
         CH.account_batch(spark, c.change_requests.filter(part), n, stored, tmp_out)
     got = CH.read_accounts(spark, tmp_out, stored)
-    assert diff([tuple(r) for r in got.collect()], replay(root), got.columns) == []
+    assert diff([tuple(r) for r in got.collect()], replay(root)["accounts"], got.columns) == []
+    got = CH.read_outcomes(spark, tmp_out).selectExpr("seq", "kind", "coalesce(reason, 'accepted') AS outcome")
+    assert diff([tuple(r) for r in got.collect()], replay(root)["outcomes"], got.columns) == []
