@@ -70,14 +70,14 @@ def staff_activity(videos: DataFrame, admins: DataFrame, change_requests: DataFr
     return activity_log(admins, change_requests, staff, register_admins(admins, change_requests)["outcome"])
 
 
-def _featured(staff: dict[str, DataFrame], change_requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The placements left at the end, and the outcome (``seq, reason``) of every feature request."""
+def _featured(featured: DataFrame | None, staff: dict[str, DataFrame], change_requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The placements left at the end (``featured`` are those so far), and the outcome (``seq, reason``) of every feature request."""
     reqs = with_fields(request_log(change_requests, "feature")).select("seq", field("video_id").alias("id"))
     lives = staff["lives"].withColumn("known", F.lit(True))
     alive = F.col("known") & (F.col("birth").isNull() | (F.col("birth") < F.col("seq"))) & (F.col("death").isNull() | (F.col("death") > F.col("seq")))
     judged = reqs.join(lives, "id", "left").select("seq", F.when(~F.coalesce(alive, F.lit(False)), "unknown_video").alias("reason"))
     accepted = change_requests.join(judged.filter("reason IS NULL"), "seq", "left_semi")
-    placed = upsert_featured(None, staff["lives"].select("id"), accepted)["featured_content"]
+    placed = upsert_featured(featured, staff["lives"].select("id"), accepted)["featured_content"]
     gone = staff["deleted"].select(F.col("id").alias("video_id"))
     return placed.join(gone, "video_id", "left_anti").select(*placed.columns), judged
 
@@ -121,7 +121,9 @@ def replay_change_log(tables: dict[str, DataFrame], change_requests: DataFrame,
     """Bring all tables up to date with the whole log; every distinct ``seq`` is applied once, in order.
 
     ``tables`` holds admins, users, profiles, watchlist, videos,
-    video_analytics, watch_history and comments. Returns the new tables,
+    video_analytics, watch_history and comments, and featured_content unless
+    it starts empty. A log may be applied in parts, each to the tables that
+    the part before left, with the same result. Returns the new tables,
     ``featured_content``, the refused requests with their reason
     (``rejects``) and the activity log of staff (``activity``).
     """
@@ -131,7 +133,7 @@ def replay_change_log(tables: dict[str, DataFrame], change_requests: DataFrame,
     staff = apply_catalog_changes(t["videos"], t["admins"], log, base_url)
     accounts = apply_account_changes(t["users"], t["profiles"], t["watchlist"], log)
     registered = register_admins(t["admins"], log)
-    placements, featured = _featured(staff, log)
+    placements, featured = _featured(t.get("featured_content"), staff, log)
     videos = staff["deleted"].select(F.col("id").alias("video_id"))
     users = accounts["dead_users"].select(F.col("id").alias("user_id"))
     profiles = accounts["removed_profiles"].select(F.col("id").alias("profile_id"))
