@@ -63,8 +63,8 @@ class Machine:
         return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def telling_terms(texts: list[np.ndarray], labels: np.ndarray, most: int, least_texts: int = 3) -> np.ndarray:
-    """The buckets whose presence tells most about the label (by chi-square), at most ``most`` of them."""
+def telling_terms(texts: list[np.ndarray], labels: np.ndarray, least_gain: float, least_texts: int = 3) -> np.ndarray:
+    """All buckets whose presence tells something about the label: a chi-square above ``least_gain``."""
     every = np.concatenate(texts) if texts else np.empty(0, np.int64)
     toxic = np.repeat(labels, [len(t) for t in texts]) if texts else np.empty(0)
     seen = np.bincount(every, minlength=1 << BITS).astype(float)
@@ -73,15 +73,19 @@ def telling_terms(texts: list[np.ndarray], labels: np.ndarray, most: int, least_
     n = max(1, len(labels))
     spread = seen * share * (1 - share) * (1 - seen / n)
     gain = np.where((seen >= least_texts) & (spread > 0), (hits - seen * share) ** 2 / np.where(spread > 0, spread, 1), 0)
-    best = np.argsort(-gain, kind="stable")[:most]
-    return np.sort(best[gain[best] > 20])  # very unlikely by chance, even among all buckets
+    return np.flatnonzero(gain > least_gain)
 
 
 def fit_machine(
-    texts: list[np.ndarray], labels: np.ndarray, terms: int = 4_096, passes: int = 8, rate: float = 0.1, decay: float = 1e-4
+    texts: list[np.ndarray], labels: np.ndarray, least_gain: float = 20, passes: int = 8, rate: float = 0.1, decay: float = 1e-4
 ) -> Machine:
-    """Train on the distinct buckets of each text by adaptive gradient steps, one text at a time."""
-    chosen = telling_terms(texts, labels, terms)
+    """Train on the distinct buckets of each text by adaptive gradient steps, one text at a time.
+
+    Terms that don't tell the labels apart get no weight: the many pairs they
+    form would drown the few that matter. A chi-square of 20 is very
+    unlikely by chance, even among all buckets.
+    """
+    chosen = telling_terms(texts, labels, least_gain)
     place = np.full(1 << BITS, -1, np.int64)
     place[chosen] = np.arange(len(chosen))
     random = np.random.default_rng(7)
@@ -111,7 +115,10 @@ def train_toxicity(
     docs: DataFrame, labels: DataFrame, label_col: str = "toxic", rows: int = 12_000,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> Machine:
-    """A machine learned from at most ``rows`` labelled documents (whole texts); without any, all texts score 0.5."""
+    """A machine learned from at most ``rows`` labelled documents (whole texts); without any, all texts score 0.5.
+
+    All terms of the sample are weighed up; :func:`fit_machine` says which get a weight.
+    """
     sample = labelled_sample(docs, labels, label_col, rows, id_col, text_col).select(F.xxhash64("id").alias("id"), "text", "label")
 
     def terms(batches):
