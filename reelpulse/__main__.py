@@ -23,6 +23,7 @@ JOBS = {
     "delete_and_reindex_profiles", "upsert_watchlist", "ingest_video_uploads", "read_upload_payloads",
     "create_videos", "patch_videos", "publish_videos", "delete_videos", "upsert_featured", "record_admin_logins",
     "register_admins", "backfill_orientation", "reload_catalog",
+    "seed_categories", "publish_due_videos", "merge_duplicate_accounts", "replay_change_log",
 }
 
 
@@ -46,6 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     ap.add_argument("--output", help="new folder for the results")
     ap.add_argument("--as-of", dest="as_of", help="report clock, e.g. '2025-12-31 23:59:59'")
     ap.add_argument("--audit-log", dest="audit_log", help="shared audit log that jobs append to")
+    ap.add_argument("--home-pages", dest="home_pages", help="stored home pages, marked stale or rewritten after changes")
     ap.add_argument("--master", help="Spark master, for runs outside a cluster launcher")
     ap.add_argument("--list", action="store_true")
     args = ap.parse_args(argv)
@@ -60,8 +62,10 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     if args.as_of:
         spark.conf.set("reelpulse.as_of", args.as_of)
+    if args.home_pages:
+        spark.conf.set("reelpulse.home_pages", args.home_pages)
     if args.name in JOBS:
-        written = maintenance_jobs.run_job(spark, args.input, args.name, args.output, args.audit_log)
+        written = maintenance_jobs.run_job(spark, args.input, args.name, args.output, args.audit_log, args.home_pages)
         print("\n".join(f"{k}\t{v}" for k, v in written.items()))
     elif args.name == "refresh_user_metrics":
         written = stream_jobs.run_refresh_user_metrics(spark, args.input, args.output)
