@@ -6,7 +6,7 @@
 Reports are written as Parquet to ``--output``, which must not exist yet.
 Maintenance jobs (``patch_videos``, ``delete_users``, ...) write each of their
 outputs (snapshots, rejects, audit rows) to a sub-folder of ``--output``;
-``refresh_user_metrics`` writes the refreshed history and the report.
+the refresh jobs, ``load_exports`` and ``forecast_churn`` write each of their tables likewise.
 ``--list`` prints every available name.
 """
 
@@ -25,6 +25,13 @@ JOBS = {
     "register_admins", "backfill_orientation", "reload_catalog",
     "seed_categories", "publish_due_videos", "merge_duplicate_accounts", "replay_change_log",
 }
+# Reports that write several tables.
+TABLE_JOBS = {
+    "refresh_user_metrics": stream_jobs.run_refresh_user_metrics,
+    "refresh_video_analytics": stream_jobs.run_refresh_video_analytics,
+    "load_exports": maintenance_jobs.run_load_exports,
+    "forecast_churn": audience_reports.run_forecast_churn,
+}
 
 
 def _reports() -> dict:
@@ -67,8 +74,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.name in JOBS:
         written = maintenance_jobs.run_job(spark, args.input, args.name, args.output, args.audit_log, args.home_pages)
         print("\n".join(f"{k}\t{v}" for k, v in written.items()))
-    elif args.name == "refresh_user_metrics":
-        written = stream_jobs.run_refresh_user_metrics(spark, args.input, args.output)
+    elif args.name in TABLE_JOBS:
+        written = TABLE_JOBS[args.name](spark, args.input, args.output)
         print("\n".join(f"{k}\t{v}" for k, v in written.items()))
     else:
         reports[args.name](spark, args.input).write.mode("errorifexists").parquet(args.output)

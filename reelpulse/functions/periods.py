@@ -63,3 +63,20 @@ def in_period(column: str | Column, period: str, as_of: dt.datetime, *, is_date:
     """Rows whose date lies in the named period ending on ``as_of``'s date."""
     start, end = period_dates(period, as_of)
     return in_date_range(column, start, end) if is_date else in_dates(column, start, end)
+
+
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
+def wall_micros(column: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a ``timestamp_ntz`` column, whatever the session's time zone."""
+    c = F.col(column) if isinstance(column, str) else column
+    seconds = (c - _epoch()).cast("interval second").cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("bigint")
+
+
+def from_wall_micros(column: str | Column) -> Column:
+    """The ``timestamp_ntz`` that lies so many microseconds after 1970-01-01 00:00."""
+    c = F.col(column) if isinstance(column, str) else column
+    return _epoch() + F.make_dt_interval(secs=(c.cast("decimal(18,0)") * F.lit("0.000001").cast("decimal(7,6)")).cast("decimal(18,6)"))

@@ -1,4 +1,4 @@
-"""How accounts watch over time: viewing sessions, and whether they come back month after month."""
+"""How accounts watch over time: sessions, simultaneous viewers, growing audiences, and whether accounts come back."""
 
 from __future__ import annotations
 
@@ -8,9 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelpulse.functions.core import round_ratio
+from reelpulse.functions.periods import from_wall_micros, wall_micros
+from reelpulse.operators.catalog import published
 from reelpulse.streaming.playback import distinct_events
 
 IDLE = dt.timedelta(minutes=30)
+WEEK = dt.timedelta(days=7)
+SECOND = 1_000_000
+HOUR = 3600 * SECOND
 
 
 def _month(column: str) -> Column:
@@ -59,3 +64,82 @@ def retention_cohorts(users: DataFrame, events: DataFrame) -> DataFrame:
         "cohort_size", "active_users",
         round_ratio(F.col("active_users") * 100, F.col("cohort_size"), 2).cast("decimal(5,2)").alias("retention_pct"),
     )
+
+
+def _watched_stretches(events: DataFrame) -> DataFrame:
+    """``user_id``, ``hour``, ``begin`` and ``end`` (microseconds) of every stretch that a user watched without a break, cut at full hours.
+
+    An event covers the ``watch_seconds`` before its ``ts``. Events that begin
+    within one second of the clock all overlap, as each lasts a second or
+    more, so their union is a plain minimum and maximum. What is left of a
+    user is at most 3,600 rows an hour, however many events there are.
+    """
+    end = wall_micros("ts")
+    covered = events.where("watch_seconds > 0").select("user_id", (end - F.col("watch_seconds") * SECOND).alias("begin"), end.alias("end"))
+    seconds = covered.groupBy("user_id", F.floor(F.col("begin") / SECOND).alias("second")).agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
+    first, last = (F.expr(f"{c} div {HOUR}") for c in ("begin", "(end - 1)"))
+    hourly = seconds.select("user_id", "begin", "end", F.explode(F.sequence(first, last)).alias("hour")).select(
+        "user_id", "hour", F.greatest("begin", F.col("hour") * HOUR).alias("begin"), F.least("end", (F.col("hour") + 1) * HOUR).alias("end")
+    )
+    order = Window.partitionBy("user_id", "hour").orderBy("begin", "end")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    breaks = F.when(reached.isNull() | (F.col("begin") > reached), 1).otherwise(0)
+    return hourly.withColumn("_new", breaks).withColumn("_stretch", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))).groupBy(
+        "user_id", "hour", "_stretch"
+    ).agg(F.min("begin").alias("begin"), F.max("end").alias("end")).drop("_stretch")
+
+
+def concurrent_viewers(events: DataFrame) -> DataFrame:
+    """Per clock hour: the greatest number of users watching at one moment, the earliest such moment, and all users seen in the hour.
+
+    An event shows its user watching from ``watch_seconds`` before ``ts`` up
+    to, but not at, ``ts``; a user counts once at any moment. Events without a
+    positive ``watch_seconds`` show nothing, and hours without viewers have no row.
+
+    Arrivals and departures are first summed up by second, so that the running
+    count starts anew in each second and no task has to walk through a whole busy hour.
+    """
+    stretches = _watched_stretches(events)
+    change = F.inline(F.array(F.struct(F.col("begin").alias("at"), F.lit(1).alias("change")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"))))
+    moments = stretches.select("hour", change).where(F.col("at") < (F.col("hour") + 1) * HOUR).groupBy(
+        "hour", F.expr(f"at div {SECOND}").alias("second"), "at"
+    ).agg(F.sum("change").alias("change"))
+    earlier = Window.partitionBy("hour").orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
+    before = moments.groupBy("hour", "second").agg(F.sum("change").alias("net")).select(
+        "hour", "second", F.coalesce(F.sum("net").over(earlier), F.lit(0)).alias("before")
+    )
+    running = Window.partitionBy("hour", "second").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    watching = moments.withColumn("within", F.sum("change").over(running)).join(before, ["hour", "second"]).select(
+        "hour", "at", (F.col("before") + F.col("within")).alias("watching")
+    )
+    peaks = watching.groupBy("hour").agg(F.min(F.struct((-F.col("watching")).alias("fewer"), "at")).alias("peak"))
+    viewers = stretches.groupBy("hour").agg(F.countDistinct("user_id").alias("viewers"))
+    return peaks.join(viewers, "hour").select(
+        from_wall_micros(F.col("hour") * HOUR).alias("hour"), (-F.col("peak.fewer")).alias("peak_viewers"),
+        from_wall_micros("peak.at").alias("peak_at"), "viewers",
+    )
+
+
+def trending_videos(events: DataFrame, videos: DataFrame, as_of: dt.datetime, k: int = 18) -> DataFrame:
+    """Per region the ``k`` published videos whose number of distinct viewers grew most from the week before to the last one.
+
+    A week is seven times 24 hours up to and including its end. Regions count
+    in upper case; events without one count nowhere. Ties go to more viewers,
+    then to the smaller id. A video without growth has no row.
+
+    Each viewer of a video is first reduced to one row that tells in which of
+    the two weeks it watched, so a very popular video is spread over many tasks.
+    """
+    this_week = F.col("ts") > F.lit(as_of - WEEK)
+    known = published(videos).select(F.col("id").alias("video_id"))
+    recent = events.where((F.col("ts") > F.lit(as_of - 2 * WEEK)) & (F.col("ts") <= F.lit(as_of)) & F.col("region").isNotNull())
+    viewers = recent.groupBy(F.upper("region").alias("region"), "video_id", "user_id").agg(
+        F.max(this_week.cast("int")).alias("now"), F.max((~this_week).cast("int")).alias("before")
+    )
+    grown = viewers.groupBy("region", "video_id").agg(F.sum("now").alias("viewers"), F.sum("before").alias("viewers_before")).withColumn(
+        "growth", F.col("viewers") - F.col("viewers_before")
+    ).where("growth > 0").join(known, "video_id", "left_semi")
+    best = Window.partitionBy("region").orderBy(F.col("growth").desc(), F.col("viewers").desc(), "video_id")
+    return grown.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "region", F.col("rank").cast("bigint"), "video_id", "viewers", "viewers_before", "growth"
+    )

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelpulse.functions.periods import resolve_as_of
 from reelpulse.operators import audience as A
+from reelpulse.operators import churn as CH
 from reelpulse.operators import viewing as V
+from reelpulse.session import scratch_dir
 from reelpulse.sources.tables import Catalog
 
 
@@ -201,3 +203,23 @@ def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """Accounts by sign-up month, and how many of them watched something in each later month."""
     c = Catalog(spark, root)
     return V.retention_cohorts(c.users, c.playback_events)
+
+
+def concurrent_viewers(spark: SparkSession, root: str) -> DataFrame:
+    """Per clock hour the greatest number of accounts watching at one moment, when that was, and all accounts of the hour."""
+    return V.concurrent_viewers(Catalog(spark, root).playback_events)
+
+
+def run_forecast_churn(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
+    """Write every account's chance of a silent week, and the forecast's error over the last known week."""
+    c, as_of = Catalog(spark, root), resolve_as_of(spark)
+    written = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("churn_forecast", "forecast_error")}
+    CH.forecast_churn(c.users, c.playback_events, as_of).write.mode("errorifexists").parquet(written["churn_forecast"])
+    forecast = spark.read.parquet(written["churn_forecast"])
+    CH.forecast_error(forecast, c.playback_events, as_of).write.mode("errorifexists").parquet(written["forecast_error"])
+    return written
+
+
+def forecast_churn(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each account is to watch nothing in the coming week, and the same for the last known week with its outcome."""
+    return spark.read.parquet(run_forecast_churn(spark, root, scratch_dir(spark, "churn"))["churn_forecast"])

@@ -14,14 +14,16 @@ from reelpulse.functions.periods import resolve_as_of
 from reelpulse.operators import accounts as AC
 from reelpulse.operators import catalog as CT
 from reelpulse.operators import content as C
+from reelpulse.operators import personal_pages as PP
 from reelpulse.operators import recommendations as R
 from reelpulse.operators import shaping as SH
 from reelpulse.operators import storage as ST
+from reelpulse.operators import viewing as V
 from reelpulse.schemas import MEDIA_BASE_URL
 from reelpulse.session import scratch_dir
 from reelpulse.sources.countries import COUNTRY_SCHEMA
 from reelpulse.sources.requests import request_log
-from reelpulse.sources.tables import Catalog, table_path
+from reelpulse.sources.tables import Catalog, publish_run, read_published, table_path
 
 # ---------------------------------------------------------------- content
 
@@ -264,6 +266,23 @@ def recommend_videos(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(written["recommended_videos"]).drop("shelf")
 
 
+def personal_home_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Titles to continue, suggestions and the saved list of every viewer profile, published as one table and read back.
+
+    The table lies where the setting ``reelpulse.personal_pages`` says, else in a fresh folder; each run replaces the last one's pages.
+    """
+    c = Catalog(spark, root)
+    path = spark.conf.get("reelpulse.personal_pages", None) or scratch_dir(spark, "personal-pages")
+    publish_run(PP.personal_home_pages(c.profiles, c.watch_history, c.videos, c.watchlist, recommend_videos(spark, root)), path)
+    return read_published(spark, path)
+
+
+def trending_videos(spark: SparkSession, root: str) -> DataFrame:
+    """In each region the eighteen published videos whose audience grew most since the week before."""
+    c = Catalog(spark, root)
+    return V.trending_videos(c.playback_events, c.videos, resolve_as_of(spark))
+
+
 # ---------------------------------------------------------------- account documents
 
 

@@ -20,6 +20,7 @@ from reelpulse.operators import account_merge as AM
 from reelpulse.operators import catalog as CT
 from reelpulse.operators import catalog_changes as CC
 from reelpulse.operators import change_log as CL
+from reelpulse.operators import loading as LD
 from reelpulse.operators import quality as Q
 from reelpulse.schemas import KEYED_TABLES, MEDIA_BASE_URL
 from reelpulse.session import scratch_dir
@@ -275,3 +276,30 @@ def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every child row whose foreign key matches no parent."""
     c = Catalog(spark, root)
     return Q.orphan_rows({t: c.table(t) for t in KEYED_TABLES})
+
+
+def run_load_exports(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
+    """Write the admitted rows of every table to ``<table>`` and the others, with the reason, to ``refused/<table>``.
+
+    Tables are judged in an order in which parents come first, each against the parents as they were admitted.
+    """
+    c, out = Catalog(spark, root), out_dir.rstrip("/")
+    written, admitted = {}, {}
+    for name in LD.LOAD_ORDER:
+        rows = c.table(name)
+        written |= {name: f"{out}/{name}", f"refused/{name}": f"{out}/refused/{name}"}
+        rows.join(LD.refused_rows(name, rows, admitted), "id").write.mode("errorifexists").parquet(written[f"refused/{name}"])
+        refused = spark.read.parquet(written[f"refused/{name}"]).select("id")
+        rows.join(refused, "id", "left_anti").write.mode("errorifexists").parquet(written[name])
+        admitted[name] = spark.read.schema(rows.schema).parquet(written[name])
+    return written
+
+
+def load_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Load the exports into a consistent store in a fresh folder; returns each refused row with the reason."""
+    written = run_load_exports(spark, root, scratch_dir(spark, "load"))
+    refused = None
+    for name in LD.LOAD_ORDER:
+        rows = spark.read.parquet(written[f"refused/{name}"]).select(F.lit(name).alias("table_name"), F.col("id").alias("row_id"), "reason")
+        refused = rows if refused is None else refused.unionByName(rows)
+    return refused

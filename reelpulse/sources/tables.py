@@ -7,7 +7,10 @@ columns and push filters into the Parquet scan.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from reelpulse.schemas import SCHEMAS
@@ -37,6 +40,30 @@ def read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | Non
         return None
 
 
+RUNS_SCHEMA = "run bigint, folder string"
+
+
+def publish_run(rows: DataFrame, path: str) -> None:
+    """Make ``rows`` the current content of the table at ``path``; :func:`read_published` then returns them.
+
+    Each run writes a folder of its own and is listed only once it is
+    complete. A reader never sees half a table, a run that failed changes
+    nothing, and earlier runs stay until the table's owner removes them.
+    """
+    spark = rows.sparkSession
+    runs = read_or_none(spark, f"{path}/runs", RUNS_SCHEMA)
+    last = runs.agg(F.max("run")).first()[0] if runs is not None else 0
+    folder = f"run-{uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").parquet(f"{path}/{folder}")
+    spark.createDataFrame([(last + 1, folder)], RUNS_SCHEMA).write.mode("append").parquet(f"{path}/runs")
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The table that the last complete :func:`publish_run` wrote to ``path``."""
+    folder = spark.read.schema(RUNS_SCHEMA).parquet(f"{path}/runs").orderBy(F.col("run").desc(), "folder").first()["folder"]
+    return spark.read.parquet(f"{path}/{folder}")
+
+
 class Catalog:
     """Named tables under one root, read lazily with declared schemas."""
 
