@@ -40,7 +40,7 @@ class BytePairs:
         self.trie.make_automaton()
         self.parts = {i: self._last_merge(t, i) for t, i in ranks.items() if len(t) > 1}
         self.merged = {pair: i for i, pair in self.parts.items() if pair}
-        self.fits = lru_cache(1 << 18)(self._fits)
+        self.fits = lru_cache(1 << 16)(self._fits)
 
     @classmethod
     def from_file(cls, path: str) -> BytePairs:
@@ -120,7 +120,7 @@ class Encoder:
 
     def __init__(self, rank_file: str, pattern: str):
         self.vocabulary, self.split = vocabulary(rank_file), regex.compile(pattern)
-        self.codes = PieceCodes(lambda pieces: [self.encode(p.decode()) for p in pieces])
+        self.codes = PieceCodes(lambda pieces: [self.encode(p.decode()) for p in pieces], 300_000)
 
     def encode(self, text: str) -> list[int]:
         return [i for piece in self.split.findall(text) for i in self.vocabulary.encode(piece.encode())]

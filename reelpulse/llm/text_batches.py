@@ -92,6 +92,9 @@ def per_text(
         for part in slices(batches):
             columns = compute(*flat_text(part.column(1)))
             yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, columns)], ["id", *names])
+        # Python workers outlive their tasks: what one leaves would count against every later stage.
+        part = columns = compute = None
+        pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
