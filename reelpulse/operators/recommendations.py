@@ -1,25 +1,72 @@
 """What to watch next, from what viewers of the same videos watched.
 
 ``similar_videos`` compares the audiences of videos exactly: every pair with a
-common viewer is counted. A viewer of very many videos adds a pair for every
-two of them, so such a viewer's pairs are dealt out to several tasks, at most
-``SHARE`` videos against the whole list in each.
+common viewer is counted, but a pair is never a row of its own. The videos are
+dealt out to ``BLOCKS`` blocks; a block's task gets what each viewer of its
+videos watched as one list and counts there how often every other video comes
+up. So the data that moves grows with the history, not with the number of pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelpulse.operators.catalog import published
+from reelpulse.operators.common import number_within_groups
 
-SHARE = 500
+BLOCKS = 48
+ROWS = 5_000_000  # history rows that one task compares with, about; above it each block's work is cut into parts
 
+NEAREST = pa.schema([("number", pa.int32()), ("other", pa.int32()), ("shared_viewers", pa.int64()), ("similarity", pa.float64())])
+
+
+def numbered(ids: DataFrame) -> DataFrame:
+    """``ids``, one row per ``video_id``, with a ``number`` from 1 in the order of ``video_id``."""
+    return number_within_groups(ids, [], ["video_id"], "number").withColumn("number", F.col("number").cast("int"))
+
+
+def _lists(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all lists in a row, and where each list begins and the last one ends."""
+    lists = pa.concat_arrays(column.chunks)
+    ends = lists.offsets.to_numpy()
+    return lists.flatten().to_numpy(), ends - ends[0]
 
-def viewers(history: DataFrame, videos: DataFrame) -> DataFrame:
-    """``profile_id`` and ``video_id`` of every published video that a profile has watched, once each."""
-    known = published(videos).select(F.col("id").alias("video_id"))
-    return history.select("profile_id", "video_id").dropna().distinct().join(known, "video_id", "left_semi")
+
+def nearest(k: int) -> Callable[[pa.Table], pa.Table]:
+    """For each video in ``own`` the ``k`` in ``watched`` with the most similar audience; a row holds one viewer's lists."""
+
+    def find(viewers: pa.Table) -> pa.Table:
+        (own, own_ends), (watched, ends) = _lists(viewers["own"]), _lists(viewers["watched"])
+        audience = np.zeros(max(own.max(), watched.max()) + 1, np.int64)
+        audience[own], audience[watched] = _lists(viewers["own_audience"])[0], _lists(viewers["audience"])[0]
+        order = np.argsort(own, kind="stable")
+        numbers, first = np.unique(own[order], return_index=True)
+        seen_by = np.split(np.repeat(np.arange(viewers.num_rows), np.diff(own_ends))[order], first[1:])
+        found = []
+        for number, rows in zip(numbers, seen_by, strict=True):
+            together = np.concatenate([watched[ends[r] : ends[r + 1]] for r in rows])
+            if len(together) > len(audience) // 8:  # then counting is faster than sorting
+                counts = np.bincount(together)
+                other = np.flatnonzero(counts)
+                shared = counts[other]
+            else:
+                other, shared = np.unique(together, return_counts=True)
+            other, shared = other[other != number], shared[other != number]
+            similarity = shared / (audience[number] + audience[other] - shared)
+            if len(other) > k:
+                near = similarity >= np.partition(similarity, -k)[-k]
+                other, shared, similarity = other[near], shared[near], similarity[near]
+            best = np.lexsort((other, -similarity))[:k]
+            found.append((np.full(len(best), number), other[best], shared[best], similarity[best]))
+        columns = [np.concatenate(values) for values in zip(*found, strict=True)]
+        return pa.table([c.astype(f.type.to_pandas_dtype()) for c, f in zip(columns, NEAREST, strict=True)], schema=NEAREST)
+
+    return find
 
 
 def similar_videos(history: DataFrame, videos: DataFrame, k: int = 10) -> DataFrame:
@@ -28,26 +75,28 @@ def similar_videos(history: DataFrame, videos: DataFrame, k: int = 10) -> DataFr
     ``similarity`` is the number of common viewers over the number of viewers
     of either video. Ties go to the smaller id. Videos without a common viewer have no rows.
     """
-    seen = viewers(history, videos)
-    audience = seen.groupBy("video_id").agg(F.count(F.lit(1)).alias("audience"))
-    tasks = seen.groupBy("profile_id").agg(F.ceil(F.count(F.lit(1)) / SHARE).cast("int").alias("tasks")).where("tasks > 1")
-    seen = seen.join(audience, "video_id").join(tasks, "profile_id", "left").withColumn("tasks", F.coalesce("tasks", F.lit(1)))
-    left = seen.select("profile_id", F.pmod(F.hash("video_id"), "tasks").alias("task"), F.col("video_id").alias("a"), F.col("audience").alias("in_a"))
-    right = seen.select(
-        "profile_id", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"), F.col("video_id").alias("b"), F.col("audience").alias("in_b")
+    seen = history.select("profile_id", "video_id").dropna().distinct()
+    known = published(videos).select(F.col("id").alias("video_id"))
+    audiences = numbered(seen.groupBy("video_id").agg(F.count(F.lit(1)).cast("int").alias("audience")).join(known, "video_id", "left_semi"))
+    parts = -(-(audiences.agg(F.sum("audience")).first()[0] or 1) // ROWS)
+
+    viewers = seen.join(audiences, "video_id").groupBy("profile_id").agg(F.collect_list(F.struct("number", "audience")).alias("all")).where(F.size("all") > 1)
+    dealt = viewers.select("all", F.explode(F.array_distinct(F.transform("all", lambda v: v.number % BLOCKS))).alias("block")).select(
+        "all", "block", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")
     )
-    pairs = left.join(right, ["profile_id", "task"]).where("a < b").groupBy("a", "b").agg(
-        F.count(F.lit(1)).alias("shared_viewers"), F.first("in_a").alias("in_a"), F.first("in_b").alias("in_b")
+    own = F.filter("all", lambda v: v.number % BLOCKS == F.col("block"))
+    watched = F.filter("all", lambda v: F.floor(v.number / BLOCKS) % parts == F.col("part")) if parts > 1 else F.col("all")
+    rows = dealt.select("block", "part", own.alias("o"), watched.alias("w")).where(F.size("w") > 0).select(
+        "block", "part", F.col("o.number").alias("own"), F.col("o.audience").alias("own_audience"),
+        F.col("w.number").alias("watched"), F.col("w.audience").alias("audience"),
     )
-    both = pairs.select(
-        "shared_viewers", (F.col("shared_viewers") / (F.col("in_a") + F.col("in_b") - F.col("shared_viewers"))).alias("similarity"),
-        F.inline(F.array(
-            F.struct(F.col("a").alias("video_id"), F.col("b").alias("similar_video_id")),
-            F.struct(F.col("b").alias("video_id"), F.col("a").alias("similar_video_id")),
-        )),
+    found = rows.repartition(BLOCKS * parts, "block", "part").groupBy("block", "part").applyInArrow(
+        nearest(k), "number int, other int, shared_viewers bigint, similarity double"
     )
-    best = Window.partitionBy("video_id").orderBy(F.col("similarity").desc(), "similar_video_id")
-    return both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+    best = Window.partitionBy("number").orderBy(F.col("similarity").desc(), "other")
+    ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    ids = audiences.select("number", "video_id")
+    return ranked.join(ids, "number").join(ids.toDF("other", "similar_video_id"), "other").select(
         "video_id", F.col("rank").cast("bigint"), "similar_video_id", "shared_viewers", "similarity"
     )
 
