@@ -107,13 +107,22 @@ def recommend_videos(history: DataFrame, similar: DataFrame, k: int = 18) -> Dat
     Each watched video that lists a candidate is a vote for it; ties go to more
     shared viewers, then to the smaller id. Profiles with fewer candidates have fewer rows.
     """
+    ids = numbered(similar.select("video_id").union(similar.select("similar_video_id")).distinct())
+    others = ids.toDF("similar_video_id", "other")
+    # Every video also lists itself, without viewers: that marks it as watched.
+    listed = similar.join(others, "similar_video_id").select("video_id", "other", F.col("shared_viewers").cast("int").alias("shared"))
+    lists = listed.unionByName(ids.select("video_id", F.col("number").alias("other"), F.lit(None).cast("int").alias("shared"))).groupBy("video_id").agg(
+        F.collect_list(F.struct("other", "shared")).alias("l")
+    ).select("video_id", F.col("l.other").alias("other"), F.col("l.shared").alias("shared"))
     seen = history.select("profile_id", "video_id").dropna().distinct()
-    lists = similar.groupBy("video_id").agg(F.collect_list(F.struct("similar_video_id", "shared_viewers")).alias("others"))
-    named = seen.join(lists, "video_id").select("profile_id", F.inline("others"))
-    votes = named.groupBy("profile_id", F.col("similar_video_id").alias("video_id")).agg(
-        F.count(F.lit(1)).alias("votes"), F.sum("shared_viewers").alias("shared_viewers")
+    # The lists move to the profile's task whole and are taken apart there.
+    named = seen.join(lists, "video_id").select("profile_id", "other", "shared").repartition("profile_id").select(
+        "profile_id", F.inline(F.arrays_zip("other", "shared"))
+    )
+    votes = named.groupBy("profile_id", F.col("other").alias("number")).agg(
+        F.count("shared").alias("votes"), F.sum("shared").alias("shared_viewers"), F.count_if(F.col("shared").isNull()).alias("watched")
+    ).where("watched = 0")
+    best = Window.partitionBy("profile_id").orderBy(F.col("votes").desc(), F.col("shared_viewers").desc(), "number")
+    return votes.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).join(ids, "number").select(
+        "profile_id", F.col("rank").cast("bigint"), "video_id", "votes", "shared_viewers"
     )
-    best = Window.partitionBy("profile_id").orderBy(F.col("votes").desc(), F.col("shared_viewers").desc(), "video_id")
-    return votes.join(seen, ["profile_id", "video_id"], "left_anti").withColumn("rank", F.row_number().over(best)).where(
-        F.col("rank") <= k
-    ).select("profile_id", F.col("rank").cast("bigint"), "video_id", "votes", "shared_viewers")

@@ -44,3 +44,15 @@ def test_similar_videos_in_parts_equal_plain_counting(spark, monkeypatch):
     for rows in (recommendations.ROWS, 100):
         monkeypatch.setattr(recommendations, "ROWS", rows)
         assert set(map(tuple, recommendations.similar_videos(*history_of(spark, watched)).collect())) == want
+
+
+def test_recommendations_move_a_list_for_each_watched_video(spark):
+    history, _ = history_of(spark, {f"p{i}": range(i, i + 20) for i in range(100)})
+    similar = spark.createDataFrame(
+        [(f"v{a:03}", r, f"v{(a + r) % 120:03}", 5, 0.5) for a in range(120) for r in range(1, 11)],
+        "video_id string, rank bigint, similar_video_id string, shared_viewers bigint, similarity double",
+    )
+    found = recommendations.recommend_videos(history, similar)
+    assert rows_exchanged(found) < 15_000  # 20,000 votes
+    first = [(r.video_id, r.votes, r.shared_viewers) for r in found.where("profile_id = 'p0'").orderBy("rank").collect()]
+    assert first == [(f"v{20 + i:03}", 10 - i, 50 - 5 * i) for i in range(10)]
