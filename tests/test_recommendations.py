@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+import os
 from itertools import combinations
 
 from reelpulse.operators import recommendations
-from tests.test_viewing_and_loading import table
+from reelpulse.streaming import playback
+from tests.test_viewing_and_loading import NOON, table
 
 
 def rows_exchanged(df) -> int:
@@ -56,3 +58,14 @@ def test_recommendations_move_a_list_for_each_watched_video(spark):
     assert rows_exchanged(found) < 15_000  # 20,000 votes
     first = [(r.video_id, r.votes, r.shared_viewers) for r in found.where("profile_id = 'p0'").orderBy("rank").collect()]
     assert first == [(f"v{20 + i:03}", 10 - i, 50 - 5 * i) for i in range(10)]
+
+
+def test_first_events_are_kept_in_the_store_only(spark, tmp_out):
+    events = table(spark, "playback_events", [
+        dict(event_id=i, ts=NOON, received_at=NOON, user_id="u", profile_id=f"p{i}", video_id="v", liked=False, shared=False) for i in range(50)
+    ])
+    kept = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(os.listdir(kept)) if os.path.isdir(kept) else set()
+    added, replaced = playback.store_events(spark, events.union(events), 0, f"{tmp_out}/store")
+    assert added.count() == 50 and replaced.isEmpty()
+    assert (set(os.listdir(kept)) if os.path.isdir(kept) else set()) == before
