@@ -22,11 +22,12 @@ def _items(section: str, rows: DataFrame) -> DataFrame:
 
 def keep_watching(viewers: DataFrame, history: DataFrame, videos: DataFrame, k: int = 18) -> DataFrame:
     """The ``k`` published videos that a profile watched last and has not finished; of several rows for one video the latest counts."""
-    latest = history.groupBy("profile_id", "video_id").agg(
+    # Dealt out by video, the history meets the titles without moving again.
+    latest = history.repartition("video_id").groupBy("profile_id", "video_id").agg(
         F.max(F.struct("last_watched", "id", F.col("completion_percentage").alias("progress"))).alias("h")
     ).select("profile_id", "video_id", "h.last_watched", "h.progress")
     titles = published(videos).select(F.col("id").alias("video_id"), "title")
-    open_titles = latest.where(F.col("progress").isNull() | (F.col("progress") < FINISHED)).join(viewers, "profile_id", "left_semi").join(titles, "video_id")
+    open_titles = latest.where(F.col("progress").isNull() | (F.col("progress") < FINISHED)).join(titles, "video_id").join(viewers, "profile_id")
     order = Window.partitionBy("profile_id").orderBy(F.col("last_watched").desc(), "video_id")
     return open_titles.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k).withColumnRenamed("video_id", "item_ref")
 
@@ -40,12 +41,14 @@ def you_may_like(viewers: DataFrame, history: DataFrame, videos: DataFrame, reco
     # The public shelf is at most 18 videos, so every profile can carry it as one list.
     public = section_shelf(videos, "you_may_like").join(titles.withColumnRenamed("video_id", "id"), "id")
     shelf = public.agg(F.sort_array(F.collect_list(F.struct("position", F.col("id").alias("video_id"), "title"))).alias("shelf"))
-    others = with_scalars(viewers.join(recommended.select("profile_id").distinct(), "profile_id", "left_anti"), shelf)
-    unseen = others.select("profile_id", F.inline("shelf")).join(
-        history.select("profile_id", "video_id").distinct(), ["profile_id", "video_id"], "left_anti"
+    others = with_scalars(viewers.join(recommended.where("rank = 1").select("profile_id"), "profile_id", "left_anti"), shelf)
+    seen = history.join(F.broadcast(public.select(F.col("id").alias("video_id"))), "video_id", "left_semi").groupBy("profile_id").agg(
+        F.collect_set("video_id").alias("seen")
+    )
+    unseen = F.filter("shelf", lambda v: ~F.array_contains(F.coalesce("seen", F.array().cast("array<string>")), v.video_id))
+    general = others.join(seen, "profile_id", "left").select("profile_id", F.posexplode(unseen).alias("before", "v")).select(
+        "profile_id", (F.col("before") + 1).alias("position"), F.col("v.video_id").alias("item_ref"), "v.title"
     )
-    order = Window.partitionBy("profile_id").orderBy("position")
-    general = unseen.select("profile_id", F.row_number().over(order).alias("position"), F.col("video_id").alias("item_ref"), "title")
     return own.unionByName(general)
 
 

@@ -9,7 +9,7 @@ up. So the data that moves grows with the history, not with the number of pairs.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,8 @@ from reelpulse.operators.common import number_within_groups
 BLOCKS = 48
 ROWS = 5_000_000  # history rows that one task compares with, about; above it each block's work is cut into parts
 
+PROFILES = 1_000  # profiles whose votes are counted at once
+
 NEAREST = pa.schema([("number", pa.int32()), ("other", pa.int32()), ("shared_viewers", pa.int64()), ("similarity", pa.float64())])
 
 
@@ -30,6 +32,11 @@ def numbered(ids: DataFrame) -> DataFrame:
     return number_within_groups(ids, [], ["video_id"], "number").withColumn("number", F.col("number").cast("int"))
 
 
+def views(history: DataFrame) -> DataFrame:
+    """Who watched what, each pair once, dealt out by video: a join by ``video_id`` then moves nothing again."""
+    return history.select("profile_id", "video_id").dropna().repartition("video_id").distinct()
+
+
 def _lists(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values of all lists in a row, and where each list begins and the last one ends."""
     lists = pa.concat_arrays(column.chunks)
@@ -75,12 +82,11 @@ def similar_videos(history: DataFrame, videos: DataFrame, k: int = 10) -> DataFr
     ``similarity`` is the number of common viewers over the number of viewers
     of either video. Ties go to the smaller id. Videos without a common viewer have no rows.
     """
-    seen = history.select("profile_id", "video_id").dropna().distinct()
-    known = published(videos).select(F.col("id").alias("video_id"))
-    audiences = numbered(seen.groupBy("video_id").agg(F.count(F.lit(1)).cast("int").alias("audience")).join(known, "video_id", "left_semi"))
-    parts = -(-(audiences.agg(F.sum("audience")).first()[0] or 1) // ROWS)
+    ids = numbered(published(videos).select(F.col("id").alias("video_id")).dropna().distinct()).select("number", "video_id")
+    parts = -(-(history.count() or 1) // ROWS)
 
-    viewers = seen.join(audiences, "video_id").groupBy("profile_id").agg(F.collect_list(F.struct("number", "audience")).alias("all")).where(F.size("all") > 1)
+    seen = views(history).withColumn("audience", F.count(F.lit(1)).over(Window.partitionBy("video_id")).cast("int")).join(ids, "video_id")
+    viewers = seen.groupBy("profile_id").agg(F.collect_list(F.struct("number", "audience")).alias("all")).where(F.size("all") > 1)
     dealt = viewers.select("all", F.explode(F.array_distinct(F.transform("all", lambda v: v.number % BLOCKS))).alias("block")).select(
         "all", "block", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")
     )
@@ -95,12 +101,39 @@ def similar_videos(history: DataFrame, videos: DataFrame, k: int = 10) -> DataFr
     )
     best = Window.partitionBy("number").orderBy(F.col("similarity").desc(), "other")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    ids = audiences.select("number", "video_id")
     return ranked.join(ids, "number").join(ids.toDF("other", "similar_video_id"), "other").select(
         "video_id", F.col("rank").cast("bigint"), "similar_video_id", "shared_viewers", "similarity"
     )
 
 
+def most_voted(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each profile, a row with all that its watched videos list, the ``k`` best numbers; a watched one has -1 in ``shared``."""
+
+    def count(profiles: pa.RecordBatch) -> pa.RecordBatch:
+        (other, ends), (shared, _) = (_lists(pa.chunked_array([profiles[c]])) for c in ("other", "shared"))
+        row = np.repeat(np.arange(profiles.num_rows), np.diff(ends))
+        order = np.lexsort((other, row))
+        row, other, shared = row[order], other[order], shared[order].astype(np.int64)
+        first = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (other[1:] != other[:-1])])
+        votes, viewers = np.diff(np.r_[first, len(row)]), np.add.reduceat(shared, first)
+        unseen = np.minimum.reduceat(shared, first) >= 0
+        row, other, votes, viewers = row[first][unseen], other[first][unseen], votes[unseen], viewers[unseen]
+        order = np.lexsort((other, -viewers, -votes, row))
+        rank = np.arange(len(row)) - np.searchsorted(row, row) + 1  # rows stay in their order
+        best = order[rank <= k]
+        return pa.RecordBatch.from_arrays(
+            [profiles["profile_id"].take(pa.array(row[best])), pa.array(rank[rank <= k]), pa.array(other[best]), pa.array(votes[best]), pa.array(viewers[best])],
+            ["profile_id", "rank", "number", "votes", "shared_viewers"],
+        )
+
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            for start in range(0, batch.num_rows, PROFILES):
+                yield count(batch.slice(start, PROFILES))
+
+    return batches
+
+
 def recommend_videos(history: DataFrame, similar: DataFrame, k: int = 18) -> DataFrame:
     """Up to ``k`` unseen videos for every profile, from the :func:`similar_videos` rows of all that it has watched.
 
@@ -109,20 +142,14 @@ def recommend_videos(history: DataFrame, similar: DataFrame, k: int = 18) -> Dat
     """
     ids = numbered(similar.select("video_id").union(similar.select("similar_video_id")).distinct())
     others = ids.toDF("similar_video_id", "other")
-    # Every video also lists itself, without viewers: that marks it as watched.
+    # Every video also lists itself, with -1 viewers: that marks it as watched.
     listed = similar.join(others, "similar_video_id").select("video_id", "other", F.col("shared_viewers").cast("int").alias("shared"))
-    lists = listed.unionByName(ids.select("video_id", F.col("number").alias("other"), F.lit(None).cast("int").alias("shared"))).groupBy("video_id").agg(
+    lists = listed.unionByName(ids.select("video_id", F.col("number").alias("other"), F.lit(-1).alias("shared"))).groupBy("video_id").agg(
         F.collect_list(F.struct("other", "shared")).alias("l")
     ).select("video_id", F.col("l.other").alias("other"), F.col("l.shared").alias("shared"))
-    seen = history.select("profile_id", "video_id").dropna().distinct()
-    # The lists move to the profile's task whole and are taken apart there.
-    named = seen.join(lists, "video_id").select("profile_id", "other", "shared").repartition("profile_id").select(
-        "profile_id", F.inline(F.arrays_zip("other", "shared"))
-    )
-    votes = named.groupBy("profile_id", F.col("other").alias("number")).agg(
-        F.count("shared").alias("votes"), F.sum("shared").alias("shared_viewers"), F.count_if(F.col("shared").isNull()).alias("watched")
-    ).where("watched = 0")
-    best = Window.partitionBy("profile_id").orderBy(F.col("votes").desc(), F.col("shared_viewers").desc(), "number")
-    return votes.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).join(ids, "number").select(
-        "profile_id", F.col("rank").cast("bigint"), "video_id", "votes", "shared_viewers"
+    # A profile's lists stay lists until its votes are counted: a row for each vote would be ten times as much to sort.
+    named = views(history).join(lists, "video_id").select("profile_id", "other", "shared").repartition("profile_id").groupBy("profile_id").agg(
+        F.flatten(F.collect_list("other")).alias("other"), F.flatten(F.collect_list("shared")).alias("shared")
     )
+    best = named.mapInArrow(most_voted(k), "profile_id string, rank bigint, number int, votes bigint, shared_viewers bigint")
+    return best.join(ids, "number").select("profile_id", "rank", "video_id", "votes", "shared_viewers")

@@ -23,7 +23,7 @@ from reelpulse.schemas import MEDIA_BASE_URL
 from reelpulse.session import scratch_dir
 from reelpulse.sources.countries import COUNTRY_SCHEMA
 from reelpulse.sources.requests import request_log
-from reelpulse.sources.tables import Catalog, publish_run, read_published, table_path
+from reelpulse.sources.tables import REPEATED_IDS, Catalog, publish_run, read_published, table_path
 
 # ---------------------------------------------------------------- content
 
@@ -252,7 +252,7 @@ def run_recommendations(spark: SparkSession, root: str, out_dir: str) -> dict[st
     def replace(rows: DataFrame, path: str) -> DataFrame:
         rows.withColumn("shelf", F.lit("you_may_like")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
-        ).partitionBy("shelf").parquet(path)
+        ).options(**REPEATED_IDS).partitionBy("shelf").parquet(path)
         return spark.read.parquet(path).drop("shelf")
 
     similar = replace(R.similar_videos(c.watch_history, c.videos), written["similar_videos"])

@@ -3,7 +3,11 @@ from __future__ import annotations
 import os
 from itertools import combinations
 
-from reelpulse.operators import recommendations
+import pytest
+from pyspark.sql import functions as F
+
+from reelpulse.operators import personal_pages, recommendations
+from reelpulse.sources.tables import publish_run
 from reelpulse.streaming import playback
 from tests.test_viewing_and_loading import NOON, table
 
@@ -23,6 +27,14 @@ def rows_exchanged(df) -> int:
     return walk(df._jdf.queryExecution().executedPlan())
 
 
+@pytest.fixture()
+def large_tables(spark):
+    """Joins as they run on tables too large to be sent to every task."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def history_of(spark, watched: dict[str, list[int]]):
     rows = [dict(id=f"{p}-{v}", profile_id=p, video_id=f"v{v:03}") for p, seen in watched.items() for v in seen]
     numbers = sorted({v for seen in watched.values() for v in seen})
@@ -60,6 +72,31 @@ def test_recommendations_move_a_list_for_each_watched_video(spark):
     assert first == [(f"v{20 + i:03}", 10 - i, 50 - 5 * i) for i in range(10)]
 
 
+def test_the_history_moves_once_to_meet_what_its_videos_list(spark, large_tables):
+    history, _ = history_of(spark, {f"p{i}": range(100) for i in range(100)})
+    similar = spark.createDataFrame([("v000", 1, "v100", 5, 0.5)], "video_id string, rank bigint, similar_video_id string, shared_viewers bigint, similarity double")
+    found = recommendations.recommend_videos(history, similar)
+    assert rows_exchanged(found) < 12_000  # 10,000 views, then a row for each of 100 profiles
+    assert {(r.video_id, r.rank, r.votes, r.shared_viewers) for r in found.collect()} == {("v100", 1, 1, 5)} and found.count() == 100
+
+
+def test_the_public_shelf_moves_as_one_list_for_each_profile(spark, large_tables):
+    history, videos = history_of(spark, {"a": range(18), "b": range(3)})
+    viewers = spark.createDataFrame([(p,) for p in ["a", "b", *map(str, range(300))]], "profile_id string")
+    none = spark.createDataFrame([], "profile_id string, rank bigint, video_id string, votes bigint, shared_viewers bigint")
+    shelf = personal_pages.you_may_like(viewers, history, videos, none)
+    assert rows_exchanged(shelf) < 2_000  # 5,400 items
+    found = {p: [r.position for r in shelf.where(f"profile_id = '{p}'").orderBy("position").collect()] for p in ("a", "b", "7")}
+    assert found == {"a": [], "b": list(range(1, 16)), "7": list(range(1, 19))}
+
+
+def test_repeated_ids_are_stored_once_in_a_file(spark, tmp_out):
+    rows = spark.range(0, 400_000, 1, 1).select(F.md5((F.hash("id") % 25_000).cast("string")).alias("video_id"))
+    publish_run(rows, f"{tmp_out}/pages")
+    files = [os.path.join(d, f) for d, _, names in os.walk(f"{tmp_out}/pages") for f in names]
+    assert sum(map(os.path.getsize, files)) < 5_000_000  # 14 MB in full
+
+
 def test_first_events_are_kept_in_the_store_only(spark, tmp_out):
     events = table(spark, "playback_events", [
         dict(event_id=i, ts=NOON, received_at=NOON, user_id="u", profile_id=f"p{i}", video_id="v", liked=False, shared=False) for i in range(50)
